@@ -59,6 +59,8 @@ def last_state(valid: DataFrame) -> DataFrame:
         F.col("_w.broker_ts").alias("broker_ts"),
         "records",
         F.col("_w.payload_kind").alias("payload_kind"),
+        F.col("_w.offset").alias("offset"),
+        F.col("_w.partition").alias("partition"),
     )
 
 

@@ -36,41 +36,32 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
-                    partition_by: Sequence[str] = ()) -> DataFrame:
+                    partition_by: Sequence[str] = (), keep: bool = False) -> DataFrame | None:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
-    Returns the rows appended by this call. Rerunning with the same input
-    appends nothing. Keys compare with plain equality, so a null key part
-    never matches a stored row.
+    Rerunning with the same input appends nothing. Keys compare with plain
+    equality, so a null key part never matches a stored row. With ``keep``
+    the appended rows are checkpointed first and returned; they stay the
+    rows of this call even after the target has grown.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, df.schema)
     fresh = df if stored is None else df.join(stored.select(*keys), list(keys), "left_anti")
-    # Materialise the new rows first: appending while the anti-join still reads
-    # the target folder would let the job see its own output on a retry.
-    staged = path.rstrip("/") + "-staging"
-    fresh.write.mode("overwrite").parquet(staged)
-    fresh = spark.read.schema(df.schema).parquet(staged)
+    if keep:
+        fresh = fresh.checkpoint(eager=True)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return fresh
+    return fresh if keep else None
 
 
-def upsert_by_key(df: DataFrame, path: str, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Merge ``df`` into the keyed table at ``path``: per key, the greatest ``order_col`` wins.
-
-    The merged table is written as a new snapshot beside the old one and read back.
-    """
-    spark = df.sparkSession
-    stored = read_if_exists(spark, path + "/current", df.schema)
-    merged = df if stored is None else stored.unionByName(df)
-    winner = F.max_by(F.struct(*[c for c in df.columns]), F.col(order_col))
-    best = merged.groupBy(*keys).agg(winner.alias("_w")).select("_w.*")
-    target = path + "/next"
-    best.write.mode("overwrite").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Plain append of ``df`` to the table at ``path``."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def write_keyed_outbox(df: DataFrame, path: str, key_col: str) -> DataFrame:
