@@ -82,3 +82,34 @@ def store_summaries(summaries: DataFrame, path: str) -> DataFrame:
 def store_alerts(alerts: DataFrame, path: str) -> DataFrame:
     """Append generated alerts whose (device_id, period_start, type) is not stored yet."""
     return sinks.append_new_keys(alerts, path, ["device_id", "period_start", "type"], keep=True)
+
+
+def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFrame, stored_summaries: DataFrame,
+                    out: str, since) -> DataFrame:
+    """One analytics cycle over history from the cursor ``since``.
+
+    Summaries of the scanned entries are merged into the job's summaries
+    store (only windows not stored yet are appended), alerts are raised for
+    the appended summaries only, and their events go to company rooms.
+    Returns one row per appended summary with its alert count. Rerunning on
+    the same input appends nothing.
+    """
+    from granary.operators import alerts as A
+    from granary.plans import summaries as S
+
+    spark = envelope_log.sparkSession
+    valid = ingest.decode_envelopes(envelope_log).where(F.col("ts") >= H._ts_literal(since))
+    computed = S.silo_summaries(valid, devices, silos).withColumn("created_at", F.col("period_end"))
+    store = f"{out}/summaries"
+    if sinks.read_if_exists(spark, store) is None:
+        stored_summaries.write.mode("overwrite").parquet(store)
+    appended = sinks.append_new_keys(computed.select(*stored_summaries.columns), store,
+                                     ["device_id", "period_start"], keep=True)
+    raised = A.threshold_alerts(appended, silos)
+    sinks.append_new_keys(raised, f"{out}/alerts", ["device_id", "period_start", "type"])
+    events = A.tenant_feed(appended.drop("created_at"), raised, silos)
+    sinks.write_keyed_outbox(events, f"{out}/rooms", "room")
+    counts = raised.groupBy("device_id", "period_start").agg(F.count(F.lit(1)).cast("int").alias("alerts"))
+    return appended.join(counts, ["device_id", "period_start"], "left").select(
+        "device_id", "period_start", "silo_id", "n_readings", "risk_probability", "risk_category",
+        F.coalesce("alerts", F.lit(0)).alias("alerts"))

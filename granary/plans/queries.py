@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary import config
+from granary.operators import alerts as A
 from granary.operators import history as H
 from granary.operators import ingest
+from granary.operators import presence as P
 from granary.operators import readings as R
 from granary.operators import risk as K
+from granary.operators import views as V
 from granary.operators import windows as W
 from granary.plans import jobs
 from granary.plans import summaries as S
@@ -282,3 +285,160 @@ def summaries_upsert(spark: SparkSession, base: str) -> DataFrame:
         stored.select(F.lit("stored").alias("source"), *cols)
         .unionByName(appended.select(F.lit("new").alias("source"), *cols))
     )
+
+
+# ------------------------------------------------------------ alerts and tenants
+
+def _summaries_now(t: Tables) -> DataFrame:
+    return S.silo_summaries(_valid(t), t.devices, t.silos)
+
+
+def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Critical alerts of the computed summaries, appended idempotently to an alerts table."""
+    t = Tables(spark, base)
+    raised = A.threshold_alerts(_summaries_now(t), t.silos)
+    path = run_folder(spark, "alerts")
+    jobs.store_alerts(raised, path)
+    return spark.read.schema(raised.schema).parquet(path)
+
+
+def alert_recipients(spark: SparkSession, base: str) -> DataFrame:
+    """Users to notify for each generated alert."""
+    t = Tables(spark, base)
+    return A.alert_recipients(A.threshold_alerts(_summaries_now(t), t.silos), t.silos, t.users)
+
+
+def attach_tenant(spark: SparkSession, base: str) -> DataFrame:
+    """Stored summaries and alerts with silo name and company; orphans written separately."""
+    t = Tables(spark, base)
+    attached, orphans = A.attach_tenant(t.summaries, t.alerts, t.silos)
+    orphans.write.mode("overwrite").parquet(run_folder(spark, "orphans"))
+    return attached
+
+
+def tenant_feed(spark: SparkSession, base: str) -> DataFrame:
+    """New summary and alert events routed to company rooms, published to an outbox keyed by room."""
+    t = Tables(spark, base)
+    summ = _summaries_now(t)
+    events = A.tenant_feed(summ, A.threshold_alerts(summ, t.silos), t.silos)
+    sinks.write_keyed_outbox(events, run_folder(spark, "rooms"), "room")
+    return events
+
+
+def summary_view(spark: SparkSession, base: str) -> DataFrame:
+    """Stored summaries with their silo's name."""
+    t = Tables(spark, base)
+    return V.summary_view(t.summaries, t.silos)
+
+
+def alert_view(spark: SparkSession, base: str) -> DataFrame:
+    """Stored alerts with a nested silo."""
+    t = Tables(spark, base)
+    return V.alert_view(t.alerts, t.silos)
+
+
+def device_view(spark: SparkSession, base: str) -> DataFrame:
+    """Devices with their silo."""
+    t = Tables(spark, base)
+    return V.device_view(t.devices, t.silos)
+
+
+def silo_view(spark: SparkSession, base: str) -> DataFrame:
+    """Silos with limits and company name."""
+    t = Tables(spark, base)
+    return V.silo_view(t.silos, t.companies)
+
+
+def user_view(spark: SparkSession, base: str) -> DataFrame:
+    """Users with a nested company and no secrets."""
+    t = Tables(spark, base)
+    return V.user_view(t.users, t.companies)
+
+
+def company_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Companies with their users and silos."""
+    t = Tables(spark, base)
+    return V.company_overview(t.companies, t.users, t.silos)
+
+
+def alerts_by_silo(spark: SparkSession, base: str) -> DataFrame:
+    """Every silo's alerts, newest first."""
+    t = Tables(spark, base)
+    return A.alerts_by_silo(t.alerts, t.silos)
+
+
+def recent_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The five newest alerts of every silo."""
+    t = Tables(spark, base)
+    return A.recent_alerts(t.alerts, t.silos)
+
+
+# ------------------------------------------------------------ presence and commands
+
+def _hellos(t: Tables) -> DataFrame:
+    return ingest.hellos(t.device_messages)
+
+
+def online_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Devices the bridge reports online at the presence time."""
+    return P.online_devices(_hellos(Tables(spark, base)), PRESENCE_AS_OF)
+
+
+def online_by_silo(spark: SparkSession, base: str) -> DataFrame:
+    """Online device count and list per silo."""
+    t = Tables(spark, base)
+    return P.online_by_silo(t.devices, t.silos)
+
+
+def apply_heartbeats(spark: SparkSession, base: str) -> DataFrame:
+    """Device snapshot after applying hellos up to the presence time, written as a new snapshot."""
+    t = Tables(spark, base)
+    snap = P.apply_heartbeats(t.devices, _hellos(t), PRESENCE_AS_OF)
+    written = sinks.write_snapshot(snap, run_folder(spark, "devices"))
+    return written.select("id", "silo_id", "name", "is_online", "last_seen_at", "updated_at")
+
+
+def mark_offline(spark: SparkSession, base: str) -> DataFrame:
+    """Device snapshot after the API's offline sweep at the sweep time."""
+    t = Tables(spark, base)
+    swept = P.mark_offline(t.devices, SWEEP_AS_OF)
+    written = sinks.write_snapshot(swept, run_folder(spark, "devices"))
+    return written.select("id", "is_online", "last_seen_at", "changed")
+
+
+def device_presence_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The API's presence job: hellos applied, then stale devices swept offline."""
+    t = Tables(spark, base)
+    snap = P.mark_offline(P.apply_heartbeats(t.devices, _hellos(t), PRESENCE_AS_OF), PRESENCE_AS_OF).drop("changed")
+    written = sinks.write_snapshot(snap, run_folder(spark, "devices"))
+    return written.select("id", "silo_id", "is_online", "last_seen_at")
+
+
+def online_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Online spans per device under the bridge's hello timeout."""
+    return P.online_sessions(_hellos(Tables(spark, base)))
+
+
+def command_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Commands gated on presence when issued; accepted ones written to an outbox."""
+    t = Tables(spark, base)
+    out = P.command_outbox(t.commands, _hellos(t))
+    out.where(F.col("accepted")).write.mode("overwrite").parquet(run_folder(spark, "command_outbox"))
+    return out
+
+
+def command_outbox_ungated(spark: SparkSession, base: str) -> DataFrame:
+    """Every command addressed to its device, written to an outbox."""
+    out = P.command_outbox_ungated(Tables(spark, base).commands)
+    out.write.mode("overwrite").parquet(run_folder(spark, "command_outbox"))
+    return out
+
+
+# ------------------------------------------------------------ the analytics cycle
+
+def analytics_cycle(spark: SparkSession, base: str) -> DataFrame:
+    """Whole analytics job from the cursor: new summaries stored, their alerts raised, rooms notified."""
+    t = Tables(spark, base)
+    return jobs.analytics_cycle(
+        envelope_log=t.envelope_log, devices=t.devices, silos=t.silos, stored_summaries=t.summaries,
+        out=run_folder(spark, "analytics_cycle"), since=SPAN_START)
