@@ -114,7 +114,7 @@ def test_online_devices_matches_python(spark, sf001):
 
 def test_hot_device_asof_lookup(spark):
     # One made-up device holds most events, spread over many hours.
-    base = dt.datetime(2026, 3, 2, 0, 0, tzinfo=UTC)
+    base = dt.datetime(2026, 3, 2, 0, 0)
     events = [("hot", base + dt.timedelta(seconds=37 * i)) for i in range(3000)] + [("cold", base)]
     probes = [(i, "hot", base + dt.timedelta(seconds=101 * i + 5)) for i in range(1000)] + [(5000, "none", base)]
     ev = spark.createDataFrame(events, "device_id string, ts timestamp")
