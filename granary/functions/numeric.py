@@ -37,12 +37,33 @@ def finite_or(x: Column, default: float = 0.0) -> Column:
 
 
 def shortest_decimal(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, without a trailing '.0' (30, not 30.0).
+    """Shortest round-trip decimal text of a double, as JavaScript prints numbers.
 
-    Spark casts doubles to their shortest round-trip form; whole numbers lose
-    the '.0', and exponent forms are expanded the way JavaScript writes them
-    for the usual magnitudes.
+    Whole numbers have no '.0' (30, not 30.0); magnitudes from 1e-6 up to
+    1e21 are written out in plain decimal, beyond that with an exponent
+    ('1e+21', '1e-7'). Built on Spark's shortest-digit double-to-string cast.
     """
     text = x.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, parts, 1)
+    frac = F.regexp_replace(F.regexp_extract(text, parts, 3), "0+$", "")
+    digits = F.concat(F.regexp_extract(text, parts, 2), frac)
+    e = F.regexp_extract(text, parts, 4).try_cast("int")
+    n = F.length(digits)
+    big = F.when(n <= e + 1, F.rpad(digits, e + 1, "0")).otherwise(
+        F.concat(F.substring(digits, 1, e + 1), F.lit("."), F.substr(digits, e + 2)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    mantissa = F.when(F.length(frac) == 0, F.regexp_extract(text, parts, 2)).otherwise(
+        F.concat(F.regexp_extract(text, parts, 2), F.lit("."), frac))
+    exp_form = F.concat(mantissa, F.lit("e"), F.when(e >= 0, F.lit("+")).otherwise(F.lit("")), e.cast("string"))
+    scientific = F.concat(sign, F.when(e >= 21, exp_form).when(e >= 0, big).when(e >= -6, small).otherwise(exp_form))
     plain = F.regexp_replace(text, r"\.0$", "")
-    return F.when(x.isNull(), F.lit("null")).otherwise(plain)
+    return (
+        F.when(x.isNull(), F.lit("null"))
+        .when(F.isnan(x), F.lit("NaN"))
+        .when(x == F.lit(float("inf")), F.lit("Infinity"))
+        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+        .when(x == 0, F.lit("0"))
+        .when(text.contains("E"), scientific)
+        .otherwise(plain)
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from granary import config
 from granary.operators import alerts as A
+from granary.operators import catalog as C
 from granary.operators import history as H
 from granary.operators import ingest
 from granary.operators import presence as P
@@ -442,3 +443,140 @@ def analytics_cycle(spark: SparkSession, base: str) -> DataFrame:
     return jobs.analytics_cycle(
         envelope_log=t.envelope_log, devices=t.devices, silos=t.silos, stored_summaries=t.summaries,
         out=run_folder(spark, "analytics_cycle"), since=SPAN_START)
+
+
+# ------------------------------------------------------------ catalog maintenance
+
+def _catalog(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in ("companies", "users", "silos", "devices", "alerts", "summaries")}
+
+
+def validate_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every API write request checked against its entity's rules, with reasons."""
+    return C.validate_requests(Tables(spark, base).api_requests)
+
+
+def create_companies(spark: SparkSession, base: str) -> DataFrame:
+    """Company create requests applied; the new companies snapshot is written."""
+    t = Tables(spark, base)
+    res = C.create_companies(t.api_requests, t.companies).checkpoint(eager=True)
+    new_rows = res.where("accepted").select("id", "name", "cnpj", "description", "address", "created_at",
+                                            F.col("created_at").alias("updated_at"))
+    sinks.write_snapshot(t.companies.unionByName(new_rows), run_folder(spark, "companies"))
+    res.where(~F.col("accepted")).write.mode("overwrite").parquet(run_folder(spark, "rejected_requests"))
+    return res.select("request_id", "accepted", "id", "name", "cnpj", "created_at")
+
+
+def create_users(spark: SparkSession, base: str) -> DataFrame:
+    """User create requests applied; only a hash of each password is stored."""
+    t = Tables(spark, base)
+    res = C.create_users(t.api_requests, t.users, t.companies).checkpoint(eager=True)
+    new_rows = res.where("accepted").select(
+        "id", "company_id", "name", "email", F.col("password_hash").alias("password"), "role", "mfa",
+        "mfa_secret", "mfa_enabled_at", "created_at", F.col("created_at").alias("updated_at"))
+    sinks.write_snapshot(t.users.unionByName(new_rows), run_folder(spark, "users"))
+    return res.select("request_id", "accepted", "id", "company_id", "email", "role", "mfa", "created_at")
+
+
+def create_silos(spark: SparkSession, base: str) -> DataFrame:
+    """Silo create requests applied; the new silos snapshot is written."""
+    t = Tables(spark, base)
+    res = C.create_silos(t.api_requests, t.silos, t.companies).checkpoint(eager=True)
+    new_rows = res.where("accepted").select(
+        "id", "company_id", "name", "description", "grain", "in_use", "max_temperature", "min_temperature",
+        "max_humidity", "min_humidity", "max_air_quality", "min_air_quality", "created_at",
+        F.col("created_at").alias("updated_at"))
+    sinks.write_snapshot(t.silos.unionByName(new_rows), run_folder(spark, "silos"))
+    res.where(~F.col("accepted")).write.mode("overwrite").parquet(run_folder(spark, "rejected_requests"))
+    return res.select("request_id", "accepted", "id", "company_id", "name", "grain", "in_use",
+                      "max_temperature", "max_humidity", "created_at")
+
+
+def create_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Device create requests saved by id; the new devices snapshot is written."""
+    t = Tables(spark, base)
+    res = C.create_devices(t.api_requests, t.devices, t.silos).checkpoint(eager=True)
+    final = res.where("accepted").groupBy("device_id").agg(
+        F.max_by(F.struct("name", "silo_id", "received_at"), F.struct("received_at", "request_id")).alias("_l"),
+        F.min("received_at").alias("_first"))
+    d = t.devices.join(final.withColumnRenamed("device_id", "id"), "id", "full")
+    snap = d.select(
+        "id", F.when(F.col("_l").isNotNull(), F.col("_l.silo_id")).otherwise(F.col("silo_id")).alias("silo_id"),
+        F.coalesce(F.col("_l.name"), F.col("name")).alias("name"),
+        F.coalesce("is_online", F.lit(False)).alias("is_online"), "last_seen_at",
+        F.coalesce("created_at", "_first").alias("created_at"),
+        F.coalesce(F.col("_l.received_at"), F.col("updated_at")).alias("updated_at"))
+    sinks.write_snapshot(snap, run_folder(spark, "devices"))
+    return res.select("request_id", "accepted", "device_id", "inserted", "name", "silo_id")
+
+
+def create_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Manual alert create requests applied; events for accepted alerts go to company rooms."""
+    t = Tables(spark, base)
+    res = C.create_alerts(t.api_requests, t.alerts, t.silos).checkpoint(eager=True)
+    new_rows = res.where("accepted").select(
+        "id", "silo_id", "type", "level", "current_value", "email_sent", "message", "created_at",
+        F.col("created_at").alias("updated_at"))
+    sinks.write_snapshot(t.alerts.unionByName(new_rows), run_folder(spark, "alerts"))
+    events = A.tenant_feed(t.summaries.limit(0), new_rows.withColumn("device_id", F.lit(None).cast("string"))
+                           .withColumn("period_start", F.lit(None).cast("timestamp")), t.silos)
+    sinks.write_keyed_outbox(events, run_folder(spark, "rooms"), "room")
+    return res.select("request_id", "accepted", "id", "silo_id", "type", "level", "current_value", "email_sent",
+                      "message", "created_at")
+
+
+def create_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Posted summaries stored through the API path, raising alerts against the silo maxima."""
+    t = Tables(spark, base)
+    res = C.create_summaries(t.api_requests, t.summaries, t.silos).checkpoint(eager=True)
+    acc = res.where("accepted")
+    rows = acc.select("id", "silo_id", F.lit(None).cast("string").alias("device_id"), "period_start", "period_end",
+                      "avg_temperature", "avg_humidity", F.col("received_at").alias("created_at"))
+    snap = t.summaries.unionByName(rows, allowMissingColumns=True)
+    sinks.write_snapshot(snap, run_folder(spark, "summaries"))
+    return res.select("request_id", "accepted", "silo_id", "period_start", "alerts_raised")
+
+
+def patch_silos(spark: SparkSession, base: str) -> DataFrame:
+    """Silo update requests applied in arrival order; the new silos snapshot is written."""
+    t = Tables(spark, base)
+    snap = C.patch_silos(t.api_requests, t.silos, t.companies)
+    written = sinks.write_snapshot(snap, run_folder(spark, "silos"))
+    report = C.silo_patches(t.api_requests, t.silos, t.companies).where(~F.col("applied"))
+    report.select("request_id", "target_id", "reasons").write.mode("overwrite").parquet(
+        run_folder(spark, "rejected_requests"))
+    return written.select("id", "company_id", "name", "grain", "in_use", "max_temperature", "max_humidity",
+                          "updated_at")
+
+
+def request_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Found or missing target row of every update and delete request."""
+    t = Tables(spark, base)
+    return C.request_targets(t.api_requests, _catalog(t))
+
+
+def delete_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Alert, summary and user deletes applied; new snapshots of the three tables are written."""
+    t = Tables(spark, base)
+    tables = _catalog(t)
+    res = C.delete_rows(t.api_requests, tables).checkpoint(eager=True)
+    for entity, name in (("alerts", "alerts"), ("data-process", "summaries"), ("users", "users")):
+        gone = res.where(F.col("deleted") & (F.col("entity") == entity)).select(F.col("row_id").alias("id"))
+        sinks.write_snapshot(tables[name].join(gone, "id", "left_anti"), run_folder(spark, name))
+    return res.select("request_id", "entity", "target_id", "deleted")
+
+
+def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
+    """Company and silo deletes with cascades; new snapshots of all six tables are written."""
+    t = Tables(spark, base)
+    tables = _catalog(t)
+    affected = C.cascade_delete(t.api_requests, tables).checkpoint(eager=True)
+    for name, snap in C.apply_cascades(tables, affected).items():
+        sinks.write_snapshot(snap, run_folder(spark, name))
+    return affected
+
+
+def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Whole catalog job: every write request replayed; six new snapshots and a request report."""
+    t = Tables(spark, base)
+    return jobs.apply_api_requests(t.api_requests, _catalog(t), run_folder(spark, "catalog"))
