@@ -18,6 +18,7 @@ from granary.operators import alerts as A
 from granary.operators import catalog as C
 from granary.operators import history as H
 from granary.operators import ingest
+from granary.operators import model as M
 from granary.operators import presence as P
 from granary.operators import readings as R
 from granary.operators import risk as K
@@ -580,3 +581,43 @@ def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
     """Whole catalog job: every write request replayed; six new snapshots and a request report."""
     t = Tables(spark, base)
     return jobs.apply_api_requests(t.api_requests, _catalog(t), run_folder(spark, "catalog"))
+
+
+# ------------------------------------------------------------ the spoilage model
+
+def train_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the classifier on the labelled windows, save it, and report each training row's probability."""
+    t = Tables(spark, base)
+    rows = M.complete_rows(t.labelled_features)
+    model = M.train_risk_model(t.labelled_features)
+    if model is None:
+        return rows.select("sample_id", "label", F.lit(None).cast("double").alias("p_spoil"))
+    M.save_risk_model(model, run_folder(spark, "risk_model"))
+    return M.spoil_probability(model, rows).select("sample_id", "label", "p_spoil")
+
+
+def score_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Every window scored by the saved model, or by the heuristic when no usable model exists."""
+    t = Tables(spark, base)
+    model = M.train_risk_model(t.labelled_features)
+    path = None
+    if model is not None:
+        path = run_folder(spark, "risk_model")
+        M.save_risk_model(model, path)
+    scored = M.score_windows(_sanitized(t), M.load_risk_model(path))
+    return scored.select("device_id", "period_start", "risk_probability", "risk_category", "scorer")
+
+
+def persist_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Class-1 probabilities of the fitted model and of the same model saved and loaded back."""
+    t = Tables(spark, base)
+    rows = M.complete_rows(t.labelled_features)
+    model = M.train_risk_model(t.labelled_features)
+    if model is None:
+        return rows.select("sample_id", F.lit(None).cast("double").alias("p_before"),
+                           F.lit(None).cast("double").alias("p_after"))
+    path = run_folder(spark, "risk_model")
+    M.save_risk_model(model, path)
+    before = M.spoil_probability(model, rows, "p_before").select("sample_id", "p_before")
+    after = M.spoil_probability(M.load_risk_model(path), rows, "p_after").select("sample_id", "p_after")
+    return before.join(after, "sample_id", "inner")
