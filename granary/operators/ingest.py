@@ -17,7 +17,7 @@ from granary.functions.numeric import co2_power
 
 # ---------------------------------------------------------------- routing
 
-def _topic_parts(topic: Column) -> tuple[Column, Column, Column]:
+def topic_parts(topic: Column) -> tuple[Column, Column, Column]:
     parts = F.split(topic, "/", -1)
     n = F.size(parts)
     device = F.get(parts, 1)
@@ -34,7 +34,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
     are ignored. Routing never looks at the payload. Landed copies of one
     message (same ``seq``) are collapsed.
     """
-    n, device, kind = _topic_parts(F.col("topic"))
+    n, device, kind = topic_parts(F.col("topic"))
     return (
         messages.dropDuplicates(["seq"])
         .select(

@@ -28,7 +28,11 @@ from granary.plans import jobs
 from granary.plans import summaries as S
 from granary.session import run_folder
 from granary.sources import sinks
-from granary.sources.tables import Tables
+from granary.sources.tables import Tables, read_stream, table_path
+from granary.streaming import feed as SF
+from granary.streaming import history as SH
+from granary.streaming import presence as SP
+from granary.streaming import summaries as SS
 
 UTC = dt.timezone.utc
 SPAN_START = dt.datetime(2026, 3, 2, 6, 0, tzinfo=UTC)
@@ -621,3 +625,56 @@ def persist_risk_model(spark: SparkSession, base: str) -> DataFrame:
     before = M.spoil_probability(model, rows, "p_before").select("sample_id", "p_before")
     after = M.spoil_probability(M.load_risk_model(path), rows, "p_after").select("sample_id", "p_after")
     return before.join(after, "sample_id", "inner")
+
+
+# ------------------------------------------------------------ streaming jobs
+
+def _stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    # A landed table may be one file or a folder of files; the glob covers both.
+    return read_stream(spark, table_path(base, name) + "*", name, files_per_batch)
+
+
+def stream_history_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The consumer job run as a stream to the end of the landed log; returns the retained history."""
+    out = run_folder(spark, "stream_history")
+    q = SH.start(spark, _stream_of(spark, base, "envelope_log"), out, out + "/_checkpoint", as_of=RETENTION_AS_OF)
+    q.awaitTermination()
+    return SH.history(spark, out, RETENTION_AS_OF).select("device_id", "ts", "payload", "hour")
+
+
+def stream_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Summaries emitted by the stream as windows close, then the windows open at the end of input."""
+    t = Tables(spark, base)
+    out = run_folder(spark, "stream_summaries")
+    q = SS.start(spark, _stream_of(spark, base, "envelope_log"), t.devices, t.silos, out, out + "/_checkpoint")
+    q.awaitTermination()
+    SS.close_open_windows(spark, out, t.devices, t.silos)
+    return SS.summaries(spark, out).select(*S.SUMMARY_COLUMNS)
+
+
+def stream_presence(spark: SparkSession, base: str) -> DataFrame:
+    """Online and offline transitions from the hello stream, each emitted once."""
+    out = run_folder(spark, "presence_events")
+    q = SP.start_transitions(spark, _stream_of(spark, base, "device_messages"), out, out + "-checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(out).select("device_id", "event", "at")
+
+
+def device_presence_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The device table's online flags maintained from the hello stream with the offline sweep."""
+    t = Tables(spark, base)
+    out = run_folder(spark, "device_presence")
+    q = SP.start_device_table(spark, _stream_of(spark, base, "device_messages"), t.devices, out,
+                              out + "/_checkpoint")
+    q.awaitTermination()
+    current = sinks.read_if_exists(spark, f"{out}/current", t.devices.schema)
+    return (current if current is not None else t.devices).select("id", "silo_id", "is_online", "last_seen_at")
+
+
+def device_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid envelope published to its device's channel, from the envelope stream."""
+    out = run_folder(spark, "device_feed")
+    q = SF.start(spark, _stream_of(spark, base, "envelope_log"), out, out + "-checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(out).select("topic", "partition", "offset", "channel", "device_id", "broker_ts",
+                                          "message")
