@@ -161,11 +161,6 @@ def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0
 REJECT_REASONS = ("null", "not_utf8", "not_json", "not_object")
 
 
-def distinct_records(envelope_log: DataFrame) -> DataFrame:
-    """One row per landed record: rows equal in (topic, partition, offset) are copies."""
-    return envelope_log.dropDuplicates(["topic", "partition", "offset"])
-
-
 def classify_records(records: DataFrame) -> DataFrame:
     """Decode every record, adding a ``reason`` (null when valid) and the decoded fields.
 
@@ -234,7 +229,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         F.when(is_str_payload | v.isNull() | pay.isNull(), payload)
         .otherwise(J.as_json_text(pay))
     )
-    return with_parse.select(
+    decoded = with_parse.select(
         "topic", "partition", "offset", "reason", "value", "broker_ts",
         F.when(valid, device_id).alias("device_id"),
         F.when(valid, F.timestamp_seconds(secs)).alias("ts"),
@@ -242,34 +237,58 @@ def classify_records(records: DataFrame) -> DataFrame:
         F.when(valid, F.when(is_str_payload, F.lit("string")).otherwise(F.lit("json"))).alias("payload_kind"),
         F.when(valid, payload_key).alias("payload_key"),
     )
+    return decoded_once(decoded)
+
+
+def decoded_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so decoding runs once per record.
+
+    Filters on decoded columns (validity, or the not-null key a join adds)
+    would otherwise be rewritten in terms of the decoding expressions and
+    pushed below them, evaluating the JSON parsing a second time. Columns
+    produced by a generator are computed once and cannot be pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def valid_records(envelope_log: DataFrame) -> DataFrame:
+    """Valid decoded records, landed copies not yet collapsed.
+
+    For jobs that collapse records anyway (history entries, window
+    statistics), skipping the per-record dedupe saves a shuffle; copies of a
+    record are identical and collapse with its entry.
+    """
+    return classify_records(envelope_log).where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
+
+
+def distinct_decoded(classified: DataFrame) -> DataFrame:
+    """One row per landed record, deduplicated on decoded columns rather than raw bytes."""
+    return classified.dropDuplicates(["topic", "partition", "offset"])
 
 
 def decode_envelopes(envelope_log: DataFrame) -> DataFrame:
     """Valid side of decoding: one row per distinct valid record.
 
-    Columns: topic, partition, offset, device_id, ts, payload, payload_kind, broker_ts.
+    Columns: topic, partition, offset, device_id, ts, payload, payload_kind, payload_key, broker_ts.
     """
     return (
-        classify_records(distinct_records(envelope_log))
-        .where(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
+        distinct_decoded(valid_records(envelope_log))
     )
 
 
 def envelope_rejects(envelope_log: DataFrame) -> DataFrame:
     """Quarantine side of decoding: one row per distinct record that cannot be decoded."""
-    return (
-        classify_records(distinct_records(envelope_log))
-        .where(F.col("reason").isNotNull())
+    rejected = classify_records(envelope_log).where(F.col("reason").isNotNull()) \
         .select("topic", "partition", "offset", "reason", "value", "broker_ts")
-    )
+    return rejected.dropDuplicates(["topic", "partition", "offset"])
 
 
 def split_records(envelope_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of decoding from one classification pass: (valid, rejected)."""
-    classified = classify_records(distinct_records(envelope_log))
-    valid = classified.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
+    classified = classify_records(envelope_log)
+    valid = distinct_decoded(classified.where(F.col("reason").isNull()).select(
+        "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts"))
     rejected = classified.where(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "reason", "value", "broker_ts")
+        "topic", "partition", "offset", "reason", "value", "broker_ts").dropDuplicates(["topic", "partition", "offset"])
     return valid, rejected

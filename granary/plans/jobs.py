@@ -28,7 +28,7 @@ def ingest_history(envelope_log: DataFrame, out: str, as_of,
     written tables read back: history, last_state, quarantine.
     """
     spark = envelope_log.sparkSession
-    classified = ingest.classify_records(ingest.distinct_records(envelope_log))
+    classified = ingest.distinct_decoded(ingest.classify_records(envelope_log))
     classified = classified.checkpoint(eager=True)
     valid = classified.where(F.col("reason").isNull())
     rejected = classified.where(F.col("reason").isNotNull()).select(

@@ -46,6 +46,11 @@ def _valid(t: Tables) -> DataFrame:
     return ingest.decode_envelopes(t.envelope_log)
 
 
+def _records(t: Tables) -> DataFrame:
+    """Valid records with landed copies not collapsed, for jobs that collapse them anyway."""
+    return ingest.valid_records(t.envelope_log)
+
+
 def _history(t: Tables) -> DataFrame:
     return H.dedup_history(_valid(t))
 
@@ -189,7 +194,7 @@ def attach_limits(spark: SparkSession, base: str) -> DataFrame:
 def _mapped_windows(t: Tables) -> DataFrame:
     """Window measures of every mapped device (missing silos get the default limits)."""
     dims = S.device_dimension(t.devices, t.silos, ready_only=False)
-    return W.window_aggregates(S.entry_readings(_valid(t), dims), keys=["device_id"])
+    return W.window_aggregates(S.entry_readings(_records(t), dims), keys=["device_id"])
 
 
 def window_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -254,7 +259,7 @@ def categorize_risk(spark: SparkSession, base: str) -> DataFrame:
 def silo_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Flagship: one scored summary per device and window, stored idempotently."""
     t = Tables(spark, base)
-    computed = S.silo_summaries(_valid(t), t.devices, t.silos)
+    computed = S.silo_summaries(_records(t), t.devices, t.silos)
     path = run_folder(spark, "summaries")
     jobs.store_summaries(computed, path)
     return spark.read.schema(computed.schema).parquet(path)
@@ -263,13 +268,13 @@ def silo_summaries(spark: SparkSession, base: str) -> DataFrame:
 def silo_summaries_of(spark: SparkSession, base: str) -> DataFrame:
     """The flagship summaries as a lazy plan, without the store write."""
     t = Tables(spark, base)
-    return S.silo_summaries(_valid(t), t.devices, t.silos)
+    return S.silo_summaries(_records(t), t.devices, t.silos)
 
 
 def silo_pooled_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Scored summaries per silo and window over the pooled readings of its devices."""
     t = Tables(spark, base)
-    return S.silo_pooled_summaries(_valid(t), t.devices, t.silos)
+    return S.silo_pooled_summaries(_records(t), t.devices, t.silos)
 
 
 def summaries_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -281,7 +286,7 @@ def summaries_upsert(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     stored = t.summaries
-    computed = S.silo_summaries(_valid(t), t.devices, t.silos) \
+    computed = S.silo_summaries(_records(t), t.devices, t.silos) \
         .withColumn("created_at", F.col("period_end")).select(*stored.columns)
     store = run_folder(spark, "summaries")
     stored.write.mode("overwrite").parquet(store)
@@ -296,7 +301,7 @@ def summaries_upsert(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ alerts and tenants
 
 def _summaries_now(t: Tables) -> DataFrame:
-    return S.silo_summaries(_valid(t), t.devices, t.silos)
+    return S.silo_summaries(_records(t), t.devices, t.silos)
 
 
 def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -53,9 +53,11 @@ def device_dimension(devices: DataFrame, silos: DataFrame, ready_only: bool = Tr
 def entry_readings(valid: DataFrame, dims: DataFrame) -> DataFrame:
     """One reading per history entry of the devices in ``dims``, tagged with silo and limits."""
     mapped = valid.join(dims, "device_id", "inner")
-    entries = mapped.groupBy(
-        "device_id", "silo_id", "temp_limit", "hum_limit", "ts", "payload_kind", "payload_key",
-    ).agg(F.min("payload").alias("payload"), F.min("broker_ts").alias("first_broker_ts"))
+    # Entries are distinct keys; the canonical payload text parses to the same
+    # readings as any of the entry's records, so no payload column is carried.
+    entries = mapped.select(
+        "device_id", "silo_id", "temp_limit", "hum_limit", "ts", "payload_kind", F.col("payload_key").alias("payload"),
+    ).distinct()
     return readings_of(entries)
 
 

@@ -36,7 +36,7 @@ def _append_entries(entries: DataFrame, path: str) -> None:
 def process_batch(batch: DataFrame, out: str, as_of=None,
                   keep_seconds: int = config.RETENTION_SECONDS) -> None:
     """Ingest one micro-batch of landed envelope records into the tables under ``out``."""
-    classified = ingest.classify_records(ingest.distinct_records(batch)).persist()
+    classified = ingest.distinct_decoded(ingest.classify_records(batch)).persist()
     try:
         rejected = classified.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "value", "broker_ts")

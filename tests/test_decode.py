@@ -28,7 +28,7 @@ def _expected(spark, base):
 def test_decode_matches_python(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     expected = _expected(spark, base)
-    got = ingest.classify_records(ingest.distinct_records(read_table(spark, base, "envelope_log")))
+    got = ingest.distinct_decoded(ingest.classify_records(read_table(spark, base, "envelope_log")))
     got = got.select("topic", "partition", "offset", "reason", "device_id",
                      F.unix_seconds("ts").alias("secs"), "payload_kind", "payload").collect()
     assert len(got) == len(expected)

@@ -19,6 +19,12 @@ from granary.streaming import presence as SP
 from granary.streaming import summaries as SS
 
 
+def _missing(a, b):
+    """Rows of ``a`` not matched one-for-one in ``b`` (multiset difference, as counts per row)."""
+    cols = a.columns
+    return a.groupBy(*cols).count().subtract(b.groupBy(*cols).count()).count()
+
+
 def _land(spark, df, folder, parts, order_col):
     """Write ``df`` as ``parts`` files in arrival order, one landing after another."""
     ranked = df.withColumn("_r", F.ntile(parts).over(
@@ -76,12 +82,12 @@ def test_stream_history_equals_batch(spark, landed, sf001):
                         ["device_id", "ts", "payload_kind"]).select("device_id", "ts", "payload_kind", "payload_key") \
         .distinct()
     assert a.count() == b.count() == batch_hist.count()
-    assert a.exceptAll(b).count() == 0
+    assert _missing(a, b) == 0
     state = SH.last_state(spark, out).select("device_id", "payload", "ts", "broker_ts", "records")
     expect = H.last_state(valid).select("device_id", "payload", "ts", "broker_ts", "records")
-    assert state.exceptAll(expect).count() == 0 and expect.exceptAll(state).count() == 0
+    assert _missing(state, expect) == 0 and _missing(expect, state) == 0
     q = SH.quarantine(spark, out).select("topic", "partition", "offset", "reason")
-    assert q.exceptAll(rejected.select("topic", "partition", "offset", "reason")).count() == 0
+    assert _missing(q, rejected.select("topic", "partition", "offset", "reason")) == 0
     assert q.count() == rejected.count()
 
 
