@@ -36,8 +36,7 @@ def _outside_strings(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_CHUNKS), 1)
 
 
-def is_json_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value; never null."""
+def _strict_json_value(text: Column) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     two = F.size(F.from_json(wrapped, "array<string>", _STRICT)) == 2
     odd_tokens = F.exists(
@@ -45,8 +44,22 @@ def is_json_value(text: Column) -> Column:
         lambda x: (~x.startswith('"')) & x.rlike(_BAD_NON_FINITE),
     )
     needs_token_check = text.rlike("INF|Infinity")
-    ok = two & F.when(needs_token_check, ~odd_tokens).otherwise(F.lit(True))
-    return F.coalesce(ok, F.lit(False))
+    return two & F.when(needs_token_check, ~odd_tokens).otherwise(F.lit(True))
+
+
+def is_json_value(text: Column, marked: Column | None = None) -> Column:
+    """True when ``text`` holds exactly one JSON value; never null.
+
+    The common path counts the elements of ``[text,0]`` (non-finite numbers
+    already rewritten as marker strings, which also turns '+Infinity' and
+    'INF' into invalid input) without building any value. Texts holding a
+    single quote or a raw control character take the stricter reader, which
+    rejects single-quoted strings and unescaped control characters.
+    """
+    marked = _mark_non_finite(text) if marked is None else marked
+    fast = F.json_array_length(F.concat(F.lit("["), marked, F.lit(",0]"))) == 2
+    risky = text.rlike("['\\x00-\\x1f]")
+    return F.coalesce(F.when(risky, _strict_json_value(text)).otherwise(fast), F.lit(False))
 
 
 def first_char(text: Column) -> Column:
@@ -54,9 +67,9 @@ def first_char(text: Column) -> Column:
     return F.substring(F.regexp_replace(text, r"^[ \t\n\r]+", ""), 1, 1)
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, marked: Column | None = None) -> Column:
     """True when ``text`` is exactly one JSON value and that value is an object."""
-    return is_json_value(text) & (first_char(text) == "{")
+    return is_json_value(text, marked) & (first_char(text) == "{")
 
 
 def _mark_non_finite(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from granary import config
 from granary.functions import json as J
 from granary.functions.numeric import co2_power
+from granary.sources.tables import spread_for_cpu
 
 
 # ---------------------------------------------------------------- routing
@@ -177,31 +178,32 @@ def classify_records(records: DataFrame) -> DataFrame:
     order of the record.
     """
     text = _utf8_text(F.col("value"))
+    staged = spread_for_cpu(records).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", text.alias("_text"),
+    ).withColumn("_m", J.mark_non_finite(F.col("_text")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.col("_text").isNull(), F.lit("not_utf8"))
-        .when(~J.is_json_value(F.col("_text")), F.lit("not_json"))
+        .when(~J.is_json_value(F.col("_text"), F.col("_m")), F.lit("not_json"))
         .when(J.first_char(F.col("_text")) != "{", F.lit("not_object"))
     )
-    staged = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", text.alias("_text"),
-    ).withColumn("reason", reason)
+    staged = staged.withColumn("reason", reason)
 
     valid = F.col("reason").isNull()
-    marked = J.mark_non_finite(F.col("_text"))
-    with_parse = staged.withColumn("_m", F.when(valid, marked)).select(
+    with_parse = staged.select(
         "*",
-        F.try_parse_json(F.col("_m")).alias("_v"),
-        F.from_json(F.col("_m"), "device_id string, payload string, timestamp string",
-                    {"allowSingleQuotes": "false"}).alias("_c"),
-        F.from_json(F.col("_m"), "map<string,string>", {"allowSingleQuotes": "false"}).alias("_keys"),
+        F.when(valid, F.try_parse_json(F.col("_m"))).alias("_v"),
+        F.when(valid, F.from_json(F.col("_m"), "device_id string, payload string, timestamp string",
+                                  {"allowSingleQuotes": "false"})).alias("_c"),
     )
     v = F.col("_v")
     dev = J.field(v, "device_id")
     ts_v = J.field(v, "timestamp")
     pay = J.field(v, "payload")
-    has_payload = F.map_contains_key(F.col("_keys"), "payload")
     captured = F.col("_c.payload")
+    # The variant tells an absent payload (SQL null) from a JSON null; without
+    # a variant (repeated keys) a missing capture counts as absent.
+    has_payload = F.when(v.isNotNull(), pay.isNotNull()).otherwise(captured.isNotNull())
 
     ts_num = F.try_variant_get(ts_v, "$", "double")
     envelope_secs = F.when(ts_num >= 0, F.floor(ts_num)).otherwise(F.ceil(ts_num)).cast("long")

@@ -330,7 +330,8 @@ def attach_tenant(spark: SparkSession, base: str) -> DataFrame:
 def tenant_feed(spark: SparkSession, base: str) -> DataFrame:
     """New summary and alert events routed to company rooms, published to an outbox keyed by room."""
     t = Tables(spark, base)
-    summ = _summaries_now(t)
+    # Summaries feed both event kinds; computing them once keeps one decode of the log.
+    summ = _summaries_now(t).checkpoint(eager=True)
     events = A.tenant_feed(summ, A.threshold_alerts(summ, t.silos), t.silos)
     sinks.write_keyed_outbox(events, run_folder(spark, "rooms"), "room")
     return events
@@ -651,7 +652,8 @@ def stream_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Summaries emitted by the stream as windows close, then the windows open at the end of input."""
     t = Tables(spark, base)
     out = run_folder(spark, "stream_summaries")
-    q = SS.start(spark, _stream_of(spark, base, "envelope_log"), t.devices, t.silos, out, out + "/_checkpoint")
+    q = SS.start(spark, _stream_of(spark, base, "envelope_log"), t.devices, t.silos, out, out + "/_checkpoint",
+                 decode_parallelism=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     SS.close_open_windows(spark, out, t.devices, t.silos)
     return SS.summaries(spark, out).select(*S.SUMMARY_COLUMNS)

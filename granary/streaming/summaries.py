@@ -33,8 +33,16 @@ from granary.sources import sinks
 ENTRY_KEY = ["device_id", "ts", "payload_kind", "payload_key"]
 
 
-def entry_stream(source: DataFrame, lateness_seconds: int = config.STREAM_LATENESS_SECONDS) -> DataFrame:
-    """Deduplicated history entries of the stream, late ones dropped by the watermark."""
+def entry_stream(source: DataFrame, lateness_seconds: int = config.STREAM_LATENESS_SECONDS,
+                 decode_parallelism: int | None = None) -> DataFrame:
+    """Deduplicated history entries of the stream, late ones dropped by the watermark.
+
+    ``decode_parallelism`` spreads each micro-batch over that many tasks
+    before decoding, for sources whose batches arrive in few partitions
+    (a few landed files); a Kafka topic with enough partitions needs none.
+    """
+    if decode_parallelism:
+        source = source.repartition(decode_parallelism)
     valid = ingest.classify_records(source).where(F.col("reason").isNull()).select(
         "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
     return valid.withWatermark("ts", f"{lateness_seconds} seconds").dropDuplicates(ENTRY_KEY)
@@ -103,9 +111,10 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, devices: DataFrame,
 
 def start(spark: SparkSession, source: DataFrame, devices: DataFrame, silos: DataFrame, out: str,
           checkpoint: str, lateness_seconds: int = config.STREAM_LATENESS_SECONDS,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None,
+          decode_parallelism: int | None = None) -> StreamingQuery:
     """Start the summaries stream; devices and silos are static tables joined to each batch."""
-    entries = entry_stream(source, lateness_seconds)
+    entries = entry_stream(source, lateness_seconds, decode_parallelism)
     writer = entries.writeStream.foreachBatch(
         lambda df, i: process_batch(df, i, out, devices, silos, lateness_seconds)) \
         .option("checkpointLocation", checkpoint)
