@@ -294,3 +294,14 @@ def split_records(envelope_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", "value", "broker_ts").dropDuplicates(["topic", "partition", "offset"])
     return valid, rejected
+
+
+# Reference restatement of the routing in DuckDB SQL over the same tables.
+ROUTE_MESSAGES_SQL = """
+SELECT DISTINCT seq, string_split(topic, '/')[2] AS device_id,
+       CASE WHEN len(string_split(topic, '/')) >= 3 THEN string_split(topic, '/')[3] ELSE '' END AS kind,
+       received_at, payload
+FROM device_messages
+WHERE len(string_split(topic, '/')) >= 2
+  AND (CASE WHEN len(string_split(topic, '/')) >= 3 THEN string_split(topic, '/')[3] ELSE '' END) IN ('data', 'hello')
+"""

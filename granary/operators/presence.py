@@ -112,6 +112,7 @@ def command_outbox_ungated(commands: DataFrame) -> DataFrame:
         F.col("command").alias("payload"), "issued_at")
 
 
+# Reference restatements in DuckDB SQL over the same tables, at the same fixed times.
 ONLINE_BY_SILO_SQL = """
 SELECT s.id AS silo_id, count(d.id) AS online_count,
        coalesce(list_sort(list(d.id) FILTER (WHERE d.id IS NOT NULL)), []::VARCHAR[]) AS online_devices
@@ -124,3 +125,42 @@ COMMAND_OUTBOX_UNGATED_SQL = """
 SELECT command_id, 'devices/' || device_id || '/commands' AS topic, command AS payload, issued_at
 FROM commands
 """
+
+MARK_OFFLINE_SQL = """
+SELECT id,
+       CASE WHEN is_online AND last_seen_at < TIMESTAMPTZ '2026-03-02 06:00:00+00' - INTERVAL 60 SECOND
+            THEN false ELSE is_online END AS is_online,
+       last_seen_at,
+       coalesce(is_online AND last_seen_at < TIMESTAMPTZ '2026-03-02 06:00:00+00' - INTERVAL 60 SECOND, false)
+           AS changed
+FROM devices
+"""
+
+HELLOS_SQL = """
+SELECT DISTINCT seq, string_split(topic, '/')[2] AS device_id, received_at AS ts
+FROM device_messages
+WHERE len(string_split(topic, '/')) >= 3 AND string_split(topic, '/')[3] = 'hello'
+"""
+
+ONLINE_DEVICES_SQL = f"""
+WITH h AS ({HELLOS_SQL}),
+last AS (
+    SELECT device_id, max(ts) AS last_seen FROM h
+    WHERE ts <= TIMESTAMPTZ '2026-03-02 10:00:00+00' GROUP BY device_id),
+online AS (
+    SELECT * FROM last
+    WHERE epoch_us(TIMESTAMPTZ '2026-03-02 10:00:00+00') - epoch_us(last_seen) < 150000000)
+SELECT device_id, last_seen, (SELECT count(*) FROM online) AS online_count FROM online
+"""
+
+APPLY_HEARTBEATS_SQL = f"""
+WITH h AS ({HELLOS_SQL}),
+last AS (
+    SELECT device_id, max(ts) AS last_seen FROM h
+    WHERE ts <= TIMESTAMPTZ '2026-03-02 10:00:00+00' GROUP BY device_id)
+SELECT d.id, d.silo_id, d.name,
+       CASE WHEN l.last_seen IS NOT NULL THEN true ELSE d.is_online END AS is_online,
+       coalesce(l.last_seen, d.last_seen_at) AS last_seen_at,
+       coalesce(l.last_seen, d.updated_at) AS updated_at
+FROM devices d LEFT JOIN last l ON l.device_id = d.id
+"""

@@ -119,3 +119,12 @@ def ready_device_limits(devices: DataFrame, silos: DataFrame) -> DataFrame:
     This is the small dimension the window jobs join to readings.
     """
     return device_silos(devices).join(silo_limits(silos), "silo_id", "inner")
+
+
+# Reference restatement in DuckDB SQL over the same tables.
+READY_SILOS_SQL = """
+SELECT d.silo_id, count(*) AS devices, bool_or(s.id IS NOT NULL) AS ready
+FROM devices d LEFT JOIN (SELECT DISTINCT id FROM silos) s ON s.id = d.silo_id
+WHERE d.silo_id IS NOT NULL
+GROUP BY d.silo_id
+"""
