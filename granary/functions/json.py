@@ -108,6 +108,19 @@ def restore_non_finite(json_text: Column) -> Column:
     return F.when(json_text.startswith(NON_FINITE_MARK), F.substring(json_text, 2, 1 << 20)).otherwise(inner)
 
 
+def value_text(text: Column, marked: Column | None = None) -> Column:
+    """JSON text of the one JSON value in ``text``, keeping its number text and key order.
+
+    Jackson copies the value token by token (compact, duplicates kept); a
+    top-level string comes back quoted and escaped; non-finite numbers stay bare.
+    """
+    marked = _mark_non_finite(text) if marked is None else marked
+    captured = F.from_json(F.concat(F.lit('{"v":'), marked, F.lit("}")), "v string", _STRICT)["v"]
+    quoted = F.regexp_extract(F.to_json(F.array(captured)), r"^\[(.*)\]$", 1)
+    is_string = (first_char(text) == '"')
+    return F.when(is_string, quoted).otherwise(restore_non_finite(captured))
+
+
 def variant_type(v: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, VOID..."""
     return F.schema_of_variant(v)

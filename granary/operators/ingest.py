@@ -85,10 +85,7 @@ def bridge_envelopes(messages: DataFrame) -> DataFrame:
         "seq", "device_id", _utf8_text(F.col("payload")).alias("_text"),
         _epoch_seconds(F.col("received_at")).alias("timestamp"),
     ).where(J.is_json_value(F.col("_text")))
-    v = J.typed_json(F.col("_text"))
-    # The variant keeps types; an object with repeated keys is kept as its own text.
-    payload_json = F.when(v.isNotNull(), J.as_json_text(v)).otherwise(F.trim(F.col("_text")))
-    out = parsed.select("seq", "device_id", payload_json.alias("payload"), "timestamp")
+    out = parsed.select("seq", "device_id", J.value_text(F.col("_text")).alias("payload"), "timestamp")
     value = F.concat(
         F.lit('{"device_id": '), _json_string_literal(F.col("device_id")),
         F.lit(', "payload": '), F.col("payload"),
@@ -135,7 +132,7 @@ def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0
         _epoch_seconds(F.col("received_at")).alias("timestamp"),
     ).where(J.is_json_object(F.col("_text")))
     v = J.typed_json(F.col("_text"))
-    obj_text = F.when(v.isNotNull(), J.as_json_text(v)).otherwise(F.trim(F.col("_text")))
+    obj_text = J.value_text(F.col("_text"))
     mq = J.field(v, "mq_rs")
     mq_num = F.try_variant_get(mq, "$", "double")
     mq_s = F.try_variant_get(mq, "$", "string")
