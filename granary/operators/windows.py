@@ -88,3 +88,42 @@ def sanitize_metrics(windows: DataFrame, columns: Sequence[str] = config.SUMMARY
                      default: float = 0.0) -> DataFrame:
     """Replace null, NaN and infinite aggregates by ``default`` (0.0), leaving other values unchanged."""
     return windows.withColumns({c: finite_or(F.col(c), default) for c in columns if c in windows.columns})
+
+
+def sensor_health(readings: DataFrame, width_seconds: int = config.WINDOW_SECONDS) -> DataFrame:
+    """Per device and hour: how much of what a sensor sent was usable.
+
+    Counts readings, the share missing each of temperature, humidity and
+    CO2 (NaN counts as missing), the windows with readings and those where
+    every reading was empty, and the last reading's time. Readings are first
+    reduced to one row per (device, window) with map-side partial aggregates,
+    then rolled up to the hour, so a chatty device never lands in one task.
+    """
+    def missing(c: str) -> Column:
+        return F.col(c).isNull() | F.isnan(F.col(c))
+
+    per_window = readings.groupBy(
+        "device_id", window_start(F.col("ts"), width_seconds).alias("period_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(missing("temperature")).alias("no_t"),
+        F.count_if(missing("humidity")).alias("no_h"),
+        F.count_if(missing("co2_ppm")).alias("no_c"),
+        F.count_if(missing("temperature") & missing("humidity") & missing("co2_ppm")).alias("empty"),
+        F.max("ts").alias("last_ts"),
+    )
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("period_start") / 3600) * 3600)
+    hourly = per_window.groupBy("device_id", hour.alias("hour")).agg(
+        F.sum("n").alias("n_readings"),
+        F.sum("no_t").alias("_no_t"), F.sum("no_h").alias("_no_h"), F.sum("no_c").alias("_no_c"),
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.col("empty") == F.col("n")).alias("empty_windows"),
+        F.max("last_ts").alias("last_reading"),
+    )
+    return hourly.select(
+        "device_id", "hour", "n_readings",
+        (F.col("_no_t") / F.col("n_readings")).alias("missing_temperature_share"),
+        (F.col("_no_h") / F.col("n_readings")).alias("missing_humidity_share"),
+        (F.col("_no_c") / F.col("n_readings")).alias("missing_co2_share"),
+        "windows", "empty_windows", "last_reading",
+    )

@@ -685,3 +685,10 @@ def device_feed(spark: SparkSession, base: str) -> DataFrame:
     q.awaitTermination()
     return spark.read.parquet(out).select("topic", "partition", "offset", "channel", "device_id", "broker_ts",
                                           "message")
+
+
+def sensor_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per mapped device and hour: readings, share missing per sensor, empty windows, last reading."""
+    t = Tables(spark, base)
+    dims = S.device_dimension(t.devices, t.silos, ready_only=False)
+    return W.sensor_health(S.entry_readings(_records(t), dims))

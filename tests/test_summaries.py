@@ -81,3 +81,32 @@ def test_flagship_example_window(spark):
     assert abs(row.corr_temp_co2 - -0.011824) < 1e-6 and abs(row.corr_hum_co2 - -0.073189) < 1e-6
     assert abs(row.environment_score - 70.306927) < 1e-6
     assert abs(row.risk_probability - 0.8) < 1e-9 and row.risk_category == "CRÍTICO"
+
+
+def test_sensor_health_matches_brute_force(spark, sf001):
+    import math
+
+    from granary.plans import queries as Q
+    log = read_table(spark, sf001, "envelope_log").collect()
+    devices = {r["id"] for r in read_table(spark, sf001, "devices").collect() if r["silo_id"] is not None}
+    per = collections.defaultdict(list)
+    for (dev, secs, kind, text) in brute.entries(log):
+        if dev in devices:
+            per[(dev, secs - secs % 3600)].append((secs - secs % 300, brute.entry_reading(kind, text)))
+    got = {(r["device_id"], r["hour_s"]): r
+           for r in Q.sensor_health(spark, sf001).withColumn("hour_s", F.unix_seconds("hour")).collect()}
+    assert len(got) == len(per)
+    def miss(x):
+        return x is None or math.isnan(x)
+
+    for key, rows in per.items():
+        r = got.get(key)
+        assert r is not None, key
+        n = len(rows)
+        assert r["n_readings"] == n
+        assert abs(r["missing_temperature_share"] - sum(miss(t) for _, (t, h, c) in rows) / n) < 1e-12
+        windows = collections.defaultdict(list)
+        for w, rd in rows:
+            windows[w].append(rd)
+        assert r["windows"] == len(windows)
+        assert r["empty_windows"] == sum(all(all(miss(x) for x in rd) for rd in ws) for ws in windows.values())
