@@ -159,7 +159,7 @@ def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0
 REJECT_REASONS = ("null", "not_utf8", "not_json", "not_object")
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, keep_value: bool = True) -> DataFrame:
     """Decode every record, adding a ``reason`` (null when valid) and the decoded fields.
 
     Valid records are UTF-8 text holding one JSON object. The device is the
@@ -228,8 +228,9 @@ def classify_records(records: DataFrame) -> DataFrame:
         F.when(is_str_payload | v.isNull() | pay.isNull(), payload)
         .otherwise(J.as_json_text(pay))
     )
+    raw = ["value"] if keep_value else []
     decoded = with_parse.select(
-        "topic", "partition", "offset", "reason", "value", "broker_ts",
+        "topic", "partition", "offset", "reason", *raw, "broker_ts",
         F.when(valid, device_id).alias("device_id"),
         F.when(valid, F.timestamp_seconds(secs)).alias("ts"),
         F.when(valid, payload).alias("payload"),
@@ -257,7 +258,8 @@ def valid_records(envelope_log: DataFrame) -> DataFrame:
     statistics), skipping the per-record dedupe saves a shuffle; copies of a
     record are identical and collapse with its entry.
     """
-    return classify_records(envelope_log).where(F.col("reason").isNull()).select(
+    # The raw bytes are only needed for quarantine, so they are not carried.
+    return classify_records(envelope_log, keep_value=False).where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
 
 

@@ -110,3 +110,19 @@ def test_sensor_health_matches_brute_force(spark, sf001):
             windows[w].append(rd)
         assert r["windows"] == len(windows)
         assert r["empty_windows"] == sum(all(all(miss(x) for x in rd) for rd in ws) for ws in windows.values())
+
+
+def test_flagship_plan_shape(spark, sf001):
+    """No Python evaluation, decoding above the scan once, and two shuffles of the fact rows."""
+    import contextlib
+    import io
+
+    from granary.plans import queries as Q
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        Q.silo_summaries_of(spark, sf001).explain()
+    plan = buf.getvalue()
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("Exchange hashpartitioning(device_id") == 2
+    assert plan.count("Generate inline") == 1
+    assert plan.count("BroadcastHashJoin") >= 1
