@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary import config
+from granary.functions import json as J
 from granary.operators.ranking import number_within_groups, top_k_within_groups
 from granary.operators.readings import readings_of
 
@@ -119,19 +120,12 @@ def unregistered_devices(valid: DataFrame, devices: DataFrame) -> DataFrame:
 def device_feed(valid: DataFrame, devices: list[str] | None = None) -> DataFrame:
     """Every valid record published on channel 'device-updates:{device_id}', retries included.
 
-    ``message`` is the envelope JSON as the consumer relays it.
+    ``valid`` holds decoded records with their raw ``value``; ``message`` is
+    the envelope exactly as it arrived (as JSON text), before the consumer's
+    defaults, which only decide the channel.
     """
     rows = valid if devices is None else valid.where(F.col("device_id").isin(list(devices)))
-    payload_literal = F.when(
-        F.col("payload_kind") == "string",
-        F.regexp_extract(F.to_json(F.array("payload")), r"^\[(.*)\]$", 1),
-    ).otherwise(F.col("payload"))
-    device_literal = F.regexp_extract(F.to_json(F.array("device_id")), r"^\[(.*)\]$", 1)
-    message = F.concat(
-        F.lit('{"device_id": '), device_literal,
-        F.lit(', "payload": '), payload_literal,
-        F.lit(', "timestamp": '), F.unix_seconds("ts").cast("string"), F.lit("}"),
-    )
+    message = J.value_text(F.col("value").cast("string"))
     return rows.select(
         "topic", "partition", "offset",
         F.concat(F.lit("device-updates:"), F.col("device_id")).alias("channel"),

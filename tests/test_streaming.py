@@ -165,3 +165,10 @@ def test_device_feed_publishes_each_record_once(spark, sf001):
     assert got.count() == valid.count()
     assert got.select("topic", "partition", "offset").distinct().count() == valid.count()
     assert got.where(F.col("channel") != F.concat(F.lit("device-updates:"), F.col("device_id"))).count() == 0
+    # The message is the envelope as it arrived, parsed-equal to the landed value.
+    import json
+    raw = {(r.topic, r.partition, r.offset): r.value for r in log.collect()}
+    for r in got.limit(2000).collect():
+        sent = json.loads(r.message)
+        landed = json.loads(bytes(raw[(r.topic, r.partition, r.offset)]).decode("utf-8"))
+        assert json.dumps(sent, sort_keys=True) == json.dumps(landed, sort_keys=True)
