@@ -295,7 +295,7 @@ def split_records(envelope_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-# Reference restatement of the routing in DuckDB SQL over the same tables.
+# The routing restated in DuckDB SQL over the same tables, used to test it.
 ROUTE_MESSAGES_SQL = """
 SELECT DISTINCT seq, string_split(topic, '/')[2] AS device_id,
        CASE WHEN len(string_split(topic, '/')) >= 3 THEN string_split(topic, '/')[3] ELSE '' END AS kind,

@@ -112,7 +112,7 @@ def command_outbox_ungated(commands: DataFrame) -> DataFrame:
         F.col("command").alias("payload"), "issued_at")
 
 
-# Reference restatements in DuckDB SQL over the same tables, at the same fixed times.
+# Restatements in DuckDB SQL over the same tables, at the same fixed times, used to test them.
 ONLINE_BY_SILO_SQL = """
 SELECT s.id AS silo_id, count(d.id) AS online_count,
        coalesce(list_sort(list(d.id) FILTER (WHERE d.id IS NOT NULL)), []::VARCHAR[]) AS online_devices

@@ -121,7 +121,7 @@ def ready_device_limits(devices: DataFrame, silos: DataFrame) -> DataFrame:
     return device_silos(devices).join(silo_limits(silos), "silo_id", "inner")
 
 
-# Reference restatement in DuckDB SQL over the same tables.
+# Restated in DuckDB SQL over the same tables, used to test it.
 READY_SILOS_SQL = """
 SELECT d.silo_id, count(*) AS devices, bool_or(s.id IS NOT NULL) AS ready
 FROM devices d LEFT JOIN (SELECT DISTINCT id FROM silos) s ON s.id = d.silo_id

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 ID_NAME = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
-# Reference restatements of the listings, in DuckDB SQL over the same tables.
+# The listings restated in DuckDB SQL over the same tables, used to test them.
 SUMMARY_VIEW_SQL = """
 SELECT s.id, s.silo_id, si.name AS silo_name, s.device_id, s.period_start, s.period_end,
        s.avg_temperature, s.avg_humidity, s.avg_co2, s.environment_score, s.risk_probability, s.risk_category

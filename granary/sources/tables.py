@@ -34,7 +34,7 @@ def read_kafka_envelopes(spark: SparkSession, servers: str, topic: str,
                          starting_offsets: str = "latest") -> DataFrame:
     """Live envelope topic from Kafka, with the same columns as the landed log.
 
-    A new consumer starts at the latest offset, as the reference consumer did.
+    A new consumer starts at the latest offset, as a live consumer does.
     Needs the Kafka connector on the classpath.
     """
     return (
