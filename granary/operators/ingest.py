@@ -156,8 +156,6 @@ def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0
 
 # ---------------------------------------------------------------- decoding
 
-REJECT_REASONS = ("null", "not_utf8", "not_json", "not_object")
-
 
 def classify_records(records: DataFrame, keep_value: bool = True) -> DataFrame:
     """Decode every record, adding a ``reason`` (null when valid) and the decoded fields.

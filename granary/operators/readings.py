@@ -113,14 +113,6 @@ def attach_limits(assigned: DataFrame, silos: DataFrame,
         .drop("_found")
 
 
-def ready_device_limits(devices: DataFrame, silos: DataFrame) -> DataFrame:
-    """Mapped devices of ready silos with their limits: (device_id, silo_id, temp_limit, hum_limit).
-
-    This is the small dimension the window jobs join to readings.
-    """
-    return device_silos(devices).join(silo_limits(silos), "silo_id", "inner")
-
-
 # Restated in DuckDB SQL over the same tables, used to test it.
 READY_SILOS_SQL = """
 SELECT d.silo_id, count(*) AS devices, bool_or(s.id IS NOT NULL) AS ready

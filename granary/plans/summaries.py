@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary import config
-from granary.operators.history import dedup_history
 from granary.operators.readings import device_silos, readings_of, silo_limits
 from granary.operators.risk import categorize_risk, environment_score_col, feature_columns, heuristic_probability
 from granary.operators.windows import sanitize_metrics, window_aggregates
@@ -106,23 +105,3 @@ def silo_pooled_summaries(valid: DataFrame, devices: DataFrame, silos: DataFrame
         "silo_id", "period_start", "period_end", "devices", "n_readings",
         *config.SUMMARY_METRICS, "environment_score", "risk_probability", "risk_category",
     )
-
-
-def summaries_merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored summaries plus the new rows whose (device_id, period_start) is not stored yet.
-
-    Stored rows are never changed; a stored row with a null device_id matches nothing.
-    """
-    keys = stored.select("device_id", "period_start").where(F.col("device_id").isNotNull()).distinct()
-    fresh = new.join(keys, ["device_id", "period_start"], "left_anti")
-    cols = ["silo_id", "device_id", "period_start", "period_end", "n_readings", "risk_probability", "risk_category"]
-    return (
-        stored.select(F.lit("stored").alias("source"), *cols)
-        .unionByName(fresh.select(F.lit("new").alias("source"), *cols))
-    )
-
-
-def new_summaries(stored: DataFrame, computed: DataFrame) -> DataFrame:
-    """The computed summaries whose natural key is not in the store."""
-    keys = stored.select("device_id", "period_start").where(F.col("device_id").isNotNull()).distinct()
-    return computed.join(keys, ["device_id", "period_start"], "left_anti")

@@ -5,9 +5,8 @@ from __future__ import annotations
 import collections
 import datetime as dt
 
-from pyspark.sql import functions as F
 
-from granary.operators import ingest, presence
+from granary.operators import presence
 from granary.plans import queries as Q
 from granary.sources.tables import read_table
 
