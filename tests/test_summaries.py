@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import collections
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -39,11 +42,13 @@ def _brute_summaries(spark, base):
     return out
 
 
-def test_silo_summaries_match_brute_force(spark, sf001):
-    valid = ingest.decode_envelopes(read_table(spark, sf001, "envelope_log"))
-    got = summaries.silo_summaries(valid, read_table(spark, sf001, "devices"), read_table(spark, sf001, "silos"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silo_summaries_match_brute_force(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    valid = ingest.decode_envelopes(read_table(spark, base, "envelope_log"))
+    got = summaries.silo_summaries(valid, read_table(spark, base, "devices"), read_table(spark, base, "silos"))
     rows = got.withColumn("start", F.unix_seconds("period_start")).collect()
-    expected = _brute_summaries(spark, sf001)
+    expected = _brute_summaries(spark, base)
     assert len(rows) == len(expected)
     cols = [*config.SUMMARY_METRICS, "n_readings", "environment_score", "risk_probability", "risk_category", "silo_id"]
     bad = []
