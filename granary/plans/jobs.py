@@ -74,14 +74,34 @@ def rewrite_retained(spark, path: str, out: str, as_of, keep_seconds: int = conf
     return spark.read.parquet(out)
 
 
+def _day(col: str) -> F.Column:
+    return F.to_date(F.timestamp_seconds(F.floor(F.unix_seconds(col) / 86400) * 86400))
+
+
 def store_summaries(summaries: DataFrame, path: str) -> DataFrame:
-    """Append summaries whose (device_id, period_start) is not stored; returns the appended rows."""
-    return sinks.append_new_keys(summaries, path, ["device_id", "period_start"], keep=True)
+    """Append summaries whose (device_id, period_start) is not stored; returns the appended rows.
+
+    The store is partitioned by the day of period_start, so a cycle compares
+    its windows only with the stored days it touches.
+    """
+    rows = summaries.withColumn("period_day", _day("period_start"))
+    appended = sinks.append_new_keys(rows, path, ["period_day", "device_id", "period_start"],
+                                     partition_by=["period_day"], keep=True)
+    return appended.drop("period_day")
+
+
+def init_summary_store(stored: DataFrame, path: str) -> None:
+    """Start a summaries store at ``path`` from existing summaries, in the store's layout."""
+    stored.withColumn("period_day", _day("period_start")).write.mode("overwrite") \
+        .partitionBy("period_day").parquet(path)
 
 
 def store_alerts(alerts: DataFrame, path: str) -> DataFrame:
-    """Append generated alerts whose (device_id, period_start, type) is not stored yet."""
-    return sinks.append_new_keys(alerts, path, ["device_id", "period_start", "type"], keep=True)
+    """Append generated alerts whose (device_id, period_start, type) is not stored yet, by day."""
+    rows = alerts.withColumn("period_day", _day("period_start"))
+    appended = sinks.append_new_keys(rows, path, ["period_day", "device_id", "period_start", "type"],
+                                     partition_by=["period_day"], keep=True)
+    return appended.drop("period_day")
 
 
 def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFrame, stored_summaries: DataFrame,
@@ -102,11 +122,10 @@ def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFram
     computed = S.silo_summaries(valid, devices, silos).withColumn("created_at", F.col("period_end"))
     store = f"{out}/summaries"
     if sinks.read_if_exists(spark, store) is None:
-        stored_summaries.write.mode("overwrite").parquet(store)
-    appended = sinks.append_new_keys(computed.select(*stored_summaries.columns), store,
-                                     ["device_id", "period_start"], keep=True)
+        init_summary_store(stored_summaries, store)
+    appended = store_summaries(computed.select(*stored_summaries.columns), store)
     raised = A.threshold_alerts(appended, silos)
-    sinks.append_new_keys(raised, f"{out}/alerts", ["device_id", "period_start", "type"])
+    store_alerts(raised, f"{out}/alerts")
     events = A.tenant_feed(appended.drop("created_at"), raised, silos)
     sinks.write_keyed_outbox(events, f"{out}/rooms", "room")
     counts = raised.groupBy("device_id", "period_start").agg(F.count(F.lit(1)).cast("int").alias("alerts"))

@@ -40,13 +40,22 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Rerunning with the same input appends nothing. Keys compare with plain
-    equality, so a null key part never matches a stored row. With ``keep``
-    the appended rows are checkpointed first and returned; they stay the
-    rows of this call even after the target has grown.
+    equality, so a null key part never matches a stored row. With
+    ``partition_by`` (whose first column must be part of the key) the store
+    is partitioned on disk and only the partitions the new rows touch are
+    read for the comparison, so the cost follows the batch, not the store.
+    With ``keep`` the appended rows are checkpointed first and returned;
+    they stay the rows of this call even after the target has grown.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, df.schema)
-    fresh = df if stored is None else df.join(stored.select(*keys), list(keys), "left_anti")
+    candidates = df
+    if stored is not None and partition_by:
+        # Materialise the candidates once: they give the partitions to read and are written below.
+        candidates = df.checkpoint(eager=True)
+        touched = [r[0] for r in candidates.select(partition_by[0]).distinct().collect()]
+        stored = stored.where(F.col(partition_by[0]).isin(touched))
+    fresh = candidates if stored is None else candidates.join(stored.select(*keys), list(keys), "left_anti")
     if keep:
         fresh = fresh.checkpoint(eager=True)
     writer = fresh.write.mode("append")

@@ -27,6 +27,7 @@ from granary.operators import history as H
 from granary.operators import ingest
 from granary.operators.readings import readings_of
 from granary.operators.windows import window_aggregates
+from granary.plans import jobs
 from granary.plans.summaries import SUMMARY_COLUMNS, device_dimension, scored_windows, summary_id
 from granary.sources import sinks
 
@@ -71,9 +72,8 @@ def _emit(spark: SparkSession, out: str, dims: DataFrame, silos: DataFrame, upto
     if upto_micros is not None:
         cand = cand.where(start + F.lit(width) <= F.lit(upto_micros))
     summaries = _summaries_of(cand, dims)
-    appended = sinks.append_new_keys(summaries, f"{out}/summaries", ["device_id", "period_start"], keep=True)
-    raised = A.threshold_alerts(appended, silos)
-    sinks.append_new_keys(raised, f"{out}/alerts", ["device_id", "period_start", "type"])
+    appended = jobs.store_summaries(summaries, f"{out}/summaries")
+    jobs.store_alerts(A.threshold_alerts(appended, silos), f"{out}/alerts")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, devices: DataFrame, silos: DataFrame,
@@ -132,8 +132,8 @@ def close_open_windows(spark: SparkSession, out: str, devices: DataFrame, silos:
 
 
 def summaries(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/summaries")
+    return spark.read.parquet(f"{out}/summaries").drop("period_day")
 
 
 def alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/alerts")
+    return spark.read.parquet(f"{out}/alerts").drop("period_day")
