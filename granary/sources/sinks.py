@@ -73,6 +73,15 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch to its own ``batch_id=N`` folder under ``path``.
+
+    A batch replayed after a failure overwrites its own folder, so each
+    batch's rows land once without comparing against earlier output.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
 def write_keyed_outbox(df: DataFrame, path: str, key_col: str) -> DataFrame:
     """Write messages to an outbox folder partitioned by routing key (channel, room, topic)."""
     df.write.mode("append").partitionBy(key_col).parquet(path)

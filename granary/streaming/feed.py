@@ -26,11 +26,15 @@ def feed_stream(source: DataFrame, devices: list[str] | None = None, replay_wind
 
 def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str,
           devices: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
-    """Publish to a parquet outbox keyed by channel; each record once, also across restarts."""
+    """Publish to a parquet outbox keyed by channel; each record once, also across restarts.
+
+    The watermark-bounded dedupe emits each record once; a replayed batch
+    rewrites its own folder.
+    """
     messages = feed_stream(source, devices)
 
-    def sink(df: DataFrame, _id: int) -> None:
-        sinks.append_new_keys(df.withColumn("key", F.col("channel")), out, ["topic", "partition", "offset"])
+    def sink(df: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(df.withColumn("key", F.col("channel")), out, batch_id)
 
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:

@@ -36,17 +36,22 @@ def _append_entries(entries: DataFrame, path: str) -> None:
 def process_batch(batch: DataFrame, out: str, as_of=None,
                   keep_seconds: int = config.RETENTION_SECONDS) -> None:
     """Ingest one micro-batch of landed envelope records into the tables under ``out``."""
-    classified = ingest.distinct_decoded(ingest.classify_records(batch)).persist()
+    classified = ingest.distinct_decoded(ingest.classify_records(batch)) \
+        .withColumn("broker_hour", H.hour_of(F.col("broker_ts"))).persist()
     try:
+        # A replayed record carries its broker time, so only the hours it touches are compared.
         rejected = classified.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", "value", "broker_ts")
-        sinks.append_new_keys(rejected, f"{out}/quarantine", ["topic", "partition", "offset"])
+            "broker_hour", "topic", "partition", "offset", "reason", "value", "broker_ts")
+        sinks.append_new_keys(rejected, f"{out}/quarantine", ["broker_hour", "topic", "partition", "offset"],
+                              partition_by=["broker_hour"])
 
         valid = classified.where(F.col("reason").isNull()).select(
-            "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts")
+            "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts",
+            "broker_hour")
         # Records not seen before; replays of a record count once.
-        seen = sinks.append_new_keys(valid.select("topic", "partition", "offset", "device_id"),
-                                     f"{out}/records", ["topic", "partition", "offset"], keep=True)
+        seen = sinks.append_new_keys(valid.select("broker_hour", "topic", "partition", "offset", "device_id"),
+                                     f"{out}/records", ["broker_hour", "topic", "partition", "offset"],
+                                     partition_by=["broker_hour"], keep=True)
         fresh_counts = seen.groupBy("device_id").agg(F.count(F.lit(1)).alias("new_records"))
         winners = H.last_state(valid).drop("records").join(fresh_counts, "device_id", "left") \
             .withColumn("new_records", F.coalesce("new_records", F.lit(0)))
@@ -89,4 +94,4 @@ def last_state(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").drop("broker_hour")
