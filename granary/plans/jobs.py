@@ -15,7 +15,7 @@ from granary.operators import ingest
 from granary.sources import sinks
 
 
-HISTORY_KEY = ["device_id", "ts", "payload_kind", "payload"]
+HISTORY_KEY = ["device_id", "ts", "payload_kind", "payload_key"]
 
 
 def ingest_history(envelope_log: DataFrame, out: str, as_of,
@@ -35,7 +35,11 @@ def ingest_history(envelope_log: DataFrame, out: str, as_of,
         "topic", "partition", "offset", "reason", "value", "broker_ts")
     sinks.append_new_keys(rejected, f"{out}/quarantine", ["topic", "partition", "offset"])
 
-    entries = H.apply_retention(H.dedup_history(valid), as_of, keep_seconds).withColumn("hour", H.hour_of(F.col("ts")))
+    # Entries keep their canonical payload key, so a later run with a parsed-equal payload adds nothing.
+    entries = valid.groupBy(*HISTORY_KEY).agg(
+        F.min("payload").alias("payload"), F.count(F.lit(1)).alias("copies"),
+        F.min("broker_ts").alias("first_broker_ts"))
+    entries = H.apply_retention(entries, as_of, keep_seconds).withColumn("hour", H.hour_of(F.col("ts")))
     sinks.append_new_keys(entries, f"{out}/history", HISTORY_KEY, partition_by=["hour"])
     retained = retain_stored_history(spark, f"{out}/history", as_of, keep_seconds)
 

@@ -41,9 +41,9 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
 
     Rerunning with the same input appends nothing. Keys compare with plain
     equality, so a null key part never matches a stored row. With
-    ``partition_by`` (whose first column must be part of the key) the store
-    is partitioned on disk and only the partitions the new rows touch are
-    read for the comparison, so the cost follows the batch, not the store.
+    ``partition_by`` (whose first column must be determined by the key) the
+    store is partitioned on disk and only the partitions the new rows touch
+    are read for the comparison, so the cost follows the batch, not the store.
     With ``keep`` the appended rows are checkpointed first and returned;
     they stay the rows of this call even after the target has grown.
     """
