@@ -79,7 +79,8 @@ def rewrite_retained(spark, path: str, out: str, as_of, keep_seconds: int = conf
 
 
 def _day(col: str) -> F.Column:
-    return F.to_date(F.timestamp_seconds(F.floor(F.unix_seconds(col) / 86400) * 86400))
+    """Days since the epoch (UTC) of a timestamp, independent of the session time zone."""
+    return F.floor(F.unix_seconds(col) / 86400).cast("long")
 
 
 def store_summaries(summaries: DataFrame, path: str) -> DataFrame:
