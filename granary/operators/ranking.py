@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import reliable_checkpoint
+
 
 def _sort_key(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,7 +42,7 @@ def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: S
         .withColumn("_row", F.monotonically_increasing_id())
     )
     # One materialisation, so both uses below see the same partitions and ids.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = reliable_checkpoint(ordered)
     counts = ordered.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

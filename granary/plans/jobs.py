@@ -13,6 +13,7 @@ from granary import config
 from granary.operators import history as H
 from granary.operators import ingest
 from granary.sources import sinks
+from granary.session import reliable_checkpoint
 
 
 HISTORY_KEY = ["device_id", "ts", "payload_kind", "payload_key"]
@@ -29,7 +30,7 @@ def ingest_history(envelope_log: DataFrame, out: str, as_of,
     """
     spark = envelope_log.sparkSession
     classified = ingest.distinct_decoded(ingest.classify_records(envelope_log))
-    classified = classified.checkpoint(eager=True)
+    classified = reliable_checkpoint(classified)
     valid = classified.where(F.col("reason").isNull())
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "reason", "value", "broker_ts")
@@ -160,25 +161,25 @@ def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], ou
                                 F.col("reasons")))
 
     t = dict(tables)
-    comp = C.create_companies(api_requests, t["companies"]).checkpoint(eager=True)
+    comp = reliable_checkpoint(C.create_companies(api_requests, t["companies"]))
     note(comp, "accepted", ("companies", "create"))
     t["companies"] = t["companies"].unionByName(comp.where("accepted").select(
         "id", "name", "cnpj", "description", "address", "created_at", F.col("created_at").alias("updated_at")))
 
-    users = C.create_users(api_requests, t["users"], t["companies"]).checkpoint(eager=True)
+    users = reliable_checkpoint(C.create_users(api_requests, t["users"], t["companies"]))
     note(users, "accepted", ("users", "create"))
     t["users"] = t["users"].unionByName(users.where("accepted").select(
         "id", "company_id", "name", "email", F.col("password_hash").alias("password"), "role", "mfa",
         "mfa_secret", "mfa_enabled_at", "created_at", F.col("created_at").alias("updated_at")))
 
-    silos = C.create_silos(api_requests, t["silos"], t["companies"]).checkpoint(eager=True)
+    silos = reliable_checkpoint(C.create_silos(api_requests, t["silos"], t["companies"]))
     note(silos, "accepted", ("silos", "create"))
     t["silos"] = t["silos"].unionByName(silos.where("accepted").select(
         "id", "company_id", "name", "description", "grain", "in_use", "max_temperature", "min_temperature",
         "max_humidity", "min_humidity", "max_air_quality", "min_air_quality", "created_at",
         F.col("created_at").alias("updated_at")))
 
-    devs = C.create_devices(api_requests, t["devices"], t["silos"]).checkpoint(eager=True)
+    devs = reliable_checkpoint(C.create_devices(api_requests, t["devices"], t["silos"]))
     note(devs, "accepted", ("devices", "create"))
     final = devs.where("accepted").groupBy("device_id").agg(
         F.max_by(F.struct("name", "silo_id", "received_at"), F.struct("received_at", "request_id")).alias("_l"),
@@ -191,13 +192,13 @@ def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], ou
         F.coalesce("created_at", "_first").alias("created_at"),
         F.coalesce(F.col("_l.received_at"), F.col("updated_at")).alias("updated_at"))
 
-    alerts = C.create_alerts(api_requests, t["alerts"], t["silos"]).checkpoint(eager=True)
+    alerts = reliable_checkpoint(C.create_alerts(api_requests, t["alerts"], t["silos"]))
     note(alerts, "accepted", ("alerts", "create"))
     t["alerts"] = t["alerts"].unionByName(alerts.where("accepted").select(
         "id", "silo_id", "type", "level", "current_value", "email_sent", "message", "created_at",
         F.col("created_at").alias("updated_at")))
 
-    posted = C.create_summaries(api_requests, t["summaries"], t["silos"]).checkpoint(eager=True)
+    posted = reliable_checkpoint(C.create_summaries(api_requests, t["summaries"], t["silos"]))
     note(posted, "accepted", ("data-process", "create"))
     t["summaries"] = t["summaries"].unionByName(posted.where("accepted").select(
         "id", "silo_id", F.lit(None).cast("string").alias("device_id"), "period_start", "period_end",
@@ -209,12 +210,12 @@ def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], ou
         parent = t[parents[entity]] if entity in parents else None
         checked = C.patch_requests(api_requests, entity, t[name], parent)
         note(checked, "applied", (entity, "update"))
-        t[name] = C.patch_rows(api_requests, entity, t[name], parent).checkpoint(eager=True)
+        t[name] = reliable_checkpoint(C.patch_rows(api_requests, entity, t[name], parent))
     device_updates = api_requests.where((F.col("entity") == "devices") & (F.col("action") == "update"))
     report.append(device_updates.select("request_id", "entity", "action", F.lit("rejected").alias("status"),
                                         F.array(F.lit("no_route")).alias("reasons")))
 
-    deleted = C.delete_rows(api_requests, t).checkpoint(eager=True)
+    deleted = reliable_checkpoint(C.delete_rows(api_requests, t))
     report.append(deleted.select("request_id", "entity", F.lit("delete").alias("action"),
                                  F.when(F.col("deleted"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
                                  F.when(F.col("deleted"), F.array().cast("array<string>"))
@@ -235,7 +236,7 @@ def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], ou
                              .otherwise(F.array(F.lit("unknown_target"))).alias("reasons")))
     t["devices"] = t["devices"].join(dev_del.select(F.col("target_id").alias("id")), "id", "left_anti")
 
-    affected = C.cascade_delete(api_requests, t).checkpoint(eager=True)
+    affected = reliable_checkpoint(C.cascade_delete(api_requests, t))
     causes = affected.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
     casc = api_requests.where((F.col("action") == "delete") & F.col("entity").isin("companies", "silos")) \
         .join(causes, "request_id", "left")

@@ -26,7 +26,7 @@ from granary.operators import views as V
 from granary.operators import windows as W
 from granary.plans import jobs
 from granary.plans import summaries as S
-from granary.session import run_folder
+from granary.session import reliable_checkpoint, run_folder
 from granary.sources import sinks
 from granary.sources.tables import Tables, read_stream, table_path
 from granary.streaming import feed as SF
@@ -331,7 +331,7 @@ def tenant_feed(spark: SparkSession, base: str) -> DataFrame:
     """New summary and alert events routed to company rooms, published to an outbox keyed by room."""
     t = Tables(spark, base)
     # Summaries feed both event kinds; computing them once keeps one decode of the log.
-    summ = _summaries_now(t).checkpoint(eager=True)
+    summ = reliable_checkpoint(_summaries_now(t))
     events = A.tenant_feed(summ, A.threshold_alerts(summ, t.silos), t.silos)
     sinks.write_keyed_outbox(events, run_folder(spark, "rooms"), "room")
     return events
@@ -470,7 +470,7 @@ def validate_requests(spark: SparkSession, base: str) -> DataFrame:
 def create_companies(spark: SparkSession, base: str) -> DataFrame:
     """Company create requests applied; the new companies snapshot is written."""
     t = Tables(spark, base)
-    res = C.create_companies(t.api_requests, t.companies).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_companies(t.api_requests, t.companies))
     new_rows = res.where("accepted").select("id", "name", "cnpj", "description", "address", "created_at",
                                             F.col("created_at").alias("updated_at"))
     sinks.write_snapshot(t.companies.unionByName(new_rows), run_folder(spark, "companies"))
@@ -481,7 +481,7 @@ def create_companies(spark: SparkSession, base: str) -> DataFrame:
 def create_users(spark: SparkSession, base: str) -> DataFrame:
     """User create requests applied; only a hash of each password is stored."""
     t = Tables(spark, base)
-    res = C.create_users(t.api_requests, t.users, t.companies).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_users(t.api_requests, t.users, t.companies))
     new_rows = res.where("accepted").select(
         "id", "company_id", "name", "email", F.col("password_hash").alias("password"), "role", "mfa",
         "mfa_secret", "mfa_enabled_at", "created_at", F.col("created_at").alias("updated_at"))
@@ -492,7 +492,7 @@ def create_users(spark: SparkSession, base: str) -> DataFrame:
 def create_silos(spark: SparkSession, base: str) -> DataFrame:
     """Silo create requests applied; the new silos snapshot is written."""
     t = Tables(spark, base)
-    res = C.create_silos(t.api_requests, t.silos, t.companies).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_silos(t.api_requests, t.silos, t.companies))
     new_rows = res.where("accepted").select(
         "id", "company_id", "name", "description", "grain", "in_use", "max_temperature", "min_temperature",
         "max_humidity", "min_humidity", "max_air_quality", "min_air_quality", "created_at",
@@ -506,7 +506,7 @@ def create_silos(spark: SparkSession, base: str) -> DataFrame:
 def create_devices(spark: SparkSession, base: str) -> DataFrame:
     """Device create requests saved by id; the new devices snapshot is written."""
     t = Tables(spark, base)
-    res = C.create_devices(t.api_requests, t.devices, t.silos).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_devices(t.api_requests, t.devices, t.silos))
     final = res.where("accepted").groupBy("device_id").agg(
         F.max_by(F.struct("name", "silo_id", "received_at"), F.struct("received_at", "request_id")).alias("_l"),
         F.min("received_at").alias("_first"))
@@ -524,7 +524,7 @@ def create_devices(spark: SparkSession, base: str) -> DataFrame:
 def create_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Manual alert create requests applied; events for accepted alerts go to company rooms."""
     t = Tables(spark, base)
-    res = C.create_alerts(t.api_requests, t.alerts, t.silos).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_alerts(t.api_requests, t.alerts, t.silos))
     new_rows = res.where("accepted").select(
         "id", "silo_id", "type", "level", "current_value", "email_sent", "message", "created_at",
         F.col("created_at").alias("updated_at"))
@@ -539,7 +539,7 @@ def create_alerts(spark: SparkSession, base: str) -> DataFrame:
 def create_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Posted summaries stored through the API path, raising alerts against the silo maxima."""
     t = Tables(spark, base)
-    res = C.create_summaries(t.api_requests, t.summaries, t.silos).checkpoint(eager=True)
+    res = reliable_checkpoint(C.create_summaries(t.api_requests, t.summaries, t.silos))
     acc = res.where("accepted")
     rows = acc.select("id", "silo_id", F.lit(None).cast("string").alias("device_id"), "period_start", "period_end",
                       "avg_temperature", "avg_humidity", F.col("received_at").alias("created_at"))
@@ -570,7 +570,7 @@ def delete_rows(spark: SparkSession, base: str) -> DataFrame:
     """Alert, summary and user deletes applied; new snapshots of the three tables are written."""
     t = Tables(spark, base)
     tables = _catalog(t)
-    res = C.delete_rows(t.api_requests, tables).checkpoint(eager=True)
+    res = reliable_checkpoint(C.delete_rows(t.api_requests, tables))
     for entity, name in (("alerts", "alerts"), ("data-process", "summaries"), ("users", "users")):
         gone = res.where(F.col("deleted") & (F.col("entity") == entity)).select(F.col("row_id").alias("id"))
         sinks.write_snapshot(tables[name].join(gone, "id", "left_anti"), run_folder(spark, name))
@@ -581,7 +581,7 @@ def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     """Company and silo deletes with cascades; new snapshots of all six tables are written."""
     t = Tables(spark, base)
     tables = _catalog(t)
-    affected = C.cascade_delete(t.api_requests, tables).checkpoint(eager=True)
+    affected = reliable_checkpoint(C.cascade_delete(t.api_requests, tables))
     for name, snap in C.apply_cascades(tables, affected).items():
         sinks.write_snapshot(snap, run_folder(spark, name))
     return affected

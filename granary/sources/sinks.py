@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.session import reliable_checkpoint
+
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
@@ -52,12 +54,12 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
     candidates = df
     if stored is not None and partition_by:
         # Materialise the candidates once: they give the partitions to read and are written below.
-        candidates = df.checkpoint(eager=True)
+        candidates = reliable_checkpoint(df)
         touched = [r[0] for r in candidates.select(partition_by[0]).distinct().collect()]
         stored = stored.where(F.col(partition_by[0]).isin(touched))
     fresh = candidates if stored is None else candidates.join(stored.select(*keys), list(keys), "left_anti")
     if keep:
-        fresh = fresh.checkpoint(eager=True)
+        fresh = reliable_checkpoint(fresh)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
