@@ -82,19 +82,24 @@ def multipliers(classes: DataFrame, targets: DataFrame, cap: float, folder: str,
     known = targets.withColumnRenamed("source", "_source")
     rows = saved(classes.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                  .where((F.col("size") > 0) & (F.col("target") > 0) & (F.col("base") > 0)), f"{folder}/classes")
-    now = saved(rows.groupBy("source").agg(
-        F.ln(F.max("target") / F.sum(F.col("size") * F.col("base"))).alias("tilt")), f"{folder}/0")
+    unknown = F.lit(None).cast("double")
+    now = saved(rows.groupBy("source").agg(F.ln(F.max("target") / F.sum(F.col("size") * F.col("base"))).alias("tilt"))
+                .withColumns({"low": unknown, "high": unknown}), f"{folder}/0")
     for step in range(1, steps):
         rate = F.least(F.col("base") * F.exp("tilt"), F.lit(float(cap)))
-        words = F.sum(F.col("size") * rate)
-        slope = F.sum(F.when(rate < cap, F.col("size") * rate))
         moved = rows.join(now.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
-            .groupBy("source").agg(F.max("tilt").alias("tilt"), (F.max("target") - words).alias("short"),
-                                   slope.alias("slope"), F.max("target").alias("target"))
-        open_ = (F.abs("short") > 1e-9 * F.col("target")) & F.col("slope").isNotNull()
-        change = F.when(open_, F.greatest(F.least(F.col("short") / F.col("slope"), F.lit(2.0)), F.lit(-2.0)))
-        now = saved(moved.select("source", (F.col("tilt") + F.coalesce(change, F.lit(0.0))).alias("tilt"),
-                                 open_.alias("open")), f"{folder}/{step}")
+            .groupBy("source").agg(
+                *[F.max(c).alias(c) for c in ("tilt", "low", "high", "target")],
+                (F.max("target") - F.sum(F.col("size") * rate)).alias("short"),
+                F.sum(F.when(rate < cap, F.col("size") * rate)).alias("slope")) \
+            .withColumn("open", (F.abs("short") > 1e-9 * F.col("target")) & F.col("slope").isNotNull()) \
+            .withColumn("low", F.when(F.col("short") > 0, F.col("tilt")).otherwise(F.col("low"))) \
+            .withColumn("high", F.when(F.col("short") < 0, F.col("tilt")).otherwise(F.col("high")))
+        # A step of the cap's making can overshoot; the multiplier then halves the interval that holds it.
+        newton = F.col("tilt") + F.greatest(F.least(F.col("short") / F.col("slope"), F.lit(2.0)), F.lit(-2.0))
+        inside = (F.col("low").isNull() | (newton > F.col("low"))) & (F.col("high").isNull() | (newton < F.col("high")))
+        tilt = F.when(~F.col("open"), F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        now = saved(moved.select("source", tilt.alias("tilt"), "low", "high", "open"), f"{folder}/{step}")
         if now.where("open").isEmpty():
             break
     # Rounded, so that the order of a sum never decides over a copy.
