@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.llm.tables import saved, sent
 from granary.session import run_folder
 
-#: Up to so many locators of 16 bytes go to every executor; more are joined by a shuffle.
-SENT_LOCATORS = 2_000_000
 FILES_PER_BATCH = 10_000
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,8 +82,7 @@ def remember(arrivals: DataFrame, state: str, out: str) -> None:
 def _with_content(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with the normalised text that their locators point to."""
     contents = located(docs.withColumn("text", F.col("text").cast("string")), "text")
-    small = rows.count() <= SENT_LOCATORS
-    found = contents.join(F.broadcast(rows) if small else rows, LOCATOR)
+    found = contents.join(sent(rows), LOCATOR)
     kinds = dict(found.dtypes)
 
     def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,15 +108,13 @@ def find_duplicates(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256)
         "arrivals long, batch long").parquet(f"{folder}/entries")
     latest = entries.groupBy("digest").agg(F.max("best").alias("best"), F.max("arrivals").alias("group_size"))
     rows = spark.read.schema(landed.schema).parquet(f"{folder}/landed").join(latest, "digest")
-    rows.write.parquet(f"{folder}/rows")
-    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    rows = saved(rows, f"{folder}/rows")
 
     # Hits are checked on their full bytes; a group holds different texts only if digests collide.
     hits = rows.where("group_size > 1").select("digest", "doc_id", *LOCATOR)
     unlike = _with_content(docs, hits.select("digest", *LOCATOR)).groupBy("digest") \
         .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low <> high").select("digest")
-    unlike.write.parquet(f"{folder}/unlike")
-    unlike = spark.read.schema("digest binary").parquet(f"{folder}/unlike")
+    unlike = saved(unlike, f"{folder}/unlike")
     if not unlike.isEmpty():
         apart = _with_content(docs, hits.join(unlike, "digest", "left_semi"))
         groups = apart.groupBy("digest", "text").agg(
@@ -132,8 +128,7 @@ def find_duplicates(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256)
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row keeps."""
     gone = find_duplicates(docs).where(~F.col("kept")).select(*LOCATOR)
-    small = gone.count() <= SENT_LOCATORS
-    return located(docs, *docs.columns).join(F.broadcast(gone) if small else gone, LOCATOR, "left_anti") \
+    return located(docs, *docs.columns).join(sent(gone), LOCATOR, "left_anti") \
         .select(*docs.columns)
 
 

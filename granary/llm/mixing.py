@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from granary.llm.tables import saved, sent
 from granary.operators.ranking import number_within_groups
 from granary.session import run_folder
 
@@ -32,25 +33,12 @@ TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 THRESHOLD_STEPS = 4096
 REPAIRS = 3
-#: Tables of up to so many sources or corrected documents go to every executor; larger ones are joined by a shuffle.
-SENT_ROWS = 1_000_000
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def saved(df: DataFrame, folder: str) -> DataFrame:
-    """``df`` written to ``folder`` and read back, so that later steps don't compute it again."""
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def sent(df: DataFrame) -> DataFrame:
-    """``df`` marked for sending to every executor if it is small."""
-    return F.broadcast(df) if df.count() <= SENT_ROWS else df
-
-
 def share_out(sources: DataFrame, weights: Sequence[float], total_share: float, cap: float, folder: str) -> DataFrame:
     """Targets for rows of ``source`` and ``source_size``.
 
