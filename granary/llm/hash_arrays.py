@@ -38,10 +38,14 @@ def mounted(folder: str) -> str:
     return at.path
 
 
+def bits_for(size: int) -> int:
+    """How many leading bits of a key name its range, for keys from so many bytes."""
+    return max(LEAST_BITS, int(size // RANGE_BYTES).bit_length())
+
+
 def range_bits(texts: DataFrame) -> int:
     """How many leading bits of a key name its range, for a corpus of this size."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(LEAST_BITS, int(size // RANGE_BYTES).bit_length())
+    return bits_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
 
 def piece_schema(columns: dict[str, str]) -> str:
