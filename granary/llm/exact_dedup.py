@@ -26,8 +26,11 @@ from granary.llm.tables import saved, sent
 from granary.session import run_folder
 
 FILES_PER_BATCH = 10_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A store is closed with its batch; open ones would hold disk for every partition.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 LOCATOR = ["_file", "_row"]
 
 
@@ -67,16 +70,18 @@ def remember(arrivals: DataFrame, state: str, out: str) -> None:
 
     entries = arrivals.groupBy("digest").agg(
         F.max(F.struct("doc_id", *LOCATOR)).alias("best"), F.count(F.lit(1)).alias("arrivals"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         entries.writeStream.outputMode("update").option("checkpointLocation", state) \
             .trigger(availableNow=True).foreachBatch(save).start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _with_content(docs: DataFrame, rows: DataFrame) -> DataFrame:
