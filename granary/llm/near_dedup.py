@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.components import connected
@@ -38,8 +38,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 COORDINATES = 64
 MISSED = 1e-7
-#: Lists compare their members with so many different leaders.
-LEADERS = 4
 COUNT = {"n": "<u4"}
 _FACTORS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -108,6 +106,12 @@ def _entries(signature: np.ndarray) -> np.ndarray:
     return mix(signature.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
 
 
+def _shared(kind: str, keys: np.ndarray, sums: list[np.ndarray]):
+    """Keeps the keys that more than one node has."""
+    often = sums[0] > 1
+    return {"keys": keys[often], "n": sums[0][often]}, {"size": often.sum()}
+
+
 def _post(nodes: DataFrame, folder: str, matches: int) -> DataFrame:
     """The prefix of every node's signature, rarest entries first, without those that no other node has."""
     bits = bits_for(nodes.count() * COORDINATES * 12)
@@ -124,31 +128,28 @@ def _post(nodes: DataFrame, folder: str, matches: int) -> DataFrame:
             yield from found.add(keys, np.ones(len(keys)))
         yield from found.rest()
 
-    def shared(kind: str, keys: np.ndarray, sums: list[np.ndarray]):
-        often = sums[0] > 1
-        return {"keys": keys[often], "n": sums[0][often]}, {"size": often.sum()}
-
-    store(rows.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, shared, "size double", short=("entry",)).collect()
+    store(rows.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, _shared, "size double", short=("entry",)).collect()
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashArrays(folder, "entry", bits, ["n"])
         for batch in batches:
             keys = entries(batch)
             lengths = index.find(keys.ravel())[0].reshape(keys.shape)
+            typical = lengths.sum(axis=1)
             order = np.lexsort((keys, lengths), axis=1)[:, :COORDINATES - matches + 1]
             lengths, keys = np.take_along_axis(lengths, order, 1), np.take_along_axis(keys, order, 1)
             row, column = np.nonzero(lengths)
             at = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[row, column].view(np.int64)), batch.column(0).take(at), batch.column(1).take(at)],
-                ["entry", "node", "n_shingles"])
+                [pa.array(keys[row, column].view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(typical[row])],
+                ["entry", "node", "n_shingles", "typical"])
 
     key = nodes.schema["node"].dataType.simpleString()
-    return rows.mapInArrow(post, f"entry long, node {key}, n_shingles long")
+    return rows.mapInArrow(post, f"entry long, node {key}, n_shingles long, typical double")
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, matches: int, percent: int, folder: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _likely(pairs: DataFrame, nodes: DataFrame, matches: int) -> DataFrame:
+    """The pairs (a, b) whose signatures agree often enough."""
     key = nodes.schema["node"].dataType.simpleString()
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,11 +157,18 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, ma
             one, two = (np.frombuffer(b"".join(s.as_py() for s in batch.column(c)), np.uint32).reshape(-1, COORDINATES) for c in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((one == two).sum(axis=1) >= matches))
 
-    def side(table: DataFrame, name: str, value: str) -> DataFrame:
-        return table.select(F.col("node").alias(name), F.col(value).alias(f"{value}_{name}"))
+    return _with_both(pairs.distinct(), nodes, "signature").mapInArrow(agree, f"a {key}, b {key}")
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """``pairs`` with the ``value`` that ``table`` holds for either node."""
+    one, two = (table.select(F.col("node").alias(c), F.col(value).alias(f"{value}_{c}")) for c in ("a", "b"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", f"{value}_a", f"{value}_b")
 
-    likely = saved(pairs.distinct().join(side(nodes, "a", "signature"), "a").join(side(nodes, "b", "signature"), "b")
-                   .select("a", "b", "signature_a", "signature_b").mapInArrow(agree, f"a {key}, b {key}"), f"{folder}/likely")
+
+def _full_sets(docs: DataFrame, involved: DataFrame, words: int) -> DataFrame:
+    """The sorted shingle hashes of the documents named in ``involved`` (``node``)."""
+    key = docs.schema["doc_id"].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +178,15 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, ma
                 packed = [keys[x:y].tobytes() for x, y in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
 
+    texts = docs.select("doc_id", docs["text"].cast("string").alias("text")) \
+        .join(sent(involved.withColumnRenamed("node", "_node")), F.col("doc_id") == F.col("_node")).select("doc_id", "text")
+    return texts.mapInArrow(sets, f"node {key}, shingles binary").dropDuplicates(["node"])
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    key = sets.schema["node"].dataType.simpleString()
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -179,12 +196,40 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, ma
                 found.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select([0, 1]).filter(pa.array(found, pa.bool_()))
 
-    involved = likely.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    texts = docs.select("doc_id", docs["text"].cast("string").alias("text")).join(sent(involved), F.col("doc_id") == F.col("_node")) \
-        .select("doc_id", "text")
-    full = saved(texts.mapInArrow(sets, f"node {key}, shingles binary").dropDuplicates(["node"]), f"{folder}/sets")
-    return saved(likely.join(side(full, "a", "shingles"), "a").join(side(full, "b", "shingles"), "b")
-                 .select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, f"a {key}, b {key}"), f"{folder}/links")
+    return _with_both(pairs, sets, "shingles").mapInArrow(similar, f"a {key}, b {key}")
+
+
+def _linkable(sets: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Nodes of ``sets`` that share enough shingles with other ones to be linked with any, and how many they share."""
+    bits = bits_for(sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Gatherer("shingle", COUNT, bits, short=True)
+        for batch in batches:
+            for one in batch.column(0):
+                keys = np.frombuffer(one.as_py(), np.uint64)
+                yield from found.add(keys, np.ones(len(keys)))
+        yield from found.rest()
+
+    store(sets.select("shingles").mapInArrow(count, piece_schema(COUNT)), COUNT, folder, _shared, "size double", short=("shingle",)).collect()
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashArrays(folder, "shingle", bits, ["n"])
+        for batch in batches:
+            own = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+            first = np.concatenate(([0], np.cumsum([len(x) for x in own])))
+            shared = np.concatenate(([0], np.cumsum(index.find(np.concatenate(own))[0] > 0))) if own else first
+            common = shared[first[1:]] - shared[first[:-1]]
+            able = pa.array(100 * common >= percent * np.diff(first))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.int64())], ["node", "shared"]).filter(able)
+
+    return sets.select("node", "shingles").mapInArrow(enough, f"node {sets.schema['node'].dataType.simpleString()}, shared long")
+
+
+def _open(placed: DataFrame, *more: str) -> DataFrame:
+    """The rows of lists that hold more than one component."""
+    lists = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(lists.select("entry"), "entry", "left_semi").select("entry", "node", "n_shingles", "component", *more)
 
 
 def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -197,21 +242,33 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
         F.min("doc_id").alias("node"), F.first("signature").alias("signature")), f"{folder}/nodes")
     posts = saved(_post(nodes.where("node IS NOT NULL"), mounted(f"{folder}/entries"), matches), f"{folder}/posts")
 
-    leader = posts.groupBy("entry").agg(F.min_by("node", F.xxhash64("node", F.pmod("entry", F.lit(LEADERS)))).alias("b"))
+    # The member whose signature is most widely shared is the likeliest to be what the others were copied from.
+    leader = posts.groupBy("entry").agg(F.max_by("node", F.struct("typical", "node")).alias("b"))
     stars = posts.join(leader, "entry").where("node <> b").select(F.col("node").alias("a"), "b")
-    links = _confirm(stars, nodes, docs, words, matches, percent, f"{folder}/stars")
+    likely = saved(_likely(stars, nodes, matches), f"{folder}/likely")
+    sets = saved(_full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words), f"{folder}/sets")
+    links = saved(_similar(likely, sets, percent), f"{folder}/links")
     groups = connected(links, f"{folder}/groups")
 
-    # What one list holds in different components has only been compared with its leader.
+    # Members of one list in different components have only been compared with its leader. Those that
+    # hold too much of their own can't be linked with any other; the rest are compared pair by pair.
     placed = saved(posts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), f"{folder}/placed")
-    open_lists = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("entry")
-    one = placed.join(open_lists, "entry", "left_semi")
-    two = one.withColumnsRenamed({"node": "other", "n_shingles": "n_other", "component": "component_other"})
-    close = (100 * F.col("n_shingles") >= percent * F.col("n_other")) & (100 * F.col("n_other") >= percent * F.col("n_shingles"))
+    open_ = saved(_open(placed), f"{folder}/open")
+    sets = saved(_full_sets(docs, open_.select("node").distinct(), words), f"{folder}/open-sets")
+    able = saved(_linkable(sets, mounted(f"{folder}/shingles"), percent), f"{folder}/able")
+    one = open_.join(able, "node")
+    least = one.groupBy("entry").agg(F.min("n_shingles").alias("least"))
+
+    def fits(size: str, *shared: str) -> Column:
+        # Sets of these sizes that share no more than this can't be similar enough.
+        return (100 + percent) * F.least(*shared) >= percent * (F.col("n_shingles") + F.col(size))
+
+    one = saved(_open(one.join(least, "entry").where(fits("least", "shared", "n_shingles")), "shared"), f"{folder}/compared")
+    two = one.withColumnsRenamed({"node": "other", "n_shingles": "n_other", "component": "component_other", "shared": "shared_other"})
+    close = fits("n_other", "shared", "shared_other", "n_shingles", "n_other")
     apart = one.join(two, "entry").where((F.col("component") < F.col("component_other")) & close) \
         .select(F.col("node").alias("a"), F.col("other").alias("b"))
-    more = _confirm(apart, nodes, docs, words, matches, percent, f"{folder}/apart")
+    more = saved(_similar(_likely(apart, nodes, matches), sets, percent), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected(links.unionByName(more), f"{folder}/all-groups")
 
