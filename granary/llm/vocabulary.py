@@ -12,7 +12,7 @@ import os
 from pathlib import Path
 
 #: Units kept in a worker's cache before it starts afresh.
-CACHE_UNITS = 400_000
+CACHE_UNITS = 1_000_000
 
 
 def _byte_letters() -> list[str]:
