@@ -27,6 +27,7 @@ NON_FINITE_MARK = "\ue000"
 _CHUNKS = r'("(?:[^"\\]++|\\.)*+"|[^"]++)'
 _NON_FINITE = r"(-?Infinity|NaN)"
 # Non-finite spellings Jackson accepts but a strict JSON reader does not.
+_MARKER = f"^{NON_FINITE_MARK}{_NON_FINITE}$"
 _BAD_NON_FINITE = r"(\+Infinity|[+-]?INF\b)"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -57,7 +58,9 @@ def is_json_value(text: Column, marked: Column | None = None) -> Column:
     rejects single-quoted strings and unescaped control characters.
     """
     marked = _mark_non_finite(text) if marked is None else marked
-    fast = F.json_array_length(F.concat(F.lit("["), marked, F.lit(",0]"))) == 2
+    # Text after the value adds an element behind it, or ends the array early before it.
+    fast = (F.json_array_length(F.concat(F.lit("["), marked, F.lit(",0]"))) == 2) \
+        & (F.json_array_length(F.concat(F.lit("[0,"), marked, F.lit("]"))) == 2)
     risky = text.rlike("['\\x00-\\x1f]")
     return F.coalesce(F.when(risky, _strict_json_value(text)).otherwise(fast), F.lit(False))
 
@@ -105,7 +108,7 @@ def restore_non_finite(json_text: Column) -> Column:
     top-level string) becomes the bare token too.
     """
     inner = F.regexp_replace(json_text, f'"{NON_FINITE_MARK}{_NON_FINITE}"', "$1")
-    return F.when(json_text.startswith(NON_FINITE_MARK), F.substring(json_text, 2, 1 << 20)).otherwise(inner)
+    return F.when(json_text.rlike(_MARKER), F.substr(json_text, F.lit(2))).otherwise(inner)
 
 
 def value_text(text: Column, marked: Column | None = None) -> Column:
@@ -134,7 +137,7 @@ def field(v: Column, name: str) -> Column:
 def is_string(v: Column) -> Column:
     """True for a JSON string that is not a non-finite marker."""
     s = F.try_variant_get(v, "$", "string")
-    return (variant_type(v) == "STRING") & ~s.startswith(NON_FINITE_MARK)
+    return (variant_type(v) == "STRING") & ~s.rlike(_MARKER)
 
 
 def is_number(v: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from granary import config
 from granary.functions import json as J
 from granary.functions.numeric import co2_power
-from granary.sources.tables import spread_for_cpu
 
 
 # ---------------------------------------------------------------- routing
@@ -173,7 +172,7 @@ def classify_records(records: DataFrame, keep_value: bool = True) -> DataFrame:
     order of the record.
     """
     text = _utf8_text(F.col("value"))
-    staged = spread_for_cpu(records).select(
+    staged = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value", text.alias("_text"),
     ).withColumn("_m", J.mark_non_finite(F.col("_text")))
     reason = (
@@ -215,6 +214,8 @@ def classify_records(records: DataFrame, keep_value: bool = True) -> DataFrame:
     secs = F.when(
         v.isNotNull(), F.when(J.is_number(ts_v), envelope_secs).otherwise(broker_secs),
     ).otherwise(F.coalesce(fb_secs, broker_secs))
+    # A time outside the years 1 to 9999 can't be stored; the record then counts at its broker time.
+    secs = F.when(secs.between(-62135596800, 253402300799), secs).otherwise(broker_secs)
     is_str_payload = F.when(v.isNotNull(), pay.isNotNull() & J.is_string(pay)).otherwise(F.lit(False))
     payload = (
         F.when(~has_payload, F.lit("{}"))

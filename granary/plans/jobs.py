@@ -6,6 +6,8 @@ keys already stored, so a retried or repeated run adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,15 +86,18 @@ def _day(col: str) -> F.Column:
     return F.floor(F.unix_seconds(col) / 86400).cast("long")
 
 
-def store_summaries(summaries: DataFrame, path: str) -> DataFrame:
+def store_summaries(summaries: DataFrame, path: str,
+                    first: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Append summaries whose (device_id, period_start) is not stored; returns the appended rows.
 
     The store is partitioned by the day of period_start, so a cycle compares
-    its windows only with the stored days it touches.
+    its windows only with the stored days it touches. ``first`` handles the new
+    summaries before they are stored.
     """
     rows = summaries.withColumn("period_day", _day("period_start"))
     appended = sinks.append_new_keys(rows, path, ["period_day", "device_id", "period_start"],
-                                     partition_by=["period_day"], keep=True)
+                                     partition_by=["period_day"], keep=True,
+                                     first=first and (lambda fresh: first(fresh.drop("period_day"))))
     return appended.drop("period_day")
 
 
@@ -129,11 +134,17 @@ def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFram
     store = f"{out}/summaries"
     if sinks.read_if_exists(spark, store) is None:
         init_summary_store(stored_summaries, store)
-    appended = store_summaries(computed.select(*stored_summaries.columns), store)
+
+    def announce(fresh: DataFrame) -> None:
+        # Keyed, and before the summaries are stored: a stopped cycle repeats what is missing, once.
+        raised = A.threshold_alerts(fresh, silos)
+        store_alerts(raised, f"{out}/alerts")
+        events = A.tenant_feed(fresh.drop("created_at"), raised, silos).withColumn("event_key", F.concat_ws(
+            "/", "event", "device_id", F.unix_micros("period_start").cast("string"), "alert_type"))
+        sinks.append_new_keys(events, f"{out}/rooms", ["room", "event_key"], partition_by=["room"])
+
+    appended = store_summaries(computed.select(*stored_summaries.columns), store, first=announce)
     raised = A.threshold_alerts(appended, silos)
-    store_alerts(raised, f"{out}/alerts")
-    events = A.tenant_feed(appended.drop("created_at"), raised, silos)
-    sinks.write_keyed_outbox(events, f"{out}/rooms", "room")
     counts = raised.groupBy("device_id", "period_start").agg(F.count(F.lit(1)).cast("int").alias("alerts"))
     return appended.join(counts, ["device_id", "period_start"], "left").select(
         "device_id", "period_start", "silo_id", "n_readings", "risk_probability", "risk_category",

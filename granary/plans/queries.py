@@ -262,7 +262,7 @@ def silo_summaries(spark: SparkSession, base: str) -> DataFrame:
     computed = S.silo_summaries(_records(t), t.devices, t.silos)
     path = run_folder(spark, "summaries")
     jobs.store_summaries(computed, path)
-    return spark.read.parquet(path).select(*computed.columns)
+    return spark.read.schema(computed.schema).parquet(path).select(*computed.columns)
 
 
 def silo_summaries_of(spark: SparkSession, base: str) -> DataFrame:
@@ -310,7 +310,7 @@ def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     raised = A.threshold_alerts(_summaries_now(t), t.silos)
     path = run_folder(spark, "alerts")
     jobs.store_alerts(raised, path)
-    return spark.read.parquet(path).select(*raised.columns)
+    return spark.read.schema(raised.schema).parquet(path).select(*raised.columns)
 
 
 def alert_recipients(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ snapshots go to a new folder, and appends first remove keys already stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
-                    partition_by: Sequence[str] = (), keep: bool = False) -> DataFrame | None:
+                    partition_by: Sequence[str] = (), keep: bool = False,
+                    first: Callable[[DataFrame], None] | None = None) -> DataFrame | None:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Rerunning with the same input appends nothing. Keys compare with plain
@@ -47,7 +48,9 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
     store is partitioned on disk and only the partitions the new rows touch
     are read for the comparison, so the cost follows the batch, not the store.
     With ``keep`` the appended rows are checkpointed first and returned;
-    they stay the rows of this call even after the target has grown.
+    they stay the rows of this call even after the target has grown. ``first``
+    gets these rows before they are stored: what follows from them is then never
+    lost, since a run that stops in between finds the same rows new again.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, df.schema)
@@ -58,8 +61,10 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
         touched = [r[0] for r in candidates.select(partition_by[0]).distinct().collect()]
         stored = stored.where(F.col(partition_by[0]).isin(touched))
     fresh = candidates if stored is None else candidates.join(stored.select(*keys), list(keys), "left_anti")
-    if keep:
+    if keep or first:
         fresh = reliable_checkpoint(fresh)
+    if first:
+        first(fresh)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -58,20 +58,3 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy per-row work.
-
-    Landed tables made of many files split into many scan tasks on their
-    own, and are returned unchanged. A table held in fewer files than the
-    cluster has cores (a file's byte ranges split only along its row groups,
-    which may be a single one) would be decoded by a handful of tasks, so it
-    is redistributed round-robin first.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)

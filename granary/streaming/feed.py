@@ -1,8 +1,9 @@
 """The live device feed: every valid envelope published to its device's channel.
 
-Landing replays of a record (same topic, partition and offset) are dropped
-with Spark's watermark-bounded deduplication on broker time, while producer
-retries (new offsets) are published, as the consumer relays them.
+Landing replays of a record (same topic, partition and offset) are dropped, while
+producer retries (new offsets) are published, as the consumer relays them. The keys
+already published stay in the stream's state without a time limit, so a record is
+never dropped for landing late.
 """
 
 from __future__ import annotations
@@ -16,10 +17,9 @@ from granary.operators import ingest
 from granary.sources import sinks
 
 
-def feed_stream(source: DataFrame, devices: list[str] | None = None, replay_window: str = "1 hour") -> DataFrame:
+def feed_stream(source: DataFrame, devices: list[str] | None = None) -> DataFrame:
     """Channel messages of a landed envelope stream."""
-    records = source.withWatermark("timestamp", replay_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
+    records = source.dropDuplicates(["topic", "partition", "offset"])
     valid = ingest.classify_records(records).where(F.col("reason").isNull())
     return H.device_feed(valid, devices)
 
@@ -28,8 +28,7 @@ def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str,
           devices: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
     """Publish to a parquet outbox keyed by channel; each record once, also across restarts.
 
-    The watermark-bounded dedupe emits each record once; a replayed batch
-    rewrites its own folder.
+    A replayed batch rewrites its own folder.
     """
     messages = feed_stream(source, devices)
 

@@ -33,9 +33,14 @@ def _append_entries(entries: DataFrame, path: str) -> None:
     fresh.write.mode("append").partitionBy("hour").parquet(path)
 
 
-def process_batch(batch: DataFrame, out: str, as_of=None,
+def process_batch(batch: DataFrame, batch_id: int, out: str, as_of=None,
                   keep_seconds: int = config.RETENTION_SECONDS) -> None:
-    """Ingest one micro-batch of landed envelope records into the tables under ``out``."""
+    """Ingest one micro-batch of landed envelope records into the tables under ``out``.
+
+    Record counts and the registry of records go to folders of this batch, counts
+    first, and records are only compared with those of other batches. So a batch
+    that is repeated after a stop at any point leaves the same tables.
+    """
     classified = ingest.distinct_decoded(ingest.classify_records(batch)) \
         .withColumn("broker_hour", H.hour_of(F.col("broker_ts"))).persist()
     try:
@@ -49,13 +54,16 @@ def process_batch(batch: DataFrame, out: str, as_of=None,
             "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts",
             "broker_hour")
         # Records not seen before; replays of a record count once.
-        seen = sinks.append_new_keys(valid.select("broker_hour", "topic", "partition", "offset", "device_id"),
-                                     f"{out}/records", ["broker_hour", "topic", "partition", "offset"],
-                                     partition_by=["broker_hour"], keep=True)
+        record = ["broker_hour", "topic", "partition", "offset"]
+        seen = valid.select(*record, "device_id")
+        stored = sinks.read_if_exists(batch.sparkSession, f"{out}/records")
+        if stored is not None:
+            seen = seen.join(stored.where(F.col("batch_id") != batch_id).select(*record), record, "left_anti")
         fresh_counts = seen.groupBy("device_id").agg(F.count(F.lit(1)).alias("new_records"))
         winners = H.last_state(valid).drop("records").join(fresh_counts, "device_id", "left") \
             .withColumn("new_records", F.coalesce("new_records", F.lit(0)))
-        sinks.append_rows(winners, f"{out}/last_state")
+        sinks.write_batch(winners, f"{out}/last_state", batch_id)
+        sinks.write_batch(valid.select(*record), f"{out}/records", batch_id)
 
         entries = valid.groupBy(*ENTRY_KEY).agg(
             F.min("payload").alias("payload"), F.min("broker_ts").alias("first_broker_ts"))
@@ -69,7 +77,7 @@ def process_batch(batch: DataFrame, out: str, as_of=None,
 def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str, as_of=None,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the ingest stream over ``source`` (the envelope log read as a stream)."""
-    writer = source.writeStream.foreachBatch(lambda df, _id: process_batch(df, out, as_of)) \
+    writer = source.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, out, as_of)) \
         .option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -86,7 +94,7 @@ def history(spark: SparkSession, out: str, as_of=None, keep_seconds: int = confi
 
 def last_state(spark: SparkSession, out: str) -> DataFrame:
     """Fold the per-batch winners into one row per device: latest arrival, records summed."""
-    log = spark.read.parquet(f"{out}/last_state")
+    log = spark.read.parquet(f"{out}/last_state").drop("batch_id")
     w = F.max_by(F.struct(*[c for c in log.columns if c != "new_records"]),
                  F.struct("broker_ts", "offset", "partition"))
     return log.groupBy("device_id").agg(w.alias("_w"), F.sum("new_records").alias("records")) \

@@ -72,8 +72,9 @@ def _emit(spark: SparkSession, out: str, dims: DataFrame, silos: DataFrame, upto
     if upto_micros is not None:
         cand = cand.where(start + F.lit(width) <= F.lit(upto_micros))
     summaries = _summaries_of(cand, dims)
-    appended = jobs.store_summaries(summaries, f"{out}/summaries")
-    jobs.store_alerts(A.threshold_alerts(appended, silos), f"{out}/alerts")
+    # Alerts first: a batch that stops in between finds its summaries new again and repeats both.
+    jobs.store_summaries(summaries, f"{out}/summaries",
+                         first=lambda fresh: jobs.store_alerts(A.threshold_alerts(fresh, silos), f"{out}/alerts"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: str, devices: DataFrame, silos: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -51,3 +52,19 @@ def test_valid_plus_rejected_is_every_record(spark, sf001):
     valid, rejected = ingest.split_records(log)
     distinct = log.select("topic", "partition", "offset").distinct().count()
     assert valid.count() + rejected.count() == distinct
+
+
+def test_odd_records_stop_no_job(spark):
+    """Made-up records: trailing text, times that can't be stored, and text that looks like an internal marker."""
+    broker = dt.datetime(2026, 3, 2, 8)
+    mark = ""
+    values = [
+        '{"device_id":"a"},2] junk', '{"device_id":"a","payload":{},"timestamp":1772438400000000}',
+        '{"device_id":"a","payload":{},"timestamp":-1e30}', json.dumps({"device_id": mark + "x", "payload": mark + "y" * 1_100_000, "timestamp": 1772438400}, ensure_ascii=False),
+    ]
+    log = spark.createDataFrame([("t", 0, i, broker, None, v.encode()) for i, v in enumerate(values)],
+                                "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    rows = {r.offset: r for r in ingest.classify_records(log).collect()}
+    assert rows[0].reason is not None
+    assert rows[1].reason is None and rows[1].ts == broker and rows[2].ts == broker
+    assert rows[3].device_id == mark + "x" and rows[3].payload == mark + "y" * 1_100_000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import alerts as A
@@ -11,7 +12,8 @@ from granary.operators import ingest
 from granary.plans import jobs
 from granary.plans import summaries as S
 from granary.plans.queries import RETENTION_AS_OF, SPAN_START
-from granary.sources.tables import read_table
+from granary.sources import sinks
+from granary.sources.tables import Tables, read_table
 
 
 def _js_number(x: float) -> str:
@@ -76,3 +78,29 @@ def test_analytics_cycle_rerun_appends_nothing(spark, sf001):
     assert first.where((F.col("alerts") < 0) | (F.col("alerts") > 2)).count() == 0
     again = jobs.analytics_cycle(t["envelope_log"], t["devices"], t["silos"], t["summaries"], out, SPAN_START)
     assert again.count() == 0
+
+
+def test_stopped_cycle_catches_up(spark, sf0001, tmp_path, monkeypatch):
+    """A cycle stopped before its summaries are stored leaves, once repeated, what an unbroken one does."""
+    t = Tables(spark, sf0001)
+
+    def cycle(out):
+        return jobs.analytics_cycle(t.envelope_log, t.devices, t.silos, t.summaries, str(out), "2026-03-02 06:00:00")
+
+    whole, broken = tmp_path / "whole", tmp_path / "broken"
+    cycle(whole)
+    append = sinks.append_new_keys
+
+    def stop(df, path, keys, **options):
+        if path.endswith("/rooms"):
+            raise RuntimeError("stopped")
+        return append(df, path, keys, **options)
+
+    monkeypatch.setattr(sinks, "append_new_keys", stop)
+    with pytest.raises(RuntimeError):
+        cycle(broken)
+    monkeypatch.setattr(sinks, "append_new_keys", append)
+    cycle(broken)
+    for table in ("summaries", "alerts", "rooms"):
+        want, found = (spark.read.parquet(f"{x}/{table}").count() for x in (whole, broken))
+        assert found == want > 0

@@ -172,3 +172,15 @@ def test_device_feed_publishes_each_record_once(spark, sf001):
         sent = json.loads(r.message)
         landed = json.loads(bytes(raw[(r.topic, r.partition, r.offset)]).decode("utf-8"))
         assert json.dumps(sent, sort_keys=True) == json.dumps(landed, sort_keys=True)
+
+
+def test_device_feed_keeps_late_records(spark, sf0001, tmp_path):
+    """Files that land newest first lose no record."""
+    log = read_table(spark, sf0001, "envelope_log")
+    hours = sorted({r.h for r in log.select(F.date_trunc("hour", "timestamp").alias("h")).distinct().collect()}, reverse=True)
+    for hour in hours[:4]:
+        log.where(F.date_trunc("hour", "timestamp") == F.lit(hour)).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    landed = spark.read.schema(log.schema).parquet(str(tmp_path / "log"))
+    SF.start(spark, read_stream(spark, str(tmp_path / "log"), "envelope_log", 1), str(tmp_path / "out"),
+             str(tmp_path / "state")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == ingest.decode_envelopes(landed).count()
