@@ -117,14 +117,15 @@ def unregistered_devices(valid: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def device_feed(valid: DataFrame, devices: list[str] | None = None) -> DataFrame:
+def device_feed(valid: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     """Every valid record published on channel 'device-updates:{device_id}', retries included.
 
     ``valid`` holds decoded records with their raw ``value``; ``message`` is
     the envelope exactly as it arrived (as JSON text), before the consumer's
-    defaults, which only decide the channel.
+    defaults, which only decide the channel. With ``devices`` (column ``device_id``)
+    only records of the listed devices are published; ids match exactly.
     """
-    rows = valid if devices is None else valid.where(F.col("device_id").isin(list(devices)))
+    rows = valid if devices is None else valid.join(devices.select("device_id"), "device_id", "left_semi")
     message = J.value_text(F.col("value").cast("string"))
     return rows.select(
         "topic", "partition", "offset",

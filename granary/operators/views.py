@@ -71,6 +71,22 @@ def user_view(users: DataFrame, companies: DataFrame) -> DataFrame:
                          company.alias("company"))
 
 
+def login_lookup(attempts: DataFrame, users: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each distinct address of ``attempts`` (``email``) with its user, company and next login step.
+
+    Addresses match exactly, case and spaces included; of users that share one, the
+    smallest id is taken. Passwords and MFA secrets are never read.
+    """
+    accounts = users.groupBy("email").agg(
+        F.min_by(F.struct("id", "company_id", "mfa", "mfa_enabled_at"), "id").alias("_user"))
+    step = F.when(F.col("_user.mfa") & F.col("_user.mfa_enabled_at").isNotNull(), "mfaRequired").otherwise("mfaSetupRequired")
+    found = attempts.select("email").distinct().join(accounts, "email", "left").select(
+        "email", F.col("_user").isNotNull().alias("found"), F.col("_user.id").alias("user_id"),
+        F.col("_user.company_id").alias("company_id"), F.when(F.col("_user").isNotNull(), step).alias("next_step"))
+    return found.join(_names(companies, "company"), "company_id", "left").select(
+        "email", "found", "user_id", "company_id", "company_name", "next_step")
+
+
 def _children(table: DataFrame, parent_key: str) -> DataFrame:
     return table.where(F.col(parent_key).isNotNull()).groupBy(parent_key).agg(
         F.sort_array(F.collect_list(F.struct(F.col("id").cast("long").alias("id"), F.col("name")))).alias("_kids"))

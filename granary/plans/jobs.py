@@ -151,6 +151,20 @@ def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFram
         F.coalesce("alerts", F.lit(0)).alias("alerts"))
 
 
+def send_alert_digests(alerts: DataFrame, silos: DataFrame, users: DataFrame, outbox: str, snapshot: str) -> DataFrame:
+    """Write digests of unsent alerts to ``outbox`` and the alerts marked as sent to ``snapshot``.
+
+    Digests are written first and by key: a run that stops in between repeats none of
+    them. Returns the digests of this run; a run over the new snapshot finds none.
+    """
+    from granary.operators import incidents
+
+    digests, marked = incidents.alert_digests(alerts, silos, users)
+    fresh = sinks.append_new_keys(digests, outbox, ["user_id", "silo_id", "last_alert_id"], keep=True)
+    sinks.write_snapshot(marked, snapshot)
+    return fresh
+
+
 def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Replay a batch of API write requests into new snapshots of the six catalog tables.
 

@@ -17,6 +17,7 @@ from granary import config
 from granary.operators import alerts as A
 from granary.operators import catalog as C
 from granary.operators import history as H
+from granary.operators import incidents as I
 from granary.operators import ingest
 from granary.operators import model as M
 from granary.operators import presence as P
@@ -385,6 +386,24 @@ def recent_alerts(spark: SparkSession, base: str) -> DataFrame:
     return A.recent_alerts(t.alerts, t.silos)
 
 
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that repeat window after window, as incidents per silo and type."""
+    return I.alert_incidents(threshold_alerts(spark, base))
+
+
+def alert_email_digest(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of unsent alerts for the users of each silo's company; the alerts are then marked as sent."""
+    t = Tables(spark, base)
+    folder = run_folder(spark, "alert_digests")
+    return jobs.send_alert_digests(t.alerts, t.silos, t.users, f"{folder}/outbox", f"{folder}/alerts")
+
+
+def silo_compliance(spark: SparkSession, base: str) -> DataFrame:
+    """Windows per silo and day that broke each of the silo's limits, and the worst spoilage risk."""
+    t = Tables(spark, base)
+    return I.silo_compliance(t.summaries, t.silos)
+
+
 # ------------------------------------------------------------ presence and commands
 
 def _hellos(t: Tables) -> DataFrame:
@@ -678,13 +697,23 @@ def device_presence_stream(spark: SparkSession, base: str) -> DataFrame:
     return (current if current is not None else t.devices).select("id", "silo_id", "is_online", "last_seen_at")
 
 
+def _published(spark: SparkSession, base: str, devices: DataFrame | None = None) -> DataFrame:
+    source, out = _stream_of(spark, base, "envelope_log"), run_folder(spark, "device_feed")
+    SF.start(spark, source, out, out + "-checkpoint", devices).awaitTermination()
+    schema = SF.feed_stream(source, devices).schema
+    messages = sinks.read_if_exists(spark, out, schema)
+    return (spark.createDataFrame([], schema) if messages is None else messages).select(
+        "topic", "partition", "offset", "channel", "device_id", "broker_ts", "message")
+
+
 def device_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every valid envelope published to its device's channel, from the envelope stream."""
-    out = run_folder(spark, "device_feed")
-    q = SF.start(spark, _stream_of(spark, base, "envelope_log"), out, out + "-checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(out).select("topic", "partition", "offset", "channel", "device_id", "broker_ts",
-                                          "message")
+    return _published(spark, base)
+
+
+def stream_device_feed_filtered(spark: SparkSession, base: str) -> DataFrame:
+    """The live feed of the registered devices only, from the envelope stream."""
+    return _published(spark, base, Tables(spark, base).devices.select(F.col("id").alias("device_id")))
 
 
 def sensor_health(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from granary.operators import ingest
 from granary.sources import sinks
 
 
-def feed_stream(source: DataFrame, devices: list[str] | None = None) -> DataFrame:
+def feed_stream(source: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     """Channel messages of a landed envelope stream."""
     records = source.dropDuplicates(["topic", "partition", "offset"])
     valid = ingest.classify_records(records).where(F.col("reason").isNull())
@@ -25,7 +25,7 @@ def feed_stream(source: DataFrame, devices: list[str] | None = None) -> DataFram
 
 
 def start(spark: SparkSession, source: DataFrame, out: str, checkpoint: str,
-          devices: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
+          devices: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Publish to a parquet outbox keyed by channel; each record once, also across restarts.
 
     A replayed batch rewrites its own folder.
