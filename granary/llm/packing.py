@@ -14,6 +14,7 @@ as often as they occur. An empty table gives no sequences.
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
 import zlib
@@ -36,6 +37,8 @@ END_ID = 1
 LENGTH_STEP = 8
 #: About so many pieces are dealt to patterns together.
 GROUP_PIECES = 1000
+#: The linear program's inverse is computed anew after so many changes.
+REFRESHED = 100
 
 _CORE = re.compile(r"(.*?)([!-/:-@\[-`{-~]*)", re.DOTALL)
 
@@ -114,24 +117,22 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
 
 def price_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable pattern of ``sizes`` within ``capacity``, by dynamic programming."""
+    price = np.full(capacity + 1, -np.inf)
+    price[sizes] = prices
     value = np.zeros(capacity + 1)
-    choice = np.full(capacity + 1, -1)
+    taken = [0] * (capacity + 1)
     for room in range(1, capacity + 1):
-        n = int(np.searchsorted(sizes, room, side="right"))
+        worth = price[1:room + 1] + value[:room][::-1]
+        best = int(worth.argmax())
         value[room] = value[room - 1]
-        if n:
-            worth = prices[:n] + value[room - sizes[:n]]
-            best = int(np.argmax(worth))
-            if worth[best] > value[room] + 1e-12:
-                value[room], choice[room] = worth[best], best
+        if worth[best] > value[room] + 1e-12:
+            value[room], taken[room] = worth[best], best + 1
     pattern = np.zeros(len(sizes))
     room = capacity
     while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[choice[room]] += 1
-            room -= sizes[choice[room]]
+        if taken[room]:
+            pattern[np.searchsorted(sizes, taken[room])] += 1
+        room -= taken[room] or 1
     return float(value[capacity]), pattern
 
 
@@ -146,15 +147,21 @@ def solve_patterns(histogram: dict[int, int], capacity: int, gap: float = 1e-3)
     sizes = np.array(sorted(histogram))
     demand = np.array([histogram[s] for s in sizes], dtype=float)
     basis = np.diag((capacity // sizes).astype(float))
-    while True:
-        used = np.maximum(np.linalg.solve(basis, demand), 0)
-        prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
-        value, pattern = price_pattern(np.maximum(prices, 0), sizes, capacity)
+    for turn in itertools.count():
+        # One pattern changes at a time, and the inverse with it; now and then it is computed anew against rounding.
+        if turn % REFRESHED == 0:
+            inverse = np.linalg.inv(basis)
+        used = np.maximum(inverse @ demand, 0)
+        value, pattern = price_pattern(np.maximum(inverse.sum(axis=0), 0), sizes, capacity)
         if value <= 1 + gap:
             break
-        step = np.linalg.solve(basis, pattern)
+        step = inverse @ pattern
         ratio = np.divide(used, step, out=np.full(len(sizes), np.inf), where=step > 1e-9)
-        basis[:, int(np.argmin(ratio))] = pattern
+        out = int(np.argmin(ratio))
+        basis[:, out] = pattern
+        row = inverse[out] / step[out]
+        inverse -= np.outer(step, row)
+        inverse[out] = row
     return [(float(n), {int(s): int(c) for s, c in zip(sizes, column, strict=True) if c})
             for n, column in zip(used, basis.T, strict=True) if n > 0]
 
