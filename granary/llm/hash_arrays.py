@@ -61,15 +61,42 @@ def combine(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, lis
 
 
 def short_keys(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The 32 bits of each key that follow those of its range."""
-    return ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+    """The 48 bits of each key that follow those of its range."""
+    return (keys << np.uint64(bits)) >> np.uint64(16)
+
+
+def pack_short(keys: np.ndarray) -> np.ndarray:
+    """Six bytes for each short key."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def unpack_short(packed: bytes) -> np.ndarray:
+    rows = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(rows), 8), np.uint8)
+    keys[:, :6] = rows
+    return keys.reshape(-1).view("<u8")
+
+
+def find_short(tops: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each short key would be among those stored as 32 leading and 16 last bits, and whether it is there."""
+    top, end = (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16)
+    at = np.minimum(np.searchsorted(tops, top), len(tops) - 1)
+    found = (tops[at] == top) & (ends[at] == end)
+    # Few keys share their leading bits; the one looked for may stand behind others.
+    rest = np.flatnonzero((tops[at] == top) & ~found & (at < len(tops) - 1))
+    while len(rest):
+        at[rest] += 1
+        same = tops[at[rest]] == top[rest]
+        found[rest] = same & (ends[at[rest]] == end[rest])
+        rest = rest[same & ~found[rest] & (at[rest] < len(tops) - 1)]
+    return at, found
 
 
 class Gatherer:
     """Collects keys and values of one kind and turns them into packed pieces.
 
-    ``short`` keys go on with 32 bits after those of their range: half the size, for
-    uses that bear one wrong match in many thousand look-ups.
+    ``short`` keys go on with 48 bits after those of their range: a quarter less to
+    store, and less than one wrong match in a hundred million look-ups.
     """
 
     def __init__(self, kind: str, columns: dict[str, str], bits: int, short: bool = False):
@@ -98,7 +125,7 @@ class Gatherer:
         ranges = (keys >> np.uint64(64 - self.bits)).astype(np.int32)
         at = np.flatnonzero(np.concatenate(([True], ranges[1:] != ranges[:-1])))
         cuts = [slice(a, b) for a, b in zip(at, np.append(at[1:], len(keys)), strict=True)]
-        packed = short_keys(keys, self.bits) if self.short else keys
+        packed = pack_short(short_keys(keys, self.bits)) if self.short else keys
         return pa.RecordBatch.from_arrays(
             [pa.array([self.kind] * len(at)), pa.array(ranges[at], pa.int32()),
              *[pa.array([column[c].tobytes() for c in cuts], pa.binary()) for column in (packed, *values)]],
@@ -122,9 +149,11 @@ def store(pieces: DataFrame, columns: dict[str, str], folder: str,
 
     def merge(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         kind, number = key
-        keys, sums = combine(np.concatenate([np.frombuffer(x, np.uint32 if kind in short else np.uint64) for x in part["keys"]]),
+        keys, sums = combine(np.concatenate([unpack_short(x) if kind in short else np.frombuffer(x, np.uint64) for x in part["keys"]]),
                              [np.concatenate([np.frombuffer(x, t) for x in part[c]]).astype(float) for c, t in columns.items()])
         arrays, found = keep(kind, keys, sums)
+        if kind in short:
+            arrays |= {"keys": (arrays["keys"] >> np.uint64(16)).astype(np.uint32), "ends": arrays["keys"].astype(np.uint16)}
         os.makedirs(folder, exist_ok=True)
         for name, array in arrays.items():
             draft = f"{folder}/.{uuid.uuid4().hex}.npy"
@@ -138,13 +167,13 @@ def store(pieces: DataFrame, columns: dict[str, str], folder: str,
 class HashArrays:
     """Look-ups in the arrays that ``store`` wrote, mapped into memory when first needed."""
 
-    def __init__(self, folder: str, kind: str, bits: int, columns: list[str]):
-        self.folder, self.kind, self.bits, self.columns = folder, kind, bits, columns
+    def __init__(self, folder: str, kind: str, bits: int, columns: list[str], short: bool = False):
+        self.folder, self.kind, self.bits, self.columns, self.short = folder, kind, bits, columns, short
         self.open: dict[int, list[np.ndarray] | None] = {}
 
     def _range(self, number: int) -> list[np.ndarray] | None:
         if number not in self.open:
-            paths = [f"{self.folder}/{self.kind}-{number}-{c}.npy" for c in ("keys", *self.columns)]
+            paths = [f"{self.folder}/{self.kind}-{number}-{c}.npy" for c in ("keys", *["ends"] * self.short, *self.columns)]
             found = os.path.exists(paths[0]) and os.path.getsize(paths[0]) > 128
             self.open[number] = [np.load(p, mmap_mode="r") for p in paths] if found else None
         return self.open[number]
@@ -159,9 +188,12 @@ class HashArrays:
             arrays = self._range(int(number))
             if arrays is not None:
                 a, b = cuts[number], cuts[number + 1]
-                own = short_keys(ranked[a:b], self.bits) if arrays[0].dtype == np.uint32 else ranked[a:b]
-                at = np.minimum(np.searchsorted(arrays[0], own), len(arrays[0]) - 1)
-                hit = np.flatnonzero(arrays[0][at] == own)
-                for column, values in zip(out, arrays[1:], strict=True):
+                if self.short:
+                    at, found = find_short(arrays[0], arrays[1], short_keys(ranked[a:b], self.bits))
+                else:
+                    at = np.minimum(np.searchsorted(arrays[0], ranked[a:b]), len(arrays[0]) - 1)
+                    found = arrays[0][at] == ranked[a:b]
+                hit = np.flatnonzero(found)
+                for column, values in zip(out, arrays[1 + self.short:], strict=True):
                     column[order[a + hit]] = values[at[hit]]
         return out

@@ -79,7 +79,7 @@ class Model:
 
     def arrays(self) -> tuple[HashArrays, HashArrays]:
         return (HashArrays(self.folder, "token", self.bits, ["n", "before", "left"]),
-                HashArrays(self.folder, "pair", self.bits, ["n"]))
+                HashArrays(self.folder, "pair", self.bits, ["n"], short=True))
 
     def score(self, texts: pa.Array, words: HashArrays, pairs: HashArrays) -> dict[str, np.ndarray]:
         """Tokens of each text, how many are known, and the log10 probabilities of single words and of the model."""
@@ -129,7 +129,7 @@ def train(docs: DataFrame) -> Model:
     by_pair = discounts(found.get("pair", none)[:4])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, links = HashArrays(folder, "pair", bits, ["n"]), Gatherer("token", LINKS, bits)
+        pairs, links = HashArrays(folder, "pair", bits, ["n"], short=True), Gatherer("token", LINKS, bits)
         for batch in batches:
             for a, b in slices(batch.column(0)):
                 now, before, _ = tokens(batch.column(0).slice(a, b - a))
