@@ -57,7 +57,7 @@ def combine(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, lis
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], [np.add.reduceat(v[order], first, dtype=v.dtype) if len(first) else v[:0] for v in values]
+    return keys[first], [np.add.reduceat(v[order], first, dtype=np.float64 if v.dtype.kind == "f" else v.dtype).astype(v.dtype) if len(first) else v[:0] for v in values]
 
 
 def short_keys(keys: np.ndarray, bits: int) -> np.ndarray:
