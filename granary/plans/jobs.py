@@ -151,6 +151,42 @@ def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFram
         F.coalesce("alerts", F.lit(0)).alias("alerts"))
 
 
+def post_summaries(api_requests: DataFrame, summaries: DataFrame, silos: DataFrame, alerts: DataFrame,
+                   out: str) -> DataFrame:
+    """Store the summaries of accepted create requests, the alerts they raise and the events for company rooms.
+
+    Alerts and events are written first. Their ids follow from the requests, so a
+    stopped job, once repeated, leaves each of them once. Returns one row per request.
+    """
+    from granary.operators import alerts as A
+    from granary.operators import catalog as C
+    from granary.operators.ranking import number_within_groups
+
+    res = reliable_checkpoint(C.create_summaries(api_requests, summaries, silos))
+    posted = res.where("accepted").withColumns({"device_id": F.lit(None).cast("string"), "created_at": F.col("received_at")})
+    columns = [*summaries.columns, "alerts_count", "critical_alerts_count"]
+    rows = posted.select(*[c for c in columns if c in posted.columns])
+
+    # An alert of a posted summary is dated by its request, not by the window.
+    raised = A.threshold_alerts(rows.withColumn("period_end", F.col("created_at")).withColumnRenamed("id", "summary_id"),
+                                silos, carry=["summary_id"])
+    numbered = number_within_groups(raised.withColumn("_all", F.lit(0)), ["_all"],
+                                    ["summary_id", F.col("type").desc()], "_rank")
+    top = alerts.agg(F.max("id")).first()[0] or 0
+    new_alerts = reliable_checkpoint(numbered.select(
+        (F.lit(top) + F.col("_rank")).cast("long").alias("id"), "silo_id", "type", "level", "current_value", "email_sent",
+        "message", "created_at", F.col("created_at").alias("updated_at")))
+    sinks.write_snapshot(alerts.unionByName(new_alerts), f"{out}/alerts")
+
+    events = A.tenant_feed(rows, new_alerts.withColumns({
+        "device_id": F.lit(None).cast("string"), "period_start": F.lit(None).cast("timestamp")}), silos)
+    events = events.withColumn("event_key", F.concat_ws("/", "event", F.get_json_object("payload", "$.id")))
+    sinks.append_new_keys(events, f"{out}/rooms", ["room", "event_key"], partition_by=["room"])
+
+    sinks.write_snapshot(summaries.unionByName(rows, allowMissingColumns=True), f"{out}/summaries")
+    return res
+
+
 def send_alert_digests(alerts: DataFrame, silos: DataFrame, users: DataFrame, outbox: str, snapshot: str) -> DataFrame:
     """Write digests of unsent alerts to ``outbox`` and the alerts marked as sent to ``snapshot``.
 

@@ -558,12 +558,7 @@ def create_alerts(spark: SparkSession, base: str) -> DataFrame:
 def create_summaries(spark: SparkSession, base: str) -> DataFrame:
     """Posted summaries stored through the API path, raising alerts against the silo maxima."""
     t = Tables(spark, base)
-    res = reliable_checkpoint(C.create_summaries(t.api_requests, t.summaries, t.silos))
-    acc = res.where("accepted")
-    rows = acc.select("id", "silo_id", F.lit(None).cast("string").alias("device_id"), "period_start", "period_end",
-                      "avg_temperature", "avg_humidity", F.col("received_at").alias("created_at"))
-    snap = t.summaries.unionByName(rows, allowMissingColumns=True)
-    sinks.write_snapshot(snap, run_folder(spark, "summaries"))
+    res = jobs.post_summaries(t.api_requests, t.summaries, t.silos, t.alerts, run_folder(spark, "posted_summaries"))
     return res.select("request_id", "accepted", "silo_id", "period_start", "alerts_raised")
 
 

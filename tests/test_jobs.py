@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import alerts as A
+from granary.operators import catalog as C
 from granary.operators import ingest
 from granary.plans import jobs
 from granary.plans import summaries as S
@@ -104,3 +107,38 @@ def test_stopped_cycle_catches_up(spark, sf0001, tmp_path, monkeypatch):
     for table in ("summaries", "alerts", "rooms"):
         want, found = (spark.read.parquet(f"{x}/{table}").count() for x in (whole, broken))
         assert found == want > 0
+
+
+def test_posted_summaries_keep_all_fields_and_announce_alerts_once(spark, sf001, tmp_path):
+    t = {n: read_table(spark, sf001, n) for n in ("api_requests", "summaries", "silos", "alerts")}
+    silo = t["silos"].where("max_temperature > 0 and max_humidity > 0 and company_id is not null").orderBy("id").first()
+    numbers = {field: float(k) for k, (field, (kind, _)) in enumerate(C.REQUEST_FIELDS["data-process"].items(), 1) if kind == "number"}
+    # A request made up for this test: every field is set and both means are above the limits.
+    body = numbers | {"siloId": silo.id, "periodStart": "2026-03-02T06:00:00Z", "periodEnd": "2026-03-02T06:05:00Z",
+                      "averageTemperature": silo.max_temperature + 1, "averageHumidity": silo.max_humidity + 1,
+                      "spoilageRiskCategory": "high"}
+    new = spark.createDataFrame([(10**9, "data-process", "create", None, json.dumps(body), dt.datetime(2030, 1, 1))],
+                                t["api_requests"].schema)
+    out = str(tmp_path)
+    for _ in range(2):
+        res = jobs.post_summaries(t["api_requests"].unionByName(new), t["summaries"], t["silos"], t["alerts"], out).collect()
+    accepted, raised = [r for r in res if r.accepted], sum(r.alerts_raised or 0 for r in res)
+
+    stored = spark.read.parquet(f"{out}/summaries")
+    assert stored.count() == t["summaries"].count() + len(accepted)
+    row = stored.orderBy(F.col("id").desc()).first()
+    columns = C.PATCH_COLUMNS["data-process"] | {"alertsCount": "alerts_count", "criticalAlertsCount": "critical_alerts_count"}
+    assert {f: row[c] for f, c in columns.items() if not f.startswith("period")} == \
+        {f: body[f] for f in columns if not f.startswith("period")}
+
+    alerts = spark.read.parquet(f"{out}/alerts")
+    assert alerts.count() == t["alerts"].count() + raised
+    last = alerts.orderBy(F.col("id").desc()).limit(2).collect()
+    assert [(a.silo_id, a.type, a.current_value) for a in last] == [
+        (silo.id, "humidity", silo.max_humidity + 1), (silo.id, "temperature", silo.max_temperature + 1)]
+
+    owned = {s.id for s in t["silos"].where("company_id is not null").collect()}
+    events = spark.read.parquet(f"{out}/rooms").groupBy("event").count().collect()
+    assert {e.event: e["count"] for e in events} == {
+        "newDataProcess": sum(r.silo_id in owned for r in accepted),
+        "newAlert": sum(r.alerts_raised for r in accepted if r.silo_id in owned)}
