@@ -27,8 +27,8 @@ from granary.llm.words import WORD_BASE, Texts, mix, slices
 TRAINING_TEXTS = 10_000
 FEATURE_BITS = 20
 RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 5.0, 0.0
-#: Passes over the training texts: enough for so many steps, within these bounds.
-STEPS, PASSES = 30_000, (3, 30)
+#: Passes over the training texts, however many there are.
+PASSES = 30
 HELD_OUT = (5, 0)
 
 
@@ -56,8 +56,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[float, np.ndarray]:
 
     share = (labels.sum() + 0.5) / (len(labels) + 2)
     bias = float(np.log(share / (1 - share)))
-    passes = int(np.clip(STEPS // max(1, len(rows)), *PASSES))
-    for k in range(passes):
+    for k in range(PASSES):
         for i in np.random.default_rng(k).permutation(len(rows)):
             at = rows[i]
             w = weights(at)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from granary.llm.toxicity import score_texts, toxicity, train
+import numpy as np
+import pytest
+
+from granary.llm.toxicity import fit, score_texts, toxicity, train
 
 
 def _rows(n, seed):
@@ -33,6 +36,14 @@ def test_unseen_texts(spark):
     assert train(docs.drop("label"), docs.select("doc_id", "label"))[0] == model[0]
 
 
+def test_features_are_fitted_as_much_on_more_texts():
+    labels = np.arange(1000) % 10 < 3
+    rows = [np.array([int(toxic)]) for toxic in labels]
+    _, few = fit(rows, labels.astype(float))
+    _, many = fit([*rows, *[np.zeros(0, int)] * 9000], np.tile(labels, 10).astype(float))
+    assert many[:2] == pytest.approx(few[:2], rel=0.02)
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, label int")
     model = train(docs, docs.select("doc_id", "label"))
