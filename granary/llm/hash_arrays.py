@@ -165,17 +165,28 @@ def store(pieces: DataFrame, columns: dict[str, str], folder: str,
 
 
 class HashArrays:
-    """Look-ups in the arrays that ``store`` wrote, mapped into memory when first needed."""
+    """Look-ups in the arrays that ``store`` wrote, mapped into memory when first needed.
 
-    def __init__(self, folder: str, kind: str, bits: int, columns: list[str], short: bool = False):
-        self.folder, self.kind, self.bits, self.columns, self.short = folder, kind, bits, columns, short
-        self.open: dict[int, list[np.ndarray] | None] = {}
+    Short keys are stored as 32-bit numbers and their ends, whole ones as 64-bit
+    numbers, so the arrays themselves say how to search them.
+    """
+
+    def __init__(self, folder: str, kind: str, bits: int, columns: list[str]):
+        self.folder, self.kind, self.bits, self.columns = folder, kind, bits, columns
+        self.open: dict[int, dict[str, np.ndarray] | None] = {}
+
+    def _load(self, number: int, column: str) -> np.ndarray:
+        return np.load(f"{self.folder}/{self.kind}-{number}-{column}.npy", mmap_mode="r")
 
-    def _range(self, number: int) -> list[np.ndarray] | None:
+    def _range(self, number: int) -> dict[str, np.ndarray] | None:
         if number not in self.open:
-            paths = [f"{self.folder}/{self.kind}-{number}-{c}.npy" for c in ("keys", *["ends"] * self.short, *self.columns)]
-            found = os.path.exists(paths[0]) and os.path.getsize(paths[0]) > 128
-            self.open[number] = [np.load(p, mmap_mode="r") for p in paths] if found else None
+            keys = f"{self.folder}/{self.kind}-{number}-keys.npy"
+            self.open[number] = None
+            if os.path.exists(keys) and os.path.getsize(keys) > 128:
+                arrays = {c: self._load(number, c) for c in ("keys", *self.columns)}
+                if arrays["keys"].dtype == np.uint32:
+                    arrays["ends"] = self._load(number, "ends")
+                self.open[number] = arrays
         return self.open[number]
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
@@ -188,12 +199,13 @@ class HashArrays:
             arrays = self._range(int(number))
             if arrays is not None:
                 a, b = cuts[number], cuts[number + 1]
-                if self.short:
-                    at, found = find_short(arrays[0], arrays[1], short_keys(ranked[a:b], self.bits))
+                stored = arrays["keys"]
+                if "ends" in arrays:
+                    at, found = find_short(stored, arrays["ends"], short_keys(ranked[a:b], self.bits))
                 else:
-                    at = np.minimum(np.searchsorted(arrays[0], ranked[a:b]), len(arrays[0]) - 1)
-                    found = arrays[0][at] == ranked[a:b]
+                    at = np.minimum(np.searchsorted(stored, ranked[a:b]), len(stored) - 1)
+                    found = stored[at] == ranked[a:b]
                 hit = np.flatnonzero(found)
-                for column, values in zip(out, arrays[1 + self.short:], strict=True):
-                    column[order[a + hit]] = values[at[hit]]
+                for values, name in zip(out, self.columns, strict=True):
+                    values[order[a + hit]] = arrays[name][at[hit]]
         return out

@@ -102,7 +102,7 @@ def links_of(n: int, order: int) -> dict[str, str]:
 
 
 def arrays_of(folder: str, bits: int, n: int, order: int) -> HashArrays:
-    return HashArrays(folder, f"gram{n}", bits, list(COUNT if n == order else links_of(n, order)), short=n > 1)
+    return HashArrays(folder, f"gram{n}", bits, list(COUNT if n == order else links_of(n, order)))
 
 
 @dataclass
