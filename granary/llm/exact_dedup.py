@@ -133,8 +133,9 @@ def find_duplicates(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256)
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row keeps."""
     gone = find_duplicates(docs).where(~F.col("kept")).select(*LOCATOR)
-    return located(docs, *docs.columns).join(sent(gone), LOCATOR, "left_anti") \
-        .select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_row"))
+    return whole.join(sent(gone), LOCATOR, "left_anti").select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:

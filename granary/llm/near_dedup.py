@@ -9,8 +9,9 @@ half the corpus shares are skipped. Candidates whose signatures agree often enou
 are confirmed on their full shingle sets.
 
 Documents with equal sets are one node. In every list all members are first compared
-with one of them, which settles groups of copies of any size; what is then still in
-different components is compared pair by pair, so no link is lost.
+with one of them, which settles groups of copies of any size. What is then still in
+different components is listed by the rarest shingles of its full sets: similar sets
+share one of the first few, so no link is lost and unlike copies of one text don't meet.
 
 Null and empty texts have no shingles and are linked with nothing; a text with fewer
 words than a shingle is one shingle. Of a group the document with the smallest doc_id
@@ -20,11 +21,11 @@ stays. Repeated rows get equal results; a row without doc_id is a copy of others
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.components import connected
@@ -39,6 +40,8 @@ SIMILARITY = 80
 COORDINATES = 64
 MISSED = 1e-7
 COUNT = {"n": "<u4"}
+#: Sizes that differ by less than this factor share a band.
+BAND = 1.05
 _FACTORS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -199,8 +202,29 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_both(pairs, sets, "shingles").mapInArrow(similar, f"a {key}, b {key}")
 
 
-def _linkable(sets: DataFrame, folder: str, percent: int) -> DataFrame:
-    """Nodes of ``sets`` that share enough shingles with other ones to be linked with any, and how many they share."""
+def least_common(one: int, two: int, percent: int) -> int:
+    """Shingles that sets of these sizes have in common at least if they are similar enough."""
+    return -(-percent * (one + two) // (100 + percent))
+
+
+def _band(size: int) -> int:
+    return int(log(size) / log(BAND))
+
+
+def _places(size: int, percent: int) -> Iterator[tuple[bool, int, int]]:
+    """Where a set is listed: as the larger one of a pair or not, the smaller one's band, and the last place to list.
+
+    Two sets with so many common shingles meet within the first places of both,
+    whatever order all sets are in. The closer their sizes, the fewer places it takes.
+    """
+    yield False, _band(size), size - least_common(size, size, percent)
+    least = max(1, -(-percent * size // 100))
+    for band in range(_band(least), _band(size) + 1):
+        yield True, band, size - least_common(max(least, int(BAND**band)), size, percent)
+
+
+def _list_shingles(sets: DataFrame, folder: str, percent: int) -> DataFrame:
+    """The first shingles of every set, rarest ones first, without those that no other set has."""
     bits = bits_for(sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,23 +237,47 @@ def _linkable(sets: DataFrame, folder: str, percent: int) -> DataFrame:
 
     store(sets.select("shingles").mapInArrow(count, piece_schema(COUNT)), COUNT, folder, _shared, "size double", short=("shingle",)).collect()
 
-    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashArrays(folder, "shingle", bits, ["n"])
         for batch in batches:
-            own = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
-            first = np.concatenate(([0], np.cumsum([len(x) for x in own])))
-            shared = np.concatenate(([0], np.cumsum(index.find(np.concatenate(own))[0] > 0))) if own else first
-            common = shared[first[1:]] - shared[first[:-1]]
-            able = pa.array(100 * common >= percent * np.diff(first))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.int64())], ["node", "shared"]).filter(able)
+            rows, sizes, places, larger, entries = [], [], [], [], []
+            for i, packed in enumerate(batch.column(1)):
+                keys = np.frombuffer(packed.as_py(), np.uint64)
+                times = index.find(keys)[0]
+                keys, own = keys[np.lexsort((keys, times))], int((times == 0).sum())
+                for large, band, last in _places(len(keys), percent):
+                    found = mix(keys[own:last + 1] + np.uint64(band))
+                    entries.append(found.view(np.int64))
+                    places.append(np.arange(own, own + len(found)))
+                    for column, value in ((rows, i), (sizes, len(keys)), (larger, large)):
+                        column.append(np.full(len(found), value))
+            if rows:
+                at, size, place, large, entry = map(np.concatenate, (rows, sizes, places, larger, entries))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(entry), batch.column(0).take(pa.array(at)), pa.array(size), pa.array(place), pa.array(large, pa.bool_())],
+                    ["entry", "node", "size", "place", "larger"])
+
+    return sets.select("node", "shingles").mapInArrow(
+        listed, f"entry long, node {sets.schema['node'].dataType.simpleString()}, size long, place long, larger boolean")
 
-    return sets.select("node", "shingles").mapInArrow(enough, f"node {sets.schema['node'].dataType.simpleString()}, shared long")
 
+def _meetings(listed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that meet early enough in a list for their sizes.
 
-def _open(placed: DataFrame, *more: str) -> DataFrame:
-    """The rows of lists that hold more than one component."""
-    lists = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return placed.join(lists.select("entry"), "entry", "left_semi").select("entry", "node", "n_shingles", "component", *more)
+    Members of a list's largest component are not compared with each other, so a
+    group of copies that fills a list costs no more than its members.
+    """
+    parts = listed.groupBy("entry", "component").agg(F.count(F.lit(1)).alias("n"))
+    lists = parts.groupBy("entry").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    open_ = listed.join(lists.where("parts > 1"), "entry").withColumn("outside", F.col("component") != F.col("main"))
+    small, large = open_.where("NOT larger").alias("x"), open_.where("larger").alias("y")
+    # Neither set may have lost more shingles before this place than the pair can spare.
+    common = F.expr(f"ceil({percent} * (x.size + y.size) / {100 + percent})")
+    meet = (F.col("x.entry") == F.col("y.entry")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.size") <= F.col("y.size")) \
+        & (F.col("x.place") <= F.col("x.size") - common) & (F.col("y.place") <= F.col("y.size") - common)
+    pairs = [one.join(two, meet).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+             for one, two in ((small.where("outside"), large), (small.where("NOT outside"), large.where("outside")))]
+    return pairs[0].unionByName(pairs[1])
 
 
 def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -250,24 +298,14 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
     links = saved(_similar(likely, sets, percent), f"{folder}/links")
     groups = connected(links, f"{folder}/groups")
 
-    # Members of one list in different components have only been compared with its leader. Those that
-    # hold too much of their own can't be linked with any other; the rest are compared pair by pair.
-    placed = saved(posts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), f"{folder}/placed")
-    open_ = saved(_open(placed), f"{folder}/open")
-    sets = saved(_full_sets(docs, open_.select("node").distinct(), words), f"{folder}/open-sets")
-    able = saved(_linkable(sets, mounted(f"{folder}/shingles"), percent), f"{folder}/able")
-    one = open_.join(able, "node")
-    least = one.groupBy("entry").agg(F.min("n_shingles").alias("least"))
-
-    def fits(size: str, *shared: str) -> Column:
-        # Sets of these sizes that share no more than this can't be similar enough.
-        return (100 + percent) * F.least(*shared) >= percent * (F.col("n_shingles") + F.col(size))
-
-    one = saved(_open(one.join(least, "entry").where(fits("least", "shared", "n_shingles")), "shared"), f"{folder}/compared")
-    two = one.withColumnsRenamed({"node": "other", "n_shingles": "n_other", "component": "component_other", "shared": "shared_other"})
-    close = fits("n_other", "shared", "shared_other", "n_shingles", "n_other")
-    apart = one.join(two, "entry").where((F.col("component") < F.col("component_other")) & close) \
-        .select(F.col("node").alias("a"), F.col("other").alias("b"))
+    # Members of one list in different components have only been compared with its leader. They are
+    # listed anew by their rarest shingles, where those that could still be linked meet.
+    placed = saved(posts.join(groups, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component")), f"{folder}/placed")
+    mixed = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    open_ = saved(placed.join(mixed, "entry", "left_semi").select("node", "component").distinct(), f"{folder}/open")
+    sets = saved(_full_sets(docs, open_.select("node"), words), f"{folder}/open-sets")
+    listed = saved(_list_shingles(sets, mounted(f"{folder}/shingles"), percent).join(open_, "node"), f"{folder}/listed")
+    apart = saved(_meetings(listed, percent).distinct(), f"{folder}/apart")
     more = saved(_similar(_likely(apart, nodes, matches), sets, percent), f"{folder}/more-links")
     if not more.isEmpty():
         groups = connected(links.unionByName(more), f"{folder}/all-groups")
@@ -280,9 +318,9 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    gone = find_near_duplicates(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
+    gone = find_near_duplicates(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
     gone = saved(gone, f"{run_folder(docs.sparkSession, 'near-dedup')}/gone")
-    return docs.join(sent(gone), docs["doc_id"] == F.col("_gone"), "left_anti")
+    return docs.join(sent(gone), docs["doc_id"] == gone["gone"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
