@@ -5,8 +5,10 @@ whole sequences first; what remains of it is one piece. How many pieces of each
 length there are is a histogram of bounded size, and the cutting-stock problem
 over it is solved by column generation: the linear program over patterns of
 lengths gives a price per length, and a knapsack program over these prices finds
-the next pattern. Groups of pieces then fill the patterns' slots, longest pieces
-first, and what finds no slot goes where it fits best.
+the next pattern. Every pattern is then used as often as the answer says, rounded down,
+and the pieces of each length, ranked over the whole corpus, take the slots for that
+length in turn. Only what rounding leaves over, less than one sequence for each pattern,
+goes where it fits best.
 
 A null text counts as empty and still yields its end id. Repeated rows are packed
 as often as they occur. An empty table gives no sequences.
@@ -20,13 +22,16 @@ import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from granary.llm.tables import saved, sent
 from granary.llm.vocabulary import CACHE_UNITS, added_tokens, as_letters, open_tokenizer, vocabulary_text
 from granary.session import run_folder
 
@@ -35,8 +40,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Lengths are counted in steps of so many tokens in the linear program.
 LENGTH_STEP = 8
-#: About so many pieces are dealt to patterns together.
-GROUP_PIECES = 1000
 #: The linear program's inverse is computed anew after so many changes.
 REFRESHED = 100
 
@@ -91,28 +94,34 @@ class WordIds(dict):
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of every row's token ids: whole sequences first, then the rest of the text."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP) -> DataFrame:
+    """Pieces of every row's token ids: whole sequences first, then the rest of the text.
+
+    Each piece comes with its ``size`` in steps, the task that cut it (``part``) and
+    its place among that task's pieces of the size (``nth``).
+    """
+    vocabulary_sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([END_ID], "<u4").tobytes()
     key = docs.schema["doc_id"].dataType.simpleString()
+    names = [c.split()[0] for c in PIECES.split(", ")] + ["size", "part", "nth"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(sent.value)
+        words, part, met = WordIds(vocabulary_sent.value), TaskContext.get().partitionId(), [0] * (capacity // step + 2)
         for batch in batches:
             rows, out = [], []
             for i, text in enumerate(batch.column(1)):
                 ids = words.encode(text.as_py()) + end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
+                    size = -(-len(piece) // (4 * step))
                     rows.append(i)
-                    out.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            columns = [pa.array(c, pa.int64()) for c in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *columns],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    out.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, size, part, met[size]))
+                    met[size] += 1
+            columns = [pa.array(c, pa.int64()) for c in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * len(names)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], ["doc_id", *names])
 
-    return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(run, f"doc_id {key}, {PIECES}")
+    return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(
+        run, f"doc_id {key}, {PIECES}, size long, part long, nth long")
 
 
 def price_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -136,6 +145,20 @@ def price_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple
     return float(value[capacity]), pattern
 
 
+def inverse_of(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination, in this thread: the driver also runs a JVM, beside which linear algebra libraries' own threads can stall."""
+    size = len(matrix)
+    both = np.hstack((matrix, np.eye(size)))
+    for i in range(size):
+        pivot = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, pivot]] = both[[pivot, i]]
+        both[i] /= both[i, i]
+        factors = both[:, i].copy()
+        factors[i] = 0
+        both -= factors[:, None] * both[i]
+    return both[:, size:]
+
+
 def solve_patterns(histogram: dict[int, int], capacity: int, gap: float = 1e-3) -> list[tuple[float, dict[int, int]]]:
     """How often to use which pattern of sizes so that the fewest sequences hold all pieces.
 
@@ -150,12 +173,12 @@ def solve_patterns(histogram: dict[int, int], capacity: int, gap: float = 1e-3)
     for turn in itertools.count():
         # One pattern changes at a time, and the inverse with it; now and then it is computed anew against rounding.
         if turn % REFRESHED == 0:
-            inverse = np.linalg.inv(basis)
-        used = np.maximum(inverse @ demand, 0)
+            inverse = inverse_of(basis)
+        used = np.maximum(np.einsum("ij,j->i", inverse, demand), 0)
         value, pattern = price_pattern(np.maximum(inverse.sum(axis=0), 0), sizes, capacity)
         if value <= 1 + gap:
             break
-        step = inverse @ pattern
+        step = np.einsum("ij,j->i", inverse, pattern)
         ratio = np.divide(used, step, out=np.full(len(sizes), np.inf), where=step > 1e-9)
         out = int(np.argmin(ratio))
         basis[:, out] = pattern
@@ -166,73 +189,87 @@ def solve_patterns(histogram: dict[int, int], capacity: int, gap: float = 1e-3)
             for n, column in zip(used, basis.T, strict=True) if n > 0]
 
 
-def fill_sequences(lengths: np.ndarray, patterns: list[tuple[float, dict[int, int]]], capacity: int,
-                   step: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence and offset of each piece. Patterns are tried as often as their share of the pieces says."""
-    order = np.argsort(-lengths, kind="stable")
-    by_size: dict[int, list[int]] = {}
-    for i in order[::-1]:
-        by_size.setdefault(-(-int(lengths[i]) // step), []).append(int(i))
-    sizes = sorted(by_size)
-    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    filled: list[int] = []
-
-    def put(i: int, s: int) -> None:
-        sequence[i], offset[i] = s, filled[s]
-        filled[s] += int(lengths[i])
-
-    total = sum(n * sum(p.values()) for n, p in patterns)
-    for n, pattern in sorted(patterns, key=lambda x: (-x[0], sorted(x[1].items()))):
-        for _ in range(int(n * len(lengths) / total)):
-            filled.append(0)
-            for size, count in sorted(pattern.items(), reverse=True):
-                for _ in range(count):
-                    # A slot whose own size has run out takes the next smaller piece.
-                    at = bisect_left(sizes, size + 1) - 1
-                    if at >= 0:
-                        put(by_size[sizes[at]].pop(), len(filled) - 1)
-                        if not by_size[sizes[at]]:
-                            del by_size[sizes.pop(at)]
-    room = sorted((capacity - f, s) for s, f in enumerate(filled) if f < capacity)
-    for size in reversed(sizes):
-        for i in reversed(by_size[size]):
-            at = bisect_left(room, (int(lengths[i]), -1))
-            if at == len(room):
-                filled.append(0)
-                s = len(filled) - 1
-            else:
-                s = room.pop(at)[1]
-            put(i, s)
-            if filled[s] < capacity:
-                insort(room, (capacity - filled[s], s))
-    # Patterns that found no piece leave no sequence behind.
-    return np.unique(sequence, return_inverse=True)[1], offset
-
-
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP,
-                   group_pieces: int = GROUP_PIECES) -> DataFrame:
+#: Ranks of pieces of one size stay below this.
+RANKS = 1 << 48
+
+
+@dataclass
+class Slots:
+    """Places for pieces in the sequences of all patterns, in runs of a size and the ranks that it serves."""
+
+    runs: np.ndarray
+    ends: np.ndarray
+    each: np.ndarray
+    first: np.ndarray
+    sequences: int
+
+    @classmethod
+    def of(cls, patterns: list[tuple[float, dict[int, int]]]) -> Slots:
+        """The slots of ``patterns``, each used as often as its number says, rounded down."""
+        rows, served, sequences = [], {}, 0
+        for n, pattern in patterns:
+            uses = int(n + 1e-6)
+            for size, count in pattern.items() if uses else ():
+                begin = served.get(size, 0)
+                served[size] = begin + uses * count
+                rows.append((size * RANKS + begin, size * RANKS + served[size], count, sequences))
+            sequences += uses
+        return cls(*np.array(sorted(rows), np.int64).reshape(-1, 4).T, sequences)
+
+    def sequence(self, sizes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The sequence of each piece, -1 where its size has no slot left."""
+        if not len(self.runs):
+            return np.full(len(sizes), -1)
+        wanted = sizes * RANKS + ranks
+        at = np.maximum(np.searchsorted(self.runs, wanted, side="right") - 1, 0)
+        held = (self.runs[at] <= wanted) & (wanted < self.ends[at])
+        return np.where(held, self.first[at] + (wanted - self.runs[at]) // self.each[at], -1)
+
+
+def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """A sequence for each piece: the longest come first, each goes where it leaves the least room."""
+    sequence = np.zeros(len(lengths), np.int64)
+    room: list[tuple[int, int]] = []
+    sequences = 0
+    for i in np.argsort(-lengths, kind="stable"):
+        length = int(lengths[i])
+        at = bisect_left(room, (length, -1))
+        free, sequence[i] = room.pop(at) if at < len(room) else (capacity, sequences)
+        sequences += free == capacity
+        if free > length:
+            insort(room, (free - length, int(sequence[i])))
+    return sequence
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP) -> DataFrame:
     """Pieces of all ``docs`` with the sequence and the offset at which each one lies."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "packing")
-    pieces = cut_pieces(docs, vocabulary, capacity)
-    pieces.write.parquet(folder)
-    pieces = spark.read.schema(pieces.schema).parquet(folder)
+    folder = run_folder(docs.sparkSession, "packing")
+    pieces = saved(cut_pieces(docs, vocabulary, capacity, step), f"{folder}/pieces")
+    counts = saved(pieces.groupBy("part", "size").count(), f"{folder}/counts")
     # At most capacity / step rows, whatever the number of pieces.
-    counts = {r["size"]: r["count"] for r in
-              pieces.groupBy(F.ceil(F.col("length") / step).cast("int").alias("size")).count().collect()}
-    patterns = solve_patterns(counts, capacity // step)
-    groups = max(1, sum(counts.values()) // group_pieces)
+    histogram = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("count").alias("n")).collect()}
+    slots = Slots.of(solve_patterns(histogram, capacity // step))
 
-    def assign(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["length", "doc_id", "start", "_row"], ascending=[False, True, True, True])
-        sequence, offset = fill_sequences(part["length"].to_numpy(), patterns, capacity, step)
-        return part.assign(sequence_id=sequence + (int(key[0]) << 32), offset=offset).drop(columns=["_row", "_group"])
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("part", "size", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    # Rows are dealt by their place in the table, so copies of one text spread over the groups.
-    dealt = pieces.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(assign, f"doc_id {key}, {PIECES}, sequence_id long, offset long")
+    @F.pandas_udf("long")
+    def sequence_of(size: pd.Series, rank: pd.Series) -> pd.Series:
+        return pd.Series(slots.sequence(size.to_numpy(), rank.to_numpy()))
+
+    placed = pieces.join(sent(before), ["part", "size"]).withColumn("sequence_id", sequence_of("size", F.col("before") + F.col("nth")))
+    placed = saved(placed.drop("before"), f"{folder}/placed")
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["part", "size", "nth"])
+        return part.assign(sequence_id=slots.sequences + best_fit(part["length"].to_numpy(), capacity))
+
+    # Less than one sequence for each pattern, so one task can hold them.
+    rest = placed.where("sequence_id < 0").groupBy().applyInPandas(fit, placed.schema)
+    in_turn = Window.partitionBy("sequence_id").orderBy("size", "part", "nth")
+    offset = F.sum("length").over(in_turn) - F.col("length")
+    return placed.where("sequence_id >= 0").unionByName(rest).select(
+        "doc_id", *[c.split()[0] for c in PIECES.split(", ")], "sequence_id", offset.alias("offset"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from granary.llm.packing import VOCABULARY, WordIds, fill_sequences, pack_documents, solve_patterns
+from granary.llm.packing import VOCABULARY, Slots, WordIds, best_fit, inverse_of, pack_documents, solve_patterns
 from granary.llm.vocabulary import open_tokenizer, vocabulary_text
 
 
@@ -34,17 +34,26 @@ def test_patterns_reach_the_bound():
     assert solve_patterns({}, 16) == []
 
 
-def test_sequences_are_gapless_and_full():
+def test_sequences_are_full():
     rng = np.random.default_rng(3)
-    lengths = np.minimum(rng.lognormal(6, 1, 5000).astype(int) + 1, 2048)
-    counts = dict(zip(*np.unique(-(-lengths // 8), return_counts=True), strict=True))
-    sequence, offset = fill_sequences(lengths, solve_patterns(counts, 256), 2048, 8)
-    ends: dict[int, int] = {}
-    for s, o, n in sorted(zip(sequence, offset, lengths, strict=True)):
-        assert ends.get(s, 0) == o
-        ends[s] = o + n
-    assert max(ends.values()) <= 2048
-    assert lengths.sum() / (2048 * len(ends)) > 0.97
+    lengths = np.minimum(rng.lognormal(6, 1, 50_000).astype(int) + 1, 2048)
+    sizes = -(-lengths // 8)
+    ranks = np.zeros(len(sizes), np.int64)
+    for size in np.unique(sizes):
+        ranks[sizes == size] = np.arange((sizes == size).sum())
+    slots = Slots.of(solve_patterns(dict(zip(*np.unique(sizes, return_counts=True), strict=True)), 256))
+    sequence = slots.sequence(sizes, ranks)
+    rest = sequence < 0
+    assert rest.mean() < 0.05
+    sequence[rest] = slots.sequences + best_fit(lengths[rest], 2048)
+    filled = np.bincount(sequence, lengths)
+    assert filled.min() > 0 and filled.max() <= 2048
+    assert filled.sum() / (2048 * len(filled)) > 0.98
+
+
+def test_inverse():
+    matrix = np.random.default_rng(1).integers(0, 9, (60, 60)).astype(float)
+    assert np.allclose(np.einsum("ij,jk->ik", matrix, inverse_of(matrix)), np.eye(60))
 
 
 def test_round_trip(spark, vocabulary):
