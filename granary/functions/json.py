@@ -17,6 +17,8 @@ expressions, so decoding stays inside whole-stage code generation:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +39,16 @@ def _outside_strings(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_CHUNKS), 1)
 
 
+def _nothing_behind(text: Column, alone: Column) -> Column:
+    """``alone``, computed only for texts that could end the array around them early."""
+    return F.when(F.contains(text, F.lit("]")), alone).otherwise(F.lit(True))
+
+
 def _strict_json_value(text: Column) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    two = F.size(F.from_json(wrapped, "array<string>", _STRICT)) == 2
+    def elements(before: str, after: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit(before), text, F.lit(after)), "array<string>", _STRICT))
+
+    two = (elements("[", ",0]") == 2) & _nothing_behind(text, elements("[0,", "]") == 2)
     odd_tokens = F.exists(
         _outside_strings(text),
         lambda x: (~x.startswith('"')) & x.rlike(_BAD_NON_FINITE),
@@ -60,7 +69,7 @@ def is_json_value(text: Column, marked: Column | None = None) -> Column:
     marked = _mark_non_finite(text) if marked is None else marked
     # Text after the value adds an element behind it, or ends the array early before it.
     fast = (F.json_array_length(F.concat(F.lit("["), marked, F.lit(",0]"))) == 2) \
-        & (F.json_array_length(F.concat(F.lit("[0,"), marked, F.lit("]"))) == 2)
+        & _nothing_behind(text, F.json_array_length(F.concat(F.lit("[0,"), marked, F.lit("]"))) == 2)
     risky = text.rlike("['\\x00-\\x1f]")
     return F.coalesce(F.when(risky, _strict_json_value(text)).otherwise(fast), F.lit(False))
 
@@ -150,6 +159,37 @@ def as_json_text(v: Column) -> Column:
     return restore_non_finite(F.to_json(v))
 
 
+# Stands at the start of every string while an object is taken apart, to tell "5" from 5.
+_STRING_MARK = "\ue001"
+_STRING_START = r'"((?:[^"\\]++|\\.)*+")'
+
+
+def string_literal(text: Column) -> Column:
+    """JSON string literal of a string column (quoted and escaped)."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+
+
+def edit_object(text: Column, remove: Sequence[str], add: dict[str, Column]) -> Column:
+    """The JSON object ``text`` without the members ``remove``, and with ``add`` (names and JSON texts) at its end.
+
+    Only members of the object itself count, not those of objects within it; all
+    other members keep their order and values. A name in ``add`` must be in ``remove``
+    if the object can have it already.
+    """
+    marked = F.regexp_replace(_mark_non_finite(text), _STRING_START, f'"{_STRING_MARK}$1')
+    members = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+    left = F.filter(members, lambda m: ~m["key"].isin(*[_STRING_MARK + name for name in remove]))
+
+    def written(member: Column) -> Column:
+        value = member["value"]
+        return F.concat(string_literal(F.substr(member["key"], F.lit(2))), F.lit(":"), F.when(value.isNull(), F.lit("null"))
+                        .when(value.startswith(_STRING_MARK), string_literal(F.substr(value, F.lit(2))))
+                        .otherwise(F.replace(value, F.lit(f'"{_STRING_MARK}'), F.lit('"'))))
+
+    added = F.array(*[F.concat(F.lit(f'"{name}":'), value) for name, value in add.items()])
+    return restore_non_finite(F.concat(F.lit("{"), F.array_join(F.concat(F.transform(left, written), added), ","), F.lit("}")))
+
+
 # A decimal number held in a string: optional sign, digits, optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

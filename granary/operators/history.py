@@ -35,11 +35,16 @@ def dedup_history(valid: DataFrame) -> DataFrame:
     aggregation collapses retries before the shuffle, and the shuffle key
     includes ts and payload, so a chatty device spreads over many tasks.
     """
+    return history_entries(valid).drop("payload_key")
+
+
+def history_entries(valid: DataFrame) -> DataFrame:
+    """History entries with the canonical ``payload_key`` that stores compare them by."""
     return valid.groupBy("device_id", "ts", "payload_kind", "payload_key").agg(
         F.min("payload").alias("payload"),
         F.count(F.lit(1)).alias("copies"),
         F.min("broker_ts").alias("first_broker_ts"),
-    ).drop("payload_key")
+    )
 
 
 def last_state(valid: DataFrame) -> DataFrame:

@@ -67,11 +67,6 @@ def _utf8_text(b: Column) -> Column:
     return F.when(F.is_valid_utf8(b.cast("string")), b.cast("string"))
 
 
-def _json_string_literal(s: Column) -> Column:
-    """JSON string literal of a string column (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
-
-
 def bridge_envelopes(messages: DataFrame) -> DataFrame:
     """Envelopes the deployed bridge publishes for data messages, keyed by device.
 
@@ -86,7 +81,7 @@ def bridge_envelopes(messages: DataFrame) -> DataFrame:
     ).where(J.is_json_value(F.col("_text")))
     out = parsed.select("seq", "device_id", J.value_text(F.col("_text")).alias("payload"), "timestamp")
     value = F.concat(
-        F.lit('{"device_id": '), _json_string_literal(F.col("device_id")),
+        F.lit('{"device_id": '), J.string_literal(F.col("device_id")),
         F.lit(', "payload": '), F.col("payload"),
         F.lit(', "timestamp": '), F.col("timestamp").cast("string"), F.lit("}"),
     )
@@ -113,10 +108,6 @@ def _truthy(v: Column) -> Column:
     )
 
 
-# A compact top-level "co2_ppm" member holding a scalar, with the comma that joins it.
-_CO2_MEMBER = r'(,"co2_ppm":(-?[0-9.eE+]+|null|true|false|NaN|-?Infinity|"(?:[^"\\]|\\.)*")(?=[,}]))|("co2_ppm":(-?[0-9.eE+]+|null|true|false|NaN|-?Infinity|"(?:[^"\\]|\\.)*"),?)'
-
-
 def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0) -> DataFrame:
     """Envelopes of the older bridge: CO2-enriched payloads sent as JSON strings, unkeyed.
 
@@ -143,10 +134,11 @@ def legacy_bridge_envelopes(messages: DataFrame, r0: float = config.CO2_POWER_R0
         .when(J.is_number(mq) & (mq_num > 0), co2_power(mq_num, r0).cast("string"))
         .otherwise(F.lit("null"))
     )
-    stripped = F.regexp_replace(obj_text, _CO2_MEMBER, "")
-    body = F.regexp_replace(stripped, r"\}\s*$", "")
+    # Payloads that don't name the key yet only get it appended.
+    body = F.regexp_replace(obj_text, r"\}\s*$", "")
     joiner = F.when(F.trim(body) == "{", F.lit("")).otherwise(F.lit(","))
-    enriched = F.concat(body, joiner, F.lit('"co2_ppm":'), ppm, F.lit("}"))
+    enriched = F.when(F.contains(obj_text, F.lit('"co2_ppm"')), J.edit_object(obj_text, ["co2_ppm"], {"co2_ppm": ppm})) \
+        .otherwise(F.concat(body, joiner, F.lit('"co2_ppm":'), ppm, F.lit("}")))
     payload = F.when(_truthy(mq), enriched).otherwise(obj_text)
     out = base.select("seq", "device_id", payload.alias("payload"), "timestamp")
     value = F.to_json(F.struct("device_id", "payload", "timestamp"))

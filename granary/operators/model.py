@@ -11,11 +11,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary import config
 from granary.operators.risk import categorize_risk, feature_columns, heuristic_probability
+from granary.session import reliable_checkpoint
 
 FEATURES = list(config.FEATURE_COLUMNS)
 
@@ -53,6 +54,55 @@ def spoil_probability(model: PipelineModel, df: DataFrame, name: str = "p_spoil"
         "raw_features", "features", "rawPrediction", "probability", "prediction")
 
 
+def auc(scored: DataFrame, score: str, label: str = "label") -> float | None:
+    """The probability that a random row of label 1 scores above one of label 0, equal scores counting half.
+
+    Rows are counted per score and the counts added up over ranges of scores, so no
+    task sorts them all. None when only one label occurs.
+    """
+    one = F.col(label) == 1
+    counts = scored.groupBy(F.col(score).alias("score")).agg(F.count_if(one).alias("ones"), F.count_if(~one).alias("zeros"))
+    ranged = reliable_checkpoint(counts.repartitionByRange("score").withColumn("part", F.spark_partition_id()))
+    parts = ranged.groupBy("part").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).orderBy("part").collect()
+    ones, zeros = (sum(p[c] for p in parts) for c in ("ones", "zeros"))
+    if not ones or not zeros:
+        return None
+    below = F.coalesce(F.sum("zeros").over(Window.partitionBy("part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pairs = (F.col("ones") * (2 * below + F.col("zeros"))).alias("pairs")
+    within = {r["part"]: r["wins"] for r in ranged.select("part", pairs).groupBy("part").agg(F.sum(F.col("pairs").cast("decimal(38,0)")).alias("wins")).collect()}
+    wins, earlier = 0, 0
+    for part in parts:
+        wins += int(within[part["part"]]) + 2 * earlier * part["ones"]
+        earlier += part["zeros"]
+    return wins / (2 * ones * zeros)
+
+
+def evaluate_scorers(labelled: DataFrame, folds: int = 5, seed: int = config.FOREST_SEED) -> DataFrame:
+    """How well the classifier and the heuristic tell spoiled windows apart, in one row.
+
+    Complete rows are split at random into ``folds`` parts; the classifier scores each
+    part after it was fitted on the others. Where those hold a single label, the
+    heuristic stands in for it.
+    """
+    spark = labelled.sparkSession
+    f = {k: F.col(k) for k in FEATURES}
+    rule = heuristic_probability(f["avg_temperature"], f["avg_humidity"], f["avg_co2_ppm"], f["temp_variability"])
+    rows = complete_rows(labelled).withColumns({"heuristic": rule, "fold": F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(folds))})
+    rows = reliable_checkpoint(rows.select("sample_id", "label", "fold", "heuristic", *FEATURES))
+    scored = None
+    for fold in range(folds):
+        model = train_risk_model(rows.where(F.col("fold") != fold), seed)
+        own = rows.where(F.col("fold") == fold)
+        part = own.withColumn("model", F.col("heuristic")) if model is None else spoil_probability(model, own, "model")
+        part = part.select("label", "heuristic", "model")
+        scored = part if scored is None else scored.unionByName(part)
+    scored = reliable_checkpoint(scored)
+    figures = scored.agg(F.count(F.lit(1)).alias("samples"), F.count_if(F.col("label") == 1).alias("spoiled"), *[
+        F.avg((F.col(c) - F.col("label")) ** 2).alias(f"{c}_brier") for c in ("heuristic", "model")]).first()
+    row = (figures["samples"], figures["spoiled"], auc(scored, "heuristic"), figures["heuristic_brier"], auc(scored, "model"), figures["model_brier"])
+    return spark.createDataFrame([row], "samples long, spoiled long, heuristic_auc double, heuristic_brier double, model_auc double, model_brier double")
+
+
 def save_risk_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

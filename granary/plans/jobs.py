@@ -15,12 +15,10 @@ from granary import config
 from granary.operators import history as H
 from granary.operators import ingest
 from granary.sources import sinks
+from granary.sources.history_store import ENTRY_KEY as HISTORY_KEY
 from granary.session import reliable_checkpoint
 
 
-HISTORY_KEY = ["device_id", "ts", "payload_kind", "payload_key"]
-
-
 def ingest_history(envelope_log: DataFrame, out: str, as_of,
                    keep_seconds: int = config.RETENTION_SECONDS) -> dict[str, DataFrame]:
     """The consumer job in batch.
@@ -39,10 +37,7 @@ def ingest_history(envelope_log: DataFrame, out: str, as_of,
     sinks.append_new_keys(rejected, f"{out}/quarantine", ["topic", "partition", "offset"])
 
     # Entries keep their canonical payload key, so a later run with a parsed-equal payload adds nothing.
-    entries = valid.groupBy(*HISTORY_KEY).agg(
-        F.min("payload").alias("payload"), F.count(F.lit(1)).alias("copies"),
-        F.min("broker_ts").alias("first_broker_ts"))
-    entries = H.apply_retention(entries, as_of, keep_seconds).withColumn("hour", H.hour_of(F.col("ts")))
+    entries = H.apply_retention(H.history_entries(valid), as_of, keep_seconds).withColumn("hour", H.hour_of(F.col("ts")))
     sinks.append_new_keys(entries, f"{out}/history", HISTORY_KEY, partition_by=["hour"])
     retained = retain_stored_history(spark, f"{out}/history", as_of, keep_seconds)
 
@@ -74,13 +69,6 @@ def retain_stored_history(spark, path: str, as_of, keep_seconds: int = config.RE
         .where(F.col("ts") > cutoff)
 
 
-def rewrite_retained(spark, path: str, out: str, as_of, keep_seconds: int = config.RETENTION_SECONDS) -> DataFrame:
-    """Remove expired history from storage: write the retained entries as the new history folder."""
-    retained = retain_stored_history(spark, path, as_of, keep_seconds)
-    retained.write.mode("overwrite").partitionBy("hour").parquet(out)
-    return spark.read.parquet(out)
-
-
 def _day(col: str) -> F.Column:
     """Days since the epoch (UTC) of a timestamp, independent of the session time zone."""
     return F.floor(F.unix_seconds(col) / 86400).cast("long")
@@ -107,6 +95,24 @@ def init_summary_store(stored: DataFrame, path: str) -> None:
         .partitionBy("period_day").parquet(path)
 
 
+def repair_summaries(stored: DataFrame, computed: DataFrame, path: str) -> DataFrame:
+    """Write the store anew to ``path``, with incomplete summaries replaced by ``computed`` ones.
+
+    A device's window is repaired when several rows are stored for it or when more
+    readings are known by now, unless a stored row has more readings than the computed
+    one. All other rows stay as they are and no window is added. Returns the repaired
+    windows; a repair of the new store finds none.
+    """
+    keys = ["device_id", "period_start"]
+    found = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_before"),
+                                      F.max(F.coalesce("n_readings", F.lit(0))).alias("readings_before"))
+    due = (F.col("rows_before") > 1) | (F.col("n_readings") > F.col("readings_before"))
+    repaired = reliable_checkpoint(computed.join(found, keys).where(due & (F.col("n_readings") >= F.col("readings_before"))))
+    kept = stored.join(repaired.select(*keys), keys, "left_anti").select(*stored.columns)
+    init_summary_store(kept.unionByName(repaired.select(*stored.columns)), path)
+    return repaired.select(*keys, "rows_before", "readings_before", "silo_id", "n_readings", "risk_probability", "risk_category")
+
+
 def store_alerts(alerts: DataFrame, path: str) -> DataFrame:
     """Append generated alerts whose (device_id, period_start, type) is not stored yet, by day."""
     rows = alerts.withColumn("period_day", _day("period_start"))
@@ -152,11 +158,12 @@ def analytics_cycle(envelope_log: DataFrame, devices: DataFrame, silos: DataFram
 
 
 def post_summaries(api_requests: DataFrame, summaries: DataFrame, silos: DataFrame, alerts: DataFrame,
-                   out: str) -> DataFrame:
+                   out: str, posted_alerts: DataFrame | None = None) -> DataFrame:
     """Store the summaries of accepted create requests, the alerts they raise and the events for company rooms.
 
     Alerts and events are written first. Their ids follow from the requests, so a
-    stopped job, once repeated, leaves each of them once. Returns one row per request.
+    stopped job, once repeated, leaves each of them once. ``posted_alerts`` are alerts
+    from create requests, part of ``alerts``, that get events too. Returns one row per request.
     """
     from granary.operators import alerts as A
     from granary.operators import catalog as C
@@ -164,29 +171,49 @@ def post_summaries(api_requests: DataFrame, summaries: DataFrame, silos: DataFra
 
     res = reliable_checkpoint(C.create_summaries(api_requests, summaries, silos))
     posted = res.where("accepted").withColumns({"device_id": F.lit(None).cast("string"), "created_at": F.col("received_at")})
-    columns = [*summaries.columns, "alerts_count", "critical_alerts_count"]
-    rows = posted.select(*[c for c in columns if c in posted.columns])
+    columns = [*summaries.columns, *(c for c in C.COUNT_COLUMNS["data-process"].values() if c not in summaries.columns)]
+    rows = posted.select("request_id", *[c for c in columns if c in posted.columns])
 
     # An alert of a posted summary is dated by its request, not by the window.
-    raised = A.threshold_alerts(rows.withColumn("period_end", F.col("created_at")).withColumnRenamed("id", "summary_id"),
-                                silos, carry=["summary_id"])
+    raised = A.threshold_alerts(rows.withColumn("period_end", F.col("created_at")), silos, carry=["request_id"])
     numbered = number_within_groups(raised.withColumn("_all", F.lit(0)), ["_all"],
-                                    ["summary_id", F.col("type").desc()], "_rank")
+                                    ["created_at", "request_id", F.col("type").desc()], "_rank")
     top = alerts.agg(F.max("id")).first()[0] or 0
     new_alerts = reliable_checkpoint(numbered.select(
         (F.lit(top) + F.col("_rank")).cast("long").alias("id"), "silo_id", "type", "level", "current_value", "email_sent",
-        "message", "created_at", F.col("created_at").alias("updated_at")))
-    sinks.write_snapshot(alerts.unionByName(new_alerts), f"{out}/alerts")
+        "message", "created_at", F.col("created_at").alias("updated_at"), "request_id"))
+    sinks.write_snapshot(alerts.unionByName(new_alerts.drop("request_id")), f"{out}/alerts")
 
-    events = A.tenant_feed(rows, new_alerts.withColumns({
-        "device_id": F.lit(None).cast("string"), "period_start": F.lit(None).cast("timestamp")}), silos)
-    events = events.withColumn("event_key", F.concat_ws("/", "event", F.get_json_object("payload", "$.id")))
+    told = new_alerts if posted_alerts is None else new_alerts.unionByName(posted_alerts, allowMissingColumns=True)
+    events = A.posted_events(rows.join(api_requests.select("request_id", "body"), "request_id"), told, silos)
+    events = events.withColumn("event_key", F.concat_ws("/", "request_id", "event", "alert_type"))
     sinks.append_new_keys(events, f"{out}/rooms", ["room", "event_key"], partition_by=["room"])
 
-    sinks.write_snapshot(summaries.unionByName(rows, allowMissingColumns=True), f"{out}/summaries")
+    sinks.write_snapshot(summaries.unionByName(rows.drop("request_id"), allowMissingColumns=True), f"{out}/summaries")
     return res
 
 
+def announce_posts(api_requests: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Store posted alerts and summaries with all that follows from them; returns the events of company rooms."""
+    from granary.operators import catalog as C
+
+    made = reliable_checkpoint(C.create_alerts(api_requests, tables["alerts"], tables["silos"])).where("accepted") \
+        .withColumn("updated_at", F.col("created_at"))
+    alerts = tables["alerts"].unionByName(made.select(*tables["alerts"].columns))
+    post_summaries(api_requests, tables["summaries"], tables["silos"], alerts, out, made.select(*tables["alerts"].columns, "request_id"))
+    return api_requests.sparkSession.read.parquet(f"{out}/rooms").drop("event_key")
+
+
+def apply_updates(api_requests: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Apply update requests of companies, users, alerts and summaries; write new snapshots and return the report."""
+    from granary.operators import updates as U
+
+    report = reliable_checkpoint(U.judge_updates(api_requests, tables, f"{out}/ties"))
+    for name, table in U.updated_tables(api_requests, tables, report).items():
+        sinks.write_snapshot(table, f"{out}/{name}")
+    return report
+
+
 def send_alert_digests(alerts: DataFrame, silos: DataFrame, users: DataFrame, outbox: str, snapshot: str) -> DataFrame:
     """Write digests of unsent alerts to ``outbox`` and the alerts marked as sent to ``snapshot``.
 
@@ -259,19 +286,18 @@ def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], ou
         "id", "silo_id", "type", "level", "current_value", "email_sent", "message", "created_at",
         F.col("created_at").alias("updated_at")))
 
-    posted = reliable_checkpoint(C.create_summaries(api_requests, t["summaries"], t["silos"]))
+    posted = post_summaries(api_requests, t["summaries"], t["silos"], t["alerts"], f"{out}/posted")
     note(posted, "accepted", ("data-process", "create"))
-    t["summaries"] = t["summaries"].unionByName(posted.where("accepted").select(
-        "id", "silo_id", F.lit(None).cast("string").alias("device_id"), "period_start", "period_end",
-        "avg_temperature", "avg_humidity", F.col("received_at").alias("created_at")), allowMissingColumns=True)
-
-    parents = {"users": "companies", "silos": "companies", "alerts": "silos", "data-process": "silos"}
-    for entity, name in (("companies", "companies"), ("users", "users"), ("silos", "silos"),
-                         ("alerts", "alerts"), ("data-process", "summaries")):
-        parent = t[parents[entity]] if entity in parents else None
-        checked = C.patch_requests(api_requests, entity, t[name], parent)
-        note(checked, "applied", (entity, "update"))
-        t[name] = reliable_checkpoint(C.patch_rows(api_requests, entity, t[name], parent))
+    t |= {name: api_requests.sparkSession.read.parquet(f"{out}/posted/{name}") for name in ("summaries", "alerts")}
+
+    silo_updates = C.patch_requests(api_requests, "silos", t["silos"], t["companies"])
+    note(silo_updates, "applied", ("silos", "update"))
+    t["silos"] = reliable_checkpoint(C.patch_rows(api_requests, "silos", t["silos"], t["companies"]))
+    updates = apply_updates(api_requests, t, f"{out}/updated")
+    report.append(updates.select("request_id", "entity", F.lit("update").alias("action"),
+                                 F.when(F.col("applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+                                 F.array_compact(F.array("reason")).alias("reasons")))
+    t |= {name: api_requests.sparkSession.read.parquet(f"{out}/updated/{name}") for name in ("companies", "users", "alerts", "summaries")}
     device_updates = api_requests.where((F.col("entity") == "devices") & (F.col("action") == "update"))
     report.append(device_updates.select("request_id", "entity", "action", F.lit("rejected").alias("status"),
                                         F.array(F.lit("no_route")).alias("reasons")))

@@ -29,6 +29,7 @@ from granary.plans import jobs
 from granary.plans import summaries as S
 from granary.session import reliable_checkpoint, run_folder
 from granary.sources import sinks
+from granary.sources.history_store import HistoryStore
 from granary.sources.tables import Tables, read_stream, table_path
 from granary.streaming import feed as SF
 from granary.streaming import history as SH
@@ -38,6 +39,7 @@ from granary.streaming import summaries as SS
 UTC = dt.timezone.utc
 SPAN_START = dt.datetime(2026, 3, 2, 6, 0, tzinfo=UTC)
 RETENTION_AS_OF = dt.datetime(2026, 3, 2, 14, 0, tzinfo=UTC)
+COMPACTION_AS_OF = dt.datetime(2026, 3, 2, 16, 30, tzinfo=UTC)
 SCAN_SINCE = dt.datetime(2026, 3, 2, 13, 0, tzinfo=UTC)
 PRESENCE_AS_OF = dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
 SWEEP_AS_OF = dt.datetime(2026, 3, 2, 6, 0, tzinfo=UTC)
@@ -118,11 +120,19 @@ def last_state(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_retention(spark: SparkSession, base: str) -> DataFrame:
     """History trimmed to the five hours before the cut-off, expired entries removed from storage."""
-    entries = _history(Tables(spark, base)).withColumn("hour", H.hour_of(F.col("ts")))
-    stored = run_folder(spark, "history")
-    entries.write.mode("overwrite").partitionBy("hour").parquet(stored)
-    kept = jobs.rewrite_retained(spark, stored, run_folder(spark, "history"), RETENTION_AS_OF)
-    return kept.select("device_id", "ts", "payload", "copies")
+    log = ingest.valid_records(Tables(spark, base).envelope_log)
+    store = HistoryStore(spark, "apply_retention")
+    H.history_entries(ingest.distinct_decoded(log)).withColumn("hour", H.hour_of(F.col("ts"))) \
+        .write.partitionBy("hour").parquet(store.path)
+    store.compact(RETENTION_AS_OF)
+    return store.entries().select("device_id", "ts", "payload", "copies")
+
+
+def history_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Expired entries removed from the history that the consumer job stored; rows and files per hour."""
+    store = HistoryStore(spark, "history_compaction")
+    jobs.ingest_history(Tables(spark, base).envelope_log, store.folder, RETENTION_AS_OF)
+    return store.compact(COMPACTION_AS_OF)
 
 
 def history_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -305,6 +315,13 @@ def _summaries_now(t: Tables) -> DataFrame:
     return S.silo_summaries(_records(t), t.devices, t.silos)
 
 
+def repair_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Stored summaries that partial runs or late readings left incomplete, replaced by complete ones."""
+    t = Tables(spark, base)
+    computed = S.silo_summaries(_records(t), t.devices, t.silos).withColumn("created_at", F.col("period_end"))
+    return jobs.repair_summaries(t.summaries, computed, run_folder(spark, "summaries"))
+
+
 def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Critical alerts of the computed summaries, appended idempotently to an alerts table."""
     t = Tables(spark, base)
@@ -601,6 +618,19 @@ def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     return affected
 
 
+def apply_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Updates of companies, users, alerts and summaries in arrival order, unique keys kept unique."""
+    t = Tables(spark, base)
+    return jobs.apply_updates(t.api_requests, _catalog(t), run_folder(spark, "updates"))
+
+
+def api_room_events(spark: SparkSession, base: str) -> DataFrame:
+    """Company rooms told of posted summaries and alerts, and of the alerts that posted summaries raise."""
+    t = Tables(spark, base)
+    return jobs.announce_posts(t.api_requests, _catalog(t), run_folder(spark, "posts")).select(
+        "request_id", "event", "alert_type", "room", "silo_id", "silo_name", "level", "current_value", "message", "payload")
+
+
 def apply_api_requests(spark: SparkSession, base: str) -> DataFrame:
     """Whole catalog job: every write request replayed; six new snapshots and a request report."""
     t = Tables(spark, base)
@@ -647,6 +677,11 @@ def persist_risk_model(spark: SparkSession, base: str) -> DataFrame:
     return before.join(after, "sample_id", "inner")
 
 
+def evaluate_risk_scorers(spark: SparkSession, base: str) -> DataFrame:
+    """The trained model against the heuristic on labelled windows that the model has not seen."""
+    return M.evaluate_scorers(Tables(spark, base).labelled_features)
+
+
 # ------------------------------------------------------------ streaming jobs
 
 def _stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:

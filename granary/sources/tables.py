@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from granary import schemas
 
+LOGS = ("envelope_log", "device_messages")
+LOG_TASKS = "spark.granary.log.tasks"
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -48,7 +51,12 @@ def read_kafka_envelopes(spark: SparkSession, servers: str, topic: str,
 
 
 class Tables:
-    """Lazy access to the tables under one base folder, each read once per use."""
+    """Lazy access to the tables under one base folder, each read once per use.
+
+    A log that landed as one file is read by one task. Where that is so, the session
+    setting ``spark.granary.log.tasks`` names how many tasks its records are dealt to before
+    they are decoded; logs of many files need no dealing, which costs a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -56,5 +64,7 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.base, name)
+            table = read_table(self.spark, self.base, name)
+            tasks = self.spark.conf.get(LOG_TASKS, None) if name in LOGS else None
+            return table.repartition(int(tasks)) if tasks else table
         raise AttributeError(name)
