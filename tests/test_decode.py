@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from granary.functions import json as J
 from granary.operators import ingest
 from granary.sources.tables import read_table
 
@@ -68,3 +69,21 @@ def test_odd_records_stop_no_job(spark):
     assert rows[0].reason is not None
     assert rows[1].reason is None and rows[1].ts == broker and rows[2].ts == broker
     assert rows[3].device_id == mark + "x" and rows[3].payload == mark + "y" * 1_100_000
+
+
+def test_text_behind_a_value(spark):
+    """Made-up texts: an apostrophe or a line break must not hide what follows the value."""
+    texts = {'{"a":"it\'s"},0] more': False, '{\n"a":1},0]more': False, '{"a":1},0] x': False, '{"a":1},2': False, "{'a':1}": False,
+             '{"a":[1,"]"]}': True, '{"a":"it\'s]"}': True, " [1] ": True, '{"a":1}': True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.is_json_value(F.col("t")).alias("valid"))
+    assert {r.t: r.valid for r in df.collect()} == texts
+
+
+def test_objects_are_edited_at_their_top_level(spark):
+    texts = ['{"mq_rs":5500,"cal":{"co2_ppm":7,"k":1}}', '{"co2_ppm":{"a":"x]"},"b":"5","c":5,"e":null,"f":["\u00e9\\"q",{}],"h":true}',
+             '{"b":1,"co2_ppm":[1,2]}', "{}", '{"\\"":"\\n\\\\"}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", J.edit_object(F.col("t"), ["co2_ppm"], {"co2_ppm": F.lit("1.5")}).alias("out")).collect():
+        pairs = json.loads(row.out, object_pairs_hook=list)
+        assert [k for k, _ in pairs].count("co2_ppm") == 1
+        assert json.loads(row.out) == json.loads(row.t) | {"co2_ppm": 1.5}

@@ -142,3 +142,32 @@ def test_posted_summaries_keep_all_fields_and_announce_alerts_once(spark, sf001,
     assert {e.event: e["count"] for e in events} == {
         "newDataProcess": sum(r.silo_id in owned for r in accepted),
         "newAlert": sum(r.alerts_raised for r in accepted if r.silo_id in owned)}
+
+
+def test_rooms_hear_of_posts(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    tables = {n: getattr(t, n) for n in ("summaries", "alerts", "silos")}
+    events = {(e.request_id, e.event, e.alert_type): e for e in jobs.announce_posts(t.api_requests, tables, str(tmp_path)).collect()}
+    silos = {s.id: s for s in t.silos.collect()}
+    want = {}
+    for r in C.create_summaries(t.api_requests, t.summaries, t.silos).where("accepted").collect():
+        silo = silos[r.silo_id]
+        if silo.company_id is not None:
+            want[r.request_id, "newDataProcess", None] = silo
+            for kind, mean, limit in (("temperature", r.avg_temperature, silo.max_temperature), ("humidity", r.avg_humidity, silo.max_humidity)):
+                if limit and mean is not None and mean > limit:
+                    want[r.request_id, "newAlert", kind] = silo
+    for r in C.create_alerts(t.api_requests, t.alerts, t.silos).where("accepted").collect():
+        if silos[r.silo_id].company_id is not None:
+            want[r.request_id, "newAlert", r.type] = silos[r.silo_id]
+    assert events.keys() == want.keys() and len(want) > 5
+    bodies = {r.request_id: json.loads(r.body) for r in t.api_requests.where("entity = 'data-process' and action = 'create'").collect()
+              if (r.request_id, "newDataProcess", None) in want}
+    for key, silo in want.items():
+        event, payload = events[key], json.loads(events[key].payload)
+        assert (event.room, event.silo_name) == (f"company-{silo.company_id}", silo.name)
+        if key[1] == "newAlert":
+            assert payload == {"type": event.alert_type, "level": event.level, "currentValue": event.current_value, "message": event.message,
+                               "silo": {"id": silo.id, "name": silo.name}}
+        else:
+            assert payload == {k: v for k, v in bodies[key[0]].items() if k != "siloId"} | {"siloName": silo.name}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import model as M
 from granary.sources.tables import read_table
+from tests.brute import heuristic
 
 
 def test_held_out_quality(spark, sf001):
@@ -36,6 +37,27 @@ def test_save_and_load_give_equal_predictions(spark, sf001, tmp_path):
     assert diff == 0
 
 
+def test_scorers_are_compared_exactly(spark, sf001):
+    labelled = read_table(spark, sf001, "labelled_features")
+    found = M.evaluate_scorers(labelled).first()
+    rows = M.complete_rows(labelled).collect()
+    scores = [(heuristic(r.avg_temperature, r.avg_humidity, r.avg_co2_ppm, r.temp_variability), r.label) for r in rows]
+    ones, zeros = ([p for p, label in scores if label == x] for x in (1, 0))
+    wins = sum((a > b) + (a == b) / 2 for a in ones for b in zeros)
+    assert (found.samples, found.spoiled) == (len(rows), len(ones))
+    assert abs(found.heuristic_auc - wins / (len(ones) * len(zeros))) < 1e-12
+    assert abs(found.heuristic_brier - sum((p - label) ** 2 for p, label in scores) / len(scores)) < 1e-12
+    share = len(ones) / len(rows)
+    assert found.model_auc >= 0.75 and found.model_brier < share * (1 - share)
+
+
+def test_equal_scores_count_half(spark):
+    rows = [(0.5, 1.0), (0.5, 0.0), (0.7, 1.0), (0.1, 0.0), (0.1, 1.0)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    assert M.auc(df, "score") == (0.5 + 1 + 2 + 0.5) / 6
+    assert M.auc(df.where("label = 1"), "score") is None
+
+
 def test_missing_model_and_single_class_fall_back(spark, sf001, tmp_path):
     assert M.load_risk_model(os.path.join(str(tmp_path), "nothing-here")) is None
     rows = read_table(spark, sf001, "labelled_features").withColumn("label", F.lit(0.0))
