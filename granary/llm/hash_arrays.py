@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 RANGE_BYTES = 8 << 20
 GATHERED_KEYS = 2_000_000
 LEAST_BITS = 6
+#: Ranges that one task merges, one after the other, so that its input doesn't grow with the corpus.
+RANGES_PER_TASK = 4
 
 
 def mounted(folder: str) -> str:
@@ -136,7 +138,7 @@ class Gatherer:
             yield self._pieces(*self._combined())
 
 
-def store(pieces: DataFrame, columns: dict[str, str], folder: str,
+def store(pieces: DataFrame, columns: dict[str, str], folder: str, bits: int,
           keep: Callable[[str, np.ndarray, list[np.ndarray]], tuple[dict[str, np.ndarray], dict[str, float]]],
           figures: str, short: tuple[str, ...] = ()) -> DataFrame:
     """Add up ``pieces`` and write each range's arrays to ``folder``.
@@ -161,7 +163,8 @@ def store(pieces: DataFrame, columns: dict[str, str], folder: str,
             os.replace(draft, f"{folder}/{kind}-{number}-{name}.npy")
         return pd.DataFrame({"kind": [kind], "range": [number], **{n: [float(found[n])] for n in names}})
 
-    return pieces.groupBy("kind", "range").applyInPandas(merge, f"kind string, range int, {figures}")
+    dealt = pieces.repartition(max(1, (1 << bits) // RANGES_PER_TASK), "kind", "range")
+    return dealt.groupBy("kind", "range").applyInPandas(merge, f"kind string, range int, {figures}")
 
 
 class HashArrays:

@@ -179,7 +179,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     def keep_counts(kind: str, keys: np.ndarray, sums: list[np.ndarray]):
         return {"keys": keys, "n": whole(sums[0])}, counts_of_counts(sums[0]) | {"tokens": 0}
 
-    found = totals(store(texts.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, keep_counts, figures, short=(f"gram{order}",)))
+    found = totals(store(texts.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, bits, keep_counts, figures, short=(f"gram{order}",)))
     by = [discounts([found[f"n{k}"] for k in (1, 2, 3, 4)])]
     for n in range(order - 1, 0, -1):
         found = totals(shorter(texts, folder, bits, n, order, by[0], figures))
@@ -215,7 +215,7 @@ def shorter(texts: DataFrame, folder: str, bits: int, n: int, order: int, by: np
             arrays["follow"] = whole(np.rint(follow[0]))
         return arrays, counts_of_counts(before) | {"tokens": float(times.sum())}
 
-    return store(texts.mapInArrow(link, piece_schema(columns)), columns, folder, keep, figures, short=(kind,) if n > 1 else ())
+    return store(texts.mapInArrow(link, piece_schema(columns)), columns, folder, bits, keep, figures, short=(kind,) if n > 1 else ())
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

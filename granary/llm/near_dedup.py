@@ -131,7 +131,7 @@ def _post(nodes: DataFrame, folder: str, matches: int) -> DataFrame:
             yield from found.add(keys, np.ones(len(keys)))
         yield from found.rest()
 
-    store(rows.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, _shared, "size double", short=("entry",)).collect()
+    store(rows.mapInArrow(count, piece_schema(COUNT)), COUNT, folder, bits, _shared, "size double", short=("entry",)).collect()
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashArrays(folder, "entry", bits, ["n"])
@@ -235,7 +235,7 @@ def _list_shingles(sets: DataFrame, folder: str, percent: int) -> DataFrame:
                 yield from found.add(keys, np.ones(len(keys)))
         yield from found.rest()
 
-    store(sets.select("shingles").mapInArrow(count, piece_schema(COUNT)), COUNT, folder, _shared, "size double", short=("shingle",)).collect()
+    store(sets.select("shingles").mapInArrow(count, piece_schema(COUNT)), COUNT, folder, bits, _shared, "size double", short=("shingle",)).collect()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashArrays(folder, "shingle", bits, ["n"])

@@ -78,7 +78,7 @@ def find_repeats(docs: DataFrame, words: int = PASSAGE_WORDS) -> tuple[str, int]
         yield from found.rest()
 
     for tasks, least in ((anchors, 1), (extended, 2)):
-        store(texts.mapInArrow(tasks, piece_schema(COUNT)), COUNT, folder, _at_least(least), "size double",
+        store(texts.mapInArrow(tasks, piece_schema(COUNT)), COUNT, folder, bits, _at_least(least), "size double",
               short=("anchor",)).collect()
     return folder, bits
 

@@ -21,7 +21,7 @@ def test_close_short_keys_stay_apart(spark, tmp_path):
         return {"keys": keys, "n": sums[0]}, {"size": len(keys)}
 
     pieces = spark.range(1).coalesce(1).mapInArrow(gather, piece_schema(columns))
-    rows = store(pieces, columns, str(tmp_path), keep, "size double", short=("close",)).collect()
+    rows = store(pieces, columns, str(tmp_path), bits, keep, "size double", short=("close",)).collect()
     assert sum(r["size"] for r in rows) == 5
     found = HashArrays(str(tmp_path), "close", bits, ["n"]).find(np.concatenate((keys, np.array([7, 8 << 40], np.uint64))))[0]
     assert found.tolist() == [2, 1, 1, 1, 0, 1, 0]
