@@ -38,7 +38,7 @@ def ingest_history(envelope_log: DataFrame, out: str, as_of,
 
     # Entries keep their canonical payload key, so a later run with a parsed-equal payload adds nothing.
     entries = H.apply_retention(H.history_entries(valid), as_of, keep_seconds).withColumn("hour", H.hour_of(F.col("ts")))
-    sinks.append_new_keys(entries, f"{out}/history", HISTORY_KEY, partition_by=["hour"])
+    sinks.append_new_keys(entries, f"{out}/history", HISTORY_KEY, partition_by=["hour"], sort_by=["device_id", "ts"])
     retained = retain_stored_history(spark, f"{out}/history", as_of, keep_seconds)
 
     sinks.append_rows(H.last_state(valid), f"{out}/last_state")

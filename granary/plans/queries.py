@@ -684,7 +684,11 @@ def evaluate_risk_scorers(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming jobs
 
-def _stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+# Files that a stream takes at once, so that a backlog is worked off in batches.
+FILES_PER_BATCH = 1000
+
+
+def _stream_of(spark: SparkSession, base: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     # A landed table may be one file or a folder of files; the glob covers both.
     return read_stream(spark, table_path(base, name) + "*", name, files_per_batch)
 
@@ -723,8 +727,7 @@ def device_presence_stream(spark: SparkSession, base: str) -> DataFrame:
     q = SP.start_device_table(spark, _stream_of(spark, base, "device_messages"), t.devices, out,
                               out + "/_checkpoint")
     q.awaitTermination()
-    current = sinks.read_if_exists(spark, f"{out}/current", t.devices.schema)
-    return (current if current is not None else t.devices).select("id", "silo_id", "is_online", "last_seen_at")
+    return SP.device_table(spark, out, t.devices).select("id", "silo_id", "is_online", "last_seen_at")
 
 
 def _published(spark: SparkSession, base: str, devices: DataFrame | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ class HistoryStore:
             staying = near.join(old.select("file"), "file", "left_anti")
             left = near.join(old.select("file"), "file", "left_semi").where(F.col("ts") > cutoff) \
                 .join(staying.select(*ENTRY_KEY), ENTRY_KEY, "left_anti").dropDuplicates(ENTRY_KEY).drop("file")
-            reliable_checkpoint(left).write.mode("append").partitionBy("hour").parquet(self.path)
+            reliable_checkpoint(left).sortWithinPartitions("hour", "device_id", "ts").write.mode("append").partitionBy("hour").parquet(self.path)
             self._remove([r["file"] for r in old.select("file").collect()])
         return files.groupBy("hour").agg(
             F.sum("rows").alias("rows_before"), F.sum("expired").alias("rows_removed"),

@@ -38,7 +38,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
-                    partition_by: Sequence[str] = (), keep: bool = False,
+                    partition_by: Sequence[str] = (), keep: bool = False, sort_by: Sequence[str] = (),
                     first: Callable[[DataFrame], None] | None = None) -> DataFrame | None:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
@@ -50,7 +50,8 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
     With ``keep`` the appended rows are checkpointed first and returned;
     they stay the rows of this call even after the target has grown. ``first``
     gets these rows before they are stored: what follows from them is then never
-    lost, since a run that stops in between finds the same rows new again.
+    lost, since a run that stops in between finds the same rows new again. Files are
+    sorted by ``sort_by``, so that reads with filters on these columns skip most of them.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, df.schema)
@@ -65,7 +66,7 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str],
         fresh = reliable_checkpoint(fresh)
     if first:
         first(fresh)
-    writer = fresh.write.mode("append")
+    writer = (fresh.sortWithinPartitions(*partition_by, *sort_by) if sort_by else fresh).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -80,13 +81,13 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch to its own ``batch_id=N`` folder under ``path``.
 
     A batch replayed after a failure overwrites its own folder, so each
     batch's rows land once without comparing against earlier output.
     """
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def write_keyed_outbox(df: DataFrame, path: str, key_col: str) -> DataFrame:

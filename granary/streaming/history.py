@@ -7,7 +7,7 @@ stream's checkpoint records the source progress; the tables hold the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,11 +33,30 @@ def _append_entries(entries: DataFrame, path: str) -> None:
     fresh.write.mode("append").partitionBy("hour").parquet(path)
 
 
+def offset_runs(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets per topic, partition and broker hour: a row per run, not per record."""
+    log = ["broker_hour", "topic", "partition"]
+    place = F.row_number().over(Window.partitionBy(*log).orderBy("offset"))
+    runs = records.select(*log, "offset").distinct().withColumn("run", F.col("offset") - place)
+    return runs.groupBy(*log, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
+
+
+def _not_delivered(records: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """``records`` that no other batch has delivered. Only the hours that they touch are looked up."""
+    delivered = sinks.read_if_exists(records.sparkSession, f"{out}/records")
+    if delivered is None:
+        return records
+    hours = [r[0] for r in records.select("broker_hour").distinct().collect()]
+    runs = delivered.where((F.col("batch_id") != batch_id) & F.col("broker_hour").isin(hours)).alias("d")
+    same = [F.col(f"r.{c}") == F.col(f"d.{c}") for c in ("broker_hour", "topic", "partition")]
+    return records.alias("r").join(runs, [*same, F.col("r.offset").between(F.col("d.first"), F.col("d.last"))], "left_anti")
+
+
 def process_batch(batch: DataFrame, batch_id: int, out: str, as_of=None,
                   keep_seconds: int = config.RETENTION_SECONDS) -> None:
     """Ingest one micro-batch of landed envelope records into the tables under ``out``.
 
-    Record counts and the registry of records go to folders of this batch, counts
+    Record counts and the offsets of all records go to folders of this batch, counts
     first, and records are only compared with those of other batches. So a batch
     that is repeated after a stop at any point leaves the same tables.
     """
@@ -54,16 +73,12 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, as_of=None,
             "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts",
             "broker_hour")
         # Records not seen before; replays of a record count once.
-        record = ["broker_hour", "topic", "partition", "offset"]
-        seen = valid.select(*record, "device_id")
-        stored = sinks.read_if_exists(batch.sparkSession, f"{out}/records")
-        if stored is not None:
-            seen = seen.join(stored.where(F.col("batch_id") != batch_id).select(*record), record, "left_anti")
+        seen = _not_delivered(valid.select("broker_hour", "topic", "partition", "offset", "device_id"), out, batch_id)
         fresh_counts = seen.groupBy("device_id").agg(F.count(F.lit(1)).alias("new_records"))
         winners = H.last_state(valid).drop("records").join(fresh_counts, "device_id", "left") \
             .withColumn("new_records", F.coalesce("new_records", F.lit(0)))
         sinks.write_batch(winners, f"{out}/last_state", batch_id)
-        sinks.write_batch(valid.select(*record), f"{out}/records", batch_id)
+        sinks.write_batch(offset_runs(classified), f"{out}/records", batch_id, partition_by=["broker_hour"])
 
         entries = valid.groupBy(*ENTRY_KEY).agg(
             F.min("payload").alias("payload"), F.min("broker_ts").alias("first_broker_ts"))

@@ -71,3 +71,11 @@ def test_repaired_summaries(spark, sf001, tmp_path):
     untouched = sorted(r.id for k, rows in groups.items() if k not in want for r in rows)
     assert sorted(r.id for r in after.collect()) == sorted(untouched + [new[k].id for k in want])
     assert jobs.repair_summaries(after.select(*t.summaries.columns), computed, f"{tmp_path}/two").count() == 0
+
+
+def test_reads_of_one_device_push_their_filters(spark, sf0001):
+    store = HistoryStore(spark, "test-history")
+    jobs.ingest_history(Tables(spark, sf0001).envelope_log, store.folder, AS_OF)
+    one = store.entries().where((F.col("device_id") == "x") & (F.col("ts") > F.lit(CUTOFF)) & (F.col("hour") >= F.lit(CUTOFF)))
+    plan = one._jdf.queryExecution().toString()
+    assert "EqualTo(device_id,x)" in plan and "GreaterThan(ts," in plan and "PartitionFilters: [isnotnull(hour" in plan

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +91,16 @@ def test_stream_history_equals_batch(spark, landed, sf001):
     q = SH.quarantine(spark, out).select("topic", "partition", "offset", "reason")
     assert _missing(q, rejected.select("topic", "partition", "offset", "reason")) == 0
     assert q.count() == rejected.count()
+    # What was delivered is remembered by runs of offsets, not by record.
+    runs = spark.read.parquet(f"{out}/records")
+    assert runs.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] >= valid.count()
+
+
+def test_consecutive_offsets_are_one_run(spark):
+    hour = dt.datetime(2026, 3, 2, 8)
+    rows = [(hour, "t", p, o) for p in (0, 1) for o in range(500) if (p, o) != (1, 250)] + [(hour, "t", 0, 7)]
+    runs = SH.offset_runs(spark.createDataFrame(rows, "broker_hour timestamp, topic string, partition int, offset long")).collect()
+    assert sorted((r.partition, r.first, r.last) for r in runs) == [(0, 0, 499), (1, 0, 249), (1, 251, 499)]
 
 
 def test_stream_summaries_equal_batch_where_nothing_was_late(spark, landed, sf001):
@@ -184,3 +196,24 @@ def test_device_feed_keeps_late_records(spark, sf0001, tmp_path):
     SF.start(spark, read_stream(spark, str(tmp_path / "log"), "envelope_log", 1), str(tmp_path / "out"),
              str(tmp_path / "state")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == ingest.decode_envelopes(landed).count()
+
+
+def test_silent_fleet_goes_offline_and_a_stopped_snapshot_is_passed_over(spark, sf0001, tmp_path):
+    devices, messages = (read_table(spark, sf0001, n) for n in ("devices", "device_messages"))
+    messages.coalesce(1).write.parquet(f"{tmp_path}/landed")
+    out = f"{tmp_path}/out"
+    SP.start_device_table(spark, read_stream(spark, f"{tmp_path}/landed", "device_messages"), devices, out, f"{tmp_path}/ck1").awaitTermination()
+    table = SP.device_table(spark, out, devices)
+    assert table.count() == devices.count() and table.where("is_online").count() > 0
+    # A snapshot that was never listed as complete, as a stop leaves it, doesn't count.
+    devices.limit(1).write.parquet(f"{out}/snapshots/99-stopped")
+    assert SP.device_table(spark, out, devices).count() == devices.count()
+
+    # No device reports after the first batch; the clock alone takes them offline.
+    query = SP.start_device_table(spark, read_stream(spark, f"{tmp_path}/landed", "device_messages"), devices, f"{tmp_path}/live",
+                                  f"{tmp_path}/ck2", available_now=False, processing_time="1 second")
+    end = time.time() + 120
+    while time.time() < end and SP.device_table(spark, f"{tmp_path}/live", devices).where("is_online").count():
+        time.sleep(1)
+    query.stop()
+    assert SP.device_table(spark, f"{tmp_path}/live", devices).where("is_online").count() == 0
