@@ -58,32 +58,30 @@ class WordIds(dict):
         self.tokenizer = open_tokenizer(vocabulary)
         self.merge = self.tokenizer.model.tokenize
         self.special = [s.encode() for s in added_tokens(vocabulary)]
-        self.cores: dict[str, bytes] = {}
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _core(self, text: str) -> bytes:
-        if text not in self.cores:
-            if len(self.cores) > CACHE_UNITS:
-                self.cores.clear()
-            plain = unicodedata.normalize("NFC", text).lower()
-            # A word of Latin letters is one pre-token; its letters are merged directly.
-            if plain.isalpha() and max(plain) < "ɐ":
-                self.cores[text] = np.array([t.id for t in self.merge(as_letters(plain))], "<u4").tobytes()
-            else:
-                self.cores[text] = self._library(text)
-        return self.cores[text]
+    def _merged(self, text: str) -> bytes:
+        plain = unicodedata.normalize("NFC", text).lower()
+        # A word of Latin letters is one pre-token; its letters are merged directly.
+        if plain.isalpha() and max(plain) < "ɐ":
+            return np.array([t.id for t in self.merge(as_letters(plain))], "<u4").tobytes()
+        return self._library(text)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHE_UNITS:
             self.clear()
         text = word.decode()
         core, marks = _CORE.fullmatch(text).groups()
+        plain = core.lower() if core.isascii() and core.isalpha() else core
         if any(s in word for s in self.special) or not core.lower()[-1:].isalpha():
             ids = self._library(text)
+        elif plain != text:
+            # Capitals and marks behind a word share the ids of the word itself.
+            ids = self[plain.encode()] + (self[marks.encode()] if marks else b"")
         else:
-            ids = self._core(core.lower() if core.isascii() and core.isalpha() else core) + (self._core(marks) if marks else b"")
+            ids = self._merged(text)
         self[word] = ids
         return ids
 
