@@ -90,6 +90,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def remove_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Remove the folder of a micro-batch that the caller itself wrote with ``write_batch`` in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id={batch_id}")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_keyed_outbox(df: DataFrame, path: str, key_col: str) -> DataFrame:
     """Write messages to an outbox folder partitioned by routing key (channel, room, topic)."""
     df.write.mode("append").partitionBy(key_col).parquet(path)

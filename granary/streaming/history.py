@@ -41,9 +41,9 @@ def offset_runs(records: DataFrame) -> DataFrame:
     return runs.groupBy(*log, "run").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("run")
 
 
-def _not_delivered(records: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """``records`` that no other batch has delivered. Only the hours that they touch are looked up."""
-    delivered = sinks.read_if_exists(records.sparkSession, f"{out}/records")
+def not_delivered(records: DataFrame, memory: str, batch_id: int) -> DataFrame:
+    """``records`` in none of the runs that other batches left in ``memory``. Only the hours that they touch are looked up."""
+    delivered = sinks.read_if_exists(records.sparkSession, memory)
     if delivered is None:
         return records
     hours = [r[0] for r in records.select("broker_hour").distinct().collect()]
@@ -73,7 +73,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, as_of=None,
             "topic", "partition", "offset", "device_id", "ts", "payload", "payload_kind", "payload_key", "broker_ts",
             "broker_hour")
         # Records not seen before; replays of a record count once.
-        seen = _not_delivered(valid.select("broker_hour", "topic", "partition", "offset", "device_id"), out, batch_id)
+        seen = not_delivered(valid.select("broker_hour", "topic", "partition", "offset", "device_id"), f"{out}/records", batch_id)
         fresh_counts = seen.groupBy("device_id").agg(F.count(F.lit(1)).alias("new_records"))
         winners = H.last_state(valid).drop("records").join(fresh_counts, "device_id", "left") \
             .withColumn("new_records", F.coalesce("new_records", F.lit(0)))

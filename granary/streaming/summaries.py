@@ -6,13 +6,14 @@ Plan of the stream:
   the lateness bound;
 * drop duplicate history entries with Spark's stateful ``dropDuplicates``
   (state expires with the watermark, and entries behind it are dropped as late);
-* per micro-batch, append the accepted entries of mapped devices to an
-  entries table partitioned by hour, then summarise every window that the
-  watermark has closed and that was not emitted yet, appending summaries and
-  their alerts with key-based writes.
-
-Each window is emitted once, after it closes. ``close_open_windows`` ends a
-finite run by emitting the windows still open when the input ran out.
+* per micro-batch, summarise every window that the watermark has closed,
+  appending summaries and their alerts with key-based writes, and hand the
+  entries of windows that are still open on to the next batch.
+
+Each window is emitted once, after it closes, and its entries are let go then:
+what is stored covers the lateness bound, however long the stream runs.
+``close_open_windows`` ends a finite run by emitting the windows still open
+when the input ran out.
 """
 
 from __future__ import annotations
@@ -23,15 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granary import config
 from granary.operators import alerts as A
-from granary.operators import history as H
 from granary.operators import ingest
 from granary.operators.readings import readings_of
-from granary.operators.windows import window_aggregates
+from granary.operators.windows import window_aggregates, window_start
 from granary.plans import jobs
 from granary.plans.summaries import SUMMARY_COLUMNS, device_dimension, scored_windows, summary_id
 from granary.sources import sinks
 
 ENTRY_KEY = ["device_id", "ts", "payload_kind", "payload_key"]
+OPEN_ENTRY = "device_id string, ts timestamp, payload_kind string, payload string"
 
 
 def entry_stream(source: DataFrame, lateness_seconds: int = config.STREAM_LATENESS_SECONDS,
@@ -56,56 +57,54 @@ def _summaries_of(entries: DataFrame, dims: DataFrame) -> DataFrame:
     return out.withColumn("id", summary_id(F.col("device_id"), F.col("period_start"))).select(*SUMMARY_COLUMNS)
 
 
-def _emit(spark: SparkSession, out: str, dims: DataFrame, silos: DataFrame, upto_micros: int | None,
-          from_micros: int | None) -> None:
-    """Summarise stored entries of windows ending at or before ``upto`` that were not emitted yet."""
-    entries = sinks.read_if_exists(spark, f"{out}/entries")
-    if entries is None:
-        return
-    width = config.WINDOW_SECONDS * 1_000_000
-    start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(width))
-    cand = entries
-    if from_micros is not None:
-        lo = from_micros - from_micros % width
-        cand = cand.where(F.col("hour") >= F.timestamp_micros(F.lit(lo - lo % 3_600_000_000))) \
-            .where(start >= F.lit(lo))
-    if upto_micros is not None:
-        cand = cand.where(start + F.lit(width) <= F.lit(upto_micros))
-    summaries = _summaries_of(cand, dims)
+def _emit(out: str, entries: DataFrame, dims: DataFrame, silos: DataFrame) -> None:
     # Alerts first: a batch that stops in between finds its summaries new again and repeats both.
-    jobs.store_summaries(summaries, f"{out}/summaries",
+    jobs.store_summaries(_summaries_of(entries, dims), f"{out}/summaries",
                          first=lambda fresh: jobs.store_alerts(A.threshold_alerts(fresh, silos), f"{out}/alerts"))
 
 
+def open_entries(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame:
+    """Entries that ``batch_id`` (by default the last batch) handed on, and one row without a device.
+
+    The ts of that row is the greatest event time seen so far.
+    """
+    kept = sinks.read_if_exists(spark, f"{out}/open")
+    if kept is None:
+        return spark.createDataFrame([], OPEN_ENTRY)
+    if batch_id is None:
+        batch_id = kept.agg(F.max("batch_id")).first()[0]
+    return kept.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def process_batch(batch: DataFrame, batch_id: int, out: str, devices: DataFrame, silos: DataFrame,
                   lateness_seconds: int = config.STREAM_LATENESS_SECONDS) -> None:
+    """Emit the windows that this batch closes and hand the other entries on.
+
+    A batch that is repeated after a stop starts from the same entries, those that
+    the batch before it handed on.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         dims = device_dimension(devices, silos, ready_only=True)
-        top = batch.agg(F.max(F.unix_micros("ts")).alias("m"), F.min(F.unix_micros("ts")).alias("n")).first()
-        mapped = batch.join(dims.select("device_id"), "device_id", "left_semi") \
-            .withColumn("hour", H.hour_of(F.col("ts")))
-        hours = [r[0] for r in mapped.select("hour").distinct().collect()]
-        if hours:
-            stored = sinks.read_if_exists(spark, f"{out}/entries", mapped.schema)
-            fresh = mapped if stored is None else mapped.join(
-                stored.where(F.col("hour").isin(hours)).select(*ENTRY_KEY), ENTRY_KEY, "left_anti")
-            fresh.write.mode("append").partitionBy("hour").parquet(f"{out}/entries")
-        # Progress: the greatest event time seen so far, kept per batch id.
-        if top.m is not None:
-            spark.createDataFrame([(batch_id, top.m)], "batch_id long, max_micros long") \
-                .write.mode("append").parquet(f"{out}/progress")
-        progress = sinks.read_if_exists(spark, f"{out}/progress")
-        if progress is None:
+        before = open_entries(spark, out, batch_id - 1)
+        # Epoch microseconds, so that no time zone is involved.
+        seen = before.where("device_id IS NULL").agg(F.max(F.unix_micros("ts"))).first()[0]
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        latest = max((t for t in (seen, newest) if t is not None), default=None)
+        if latest is None:
             return
         lateness = lateness_seconds * 1_000_000
-        now_max, prev_max = progress.agg(
-            F.max("max_micros"), F.max(F.when(F.col("batch_id") < batch_id, F.col("max_micros")))).first()
-        # Windows ending at or before the previous watermark were emitted by earlier
-        # batches, and entries for them are dropped as late, so only later ones are read.
-        since = None if prev_max is None else prev_max - lateness - config.WINDOW_SECONDS * 1_000_000
-        _emit(spark, out, dims, silos, now_max - lateness, since)
+        window_end = F.unix_micros(window_start(F.col("ts"))) + config.WINDOW_SECONDS * 1_000_000
+        fresh = batch.join(dims.select("device_id"), "device_id", "left_semi").select(*before.columns)
+        if seen is not None:
+            # Earlier batches have emitted these windows.
+            fresh = fresh.where(window_end > seen - lateness)
+        entries = before.where("device_id IS NOT NULL").unionByName(fresh)
+        closed = window_end <= latest - lateness
+        _emit(out, entries.where(closed), dims, silos)
+        clock = spark.range(1).select(F.timestamp_micros(F.lit(latest)).alias("ts"))
+        sinks.write_batch(entries.where(~closed).unionByName(clock, allowMissingColumns=True), f"{out}/open", batch_id)
     finally:
         batch.unpersist()
 
@@ -116,9 +115,17 @@ def start(spark: SparkSession, source: DataFrame, devices: DataFrame, silos: Dat
           decode_parallelism: int | None = None) -> StreamingQuery:
     """Start the summaries stream; devices and silos are static tables joined to each batch."""
     entries = entry_stream(source, lateness_seconds, decode_parallelism)
-    writer = entries.writeStream.foreachBatch(
-        lambda df, i: process_batch(df, i, out, devices, silos, lateness_seconds)) \
-        .option("checkpointLocation", checkpoint)
+    written: set[int] = set()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, batch_id, out, devices, silos, lateness_seconds)
+        written.add(batch_id)
+        # The batch before this one is needed until this one is committed, earlier ones aren't.
+        if batch_id - 2 in written:
+            sinks.remove_batch(spark, f"{out}/open", batch_id - 2)
+            written.remove(batch_id - 2)
+
+    writer = entries.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -128,8 +135,8 @@ def start(spark: SparkSession, source: DataFrame, devices: DataFrame, silos: Dat
 
 def close_open_windows(spark: SparkSession, out: str, devices: DataFrame, silos: DataFrame) -> None:
     """End of input: emit every window still open, from the entries the stream accepted."""
-    dims = device_dimension(devices, silos, ready_only=True)
-    _emit(spark, out, dims, silos, None, None)
+    left = open_entries(spark, out).where("device_id IS NOT NULL")
+    _emit(out, left, device_dimension(devices, silos, ready_only=True), silos)
 
 
 def summaries(spark: SparkSession, out: str) -> DataFrame:

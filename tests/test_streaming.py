@@ -10,6 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from granary import config
 from granary.operators import ingest, presence
 from granary.operators import history as H
 from granary.plans import summaries as S
@@ -111,6 +112,12 @@ def test_stream_summaries_equal_batch_where_nothing_was_late(spark, landed, sf00
     SS.start(spark, read_stream(spark, src, "envelope_log", 1), devices, silos, out, out + "/_ck").awaitTermination()
     _copy_parts(f"{landed}/staged", src, names[2:])
     SS.start(spark, read_stream(spark, src, "envelope_log", 1), devices, silos, out, out + "/_ck").awaitTermination()
+    # What is kept between batches covers the lateness bound, not the whole log.
+    kept = spark.read.parquet(f"{out}/open")
+    assert kept.select("batch_id").distinct().count() <= 4
+    last = SS.open_entries(spark, out)
+    latest, oldest = last.agg(F.max("ts"), F.min("ts")).first()
+    assert latest - oldest <= dt.timedelta(seconds=config.STREAM_LATENESS_SECONDS + config.WINDOW_SECONDS)
     SS.close_open_windows(spark, out, devices, silos)
     streamed = SS.summaries(spark, out)
     assert streamed.groupBy("device_id", "period_start").count().where("count > 1").count() == 0
@@ -196,6 +203,13 @@ def test_device_feed_keeps_late_records(spark, sf0001, tmp_path):
     SF.start(spark, read_stream(spark, str(tmp_path / "log"), "envelope_log", 1), str(tmp_path / "out"),
              str(tmp_path / "state")).awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == ingest.decode_envelopes(landed).count()
+    # The same files landing again publish nothing, and what is remembered is runs of offsets.
+    landed.coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+    SF.start(spark, read_stream(spark, str(tmp_path / "log"), "envelope_log", 1), str(tmp_path / "out"),
+             str(tmp_path / "state")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == ingest.decode_envelopes(landed).count()
+    runs = spark.read.parquet(str(tmp_path / "state" / "delivered"))
+    assert runs.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] >= landed.select("topic", "partition", "offset").distinct().count()
 
 
 def test_silent_fleet_goes_offline_and_a_stopped_snapshot_is_passed_over(spark, sf0001, tmp_path):
