@@ -12,7 +12,7 @@ def _usable_resistance(rs: Column) -> Column:
     return rs.isNotNull() & ~F.isnan(rs) & (rs > 0)
 
 
-def co2_log(rs: Column, r0: float = config.CO2_LOG_R0) -> Column:
+def co2_log(rs: Column, r0: float | Column = config.CO2_LOG_R0) -> Column:
     """MQ-135 log-log curve: 10 ^ ((log10(rs / r0) - 1.92) / -0.42), rounded to 2 places.
 
     Null for a missing, NaN, zero or negative resistance.
@@ -30,10 +30,14 @@ def co2_power(rs: Column, r0: float = config.CO2_POWER_R0) -> Column:
     return F.when(_usable_resistance(rs), F.round(ppm, 2))
 
 
+def finite(x: Column) -> Column:
+    """Whether ``x`` is a number: neither null nor NaN nor infinite."""
+    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
 def finite_or(x: Column, default: float = 0.0) -> Column:
     """``x`` when it is a finite number, else ``default`` (null, NaN and infinities replaced)."""
-    bad = x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    return F.when(bad, F.lit(default)).otherwise(x)
+    return F.when(finite(x), x).otherwise(F.lit(default))
 
 
 def shortest_decimal(x: Column) -> Column:

@@ -228,6 +228,16 @@ def send_alert_digests(alerts: DataFrame, silos: DataFrame, users: DataFrame, ou
     return fresh
 
 
+def export_companies(tables: dict[str, DataFrame], entries: DataFrame, out: str) -> DataFrame:
+    """Write all that each company owns to its own folder ``company_id=N`` under ``out``; returns what was written."""
+    from granary.operators import exports
+
+    records = exports.company_records(tables, entries)
+    # Few files per company, while a company with very many rows still spreads over many tasks.
+    by_owner = records.hint("rebalance", "company_id", "table_name")
+    return sinks.write_snapshot(by_owner, out, partition_by=["company_id", "table_name"]).select(*records.columns)
+
+
 def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Replay a batch of API write requests into new snapshots of the six catalog tables.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from granary import config
 from granary.operators import alerts as A
 from granary.operators import catalog as C
+from granary.operators import conditions as D
 from granary.operators import history as H
 from granary.operators import incidents as I
 from granary.operators import ingest
@@ -23,6 +24,7 @@ from granary.operators import model as M
 from granary.operators import presence as P
 from granary.operators import readings as R
 from granary.operators import risk as K
+from granary.operators import rollups
 from granary.operators import views as V
 from granary.operators import windows as W
 from granary.plans import jobs
@@ -733,7 +735,7 @@ def device_presence_stream(spark: SparkSession, base: str) -> DataFrame:
 def _published(spark: SparkSession, base: str, devices: DataFrame | None = None) -> DataFrame:
     source, out = _stream_of(spark, base, "envelope_log"), run_folder(spark, "device_feed")
     SF.start(spark, source, out, out + "-checkpoint", devices).awaitTermination()
-    schema = SF.feed_stream(source, devices).schema
+    schema = SF.feed_messages(source, devices).schema
     messages = sinks.read_if_exists(spark, out, schema)
     return (spark.createDataFrame([], schema) if messages is None else messages).select(
         "topic", "partition", "offset", "channel", "device_id", "broker_ts", "message")
@@ -754,3 +756,44 @@ def sensor_health(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     dims = S.device_dimension(t.devices, t.silos, ready_only=False)
     return W.sensor_health(S.entry_readings(_records(t), dims))
+
+
+# ------------------------------------------------------------ conditions over longer spans
+
+def calibrate_sensors(spark: SparkSession, base: str) -> DataFrame:
+    """Every gas sensor's clean-air constant from its own history, written as the calibration table."""
+    t = Tables(spark, base)
+    return sinks.write_snapshot(D.calibrate_sensors(_records(t), t.devices), run_folder(spark, "calibration"))
+
+
+def command_effect(spark: SparkSession, base: str) -> DataFrame:
+    """A device's conditions in the half hour before and after each command delivered to it."""
+    t = Tables(spark, base)
+    delivered = P.command_outbox(t.commands, _hellos(t)).where("accepted").select("command_id")
+    # Used twice: to choose the readings, and to meet them.
+    accepted = reliable_checkpoint(t.commands.join(delivered, "command_id", "left_semi"))
+    return D.command_effect(accepted, _records(t))
+
+
+def limit_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """How soon each device's temperature or humidity reaches its silo's maximum if the last hour's trend goes on."""
+    t = Tables(spark, base)
+    return D.limit_forecast(_records(t), t.devices, t.silos, RETENTION_AS_OF)
+
+
+def silo_blackouts(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches in which no device of a silo in use sent a usable reading, so that no alert could fire."""
+    t = Tables(spark, base)
+    return D.silo_blackouts(_records(t), t.devices, t.silos, SPAN_START, RETENTION_AS_OF)
+
+
+def summary_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Stored summaries rolled up to hours and days per silo, written as the rollup table."""
+    rolled = rollups.summary_rollup(Tables(spark, base).summaries)
+    return sinks.write_snapshot(rolled, run_folder(spark, "summary_rollup"), partition_by=["period"]).select(*rolled.columns)
+
+
+def company_export(spark: SparkSession, base: str) -> DataFrame:
+    """Everything stored about each company, in a folder per company; returns the catalog rows of all of them."""
+    t = Tables(spark, base)
+    return jobs.export_companies(_catalog(t), _history(t), run_folder(spark, "company_export")).where("table_name != 'history'")
