@@ -38,7 +38,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, owner = t.hashes(), t.owner
     pairs, pair_keys = t.windows(words, 2)
     skips, _ = t.windows(words, 3)
-    skip_keys = mix(words[skips] * np.uint64(WORD_BASE) + words[skips + 2])
+    # Mixed first, so that no skip-gram shares the number of a word pair.
+    skip_keys = mix(mix(words[skips]) + words[skips + 2] * np.uint64(WORD_BASE))
     number = np.concatenate((mix(words), pair_keys, skip_keys)) >> np.uint64(64 - FEATURE_BITS)
     of = np.concatenate((owner, owner[pairs], owner[skips])).astype(np.uint64)
     both = np.unique((of << np.uint64(FEATURE_BITS)) | number)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from granary.llm.toxicity import fit, score_texts, toxicity, train
+from granary.llm.toxicity import L1, L2, PASSES, RATE, SMOOTHING, features, fit, score_texts, toxicity, train
 
 
 def _rows(n, seed):
@@ -57,3 +59,47 @@ def test_held_out_documents(spark, sf001):
     clean = [r.score for r in rows if not labels[r.doc_id]]
     ahead = sum((a > b) + 0.5 * (a == b) for a in toxic for b in clean) / (len(toxic) * len(clean))
     assert ahead > 0.95
+
+
+def _plain_fit(rows, labels):
+    """The same learning rule with dictionaries, one feature at a time."""
+    pull, squares = {}, {}
+
+    def weight(f):
+        z = pull.get(f, 0.0)
+        if abs(z) <= L1:
+            return 0.0
+        return -(z - math.copysign(L1, z)) / ((SMOOTHING + math.sqrt(squares[f])) / RATE + L2)
+
+    share = (sum(labels) + 0.5) / (len(labels) + 2)
+    bias = math.log(share / (1 - share))
+    for k in range(PASSES):
+        for i in np.random.default_rng(k).permutation(len(rows)):
+            weights = {f: weight(f) for f in rows[i]}
+            error = 1 / (1 + math.exp(-bias - sum(weights.values()))) - labels[i]
+            for f, w in weights.items():
+                before = squares.get(f, 0.0)
+                squares[f] = before + error * error
+                pull[f] = pull.get(f, 0.0) + error - (math.sqrt(squares[f]) - math.sqrt(before)) / RATE * w
+    return bias, {f: w for f in pull if (w := weight(f))}
+
+
+def test_fit_equals_plain_version():
+    rng = random.Random(5)
+    rows = [sorted(rng.sample(range(40), rng.randint(0, 12))) for _ in range(300)]
+    labels = [float(3 in r or (7 in r and rng.random() < 0.8)) for r in rows]
+    bias, weights = fit([np.array(r, int) for r in rows], np.array(labels))
+    plain_bias, plain = _plain_fit(rows, labels)
+    assert bias == pytest.approx(plain_bias) and plain
+    assert {int(f) for f in np.flatnonzero(weights)} == plain.keys()
+    assert all(weights[f] == pytest.approx(w, rel=1e-6) for f, w in plain.items())
+
+
+def test_features_are_distinct_words_pairs_and_skips():
+    """Texts made up for the test: one with repeats, odd spaces and capitals, one word, and none."""
+    texts = ["You  are\tyou are NOT you", "one", "", None, "a b a b a b"]
+    of, _ = features(pa.array(texts, pa.string()))
+    for i, text in enumerate(texts):
+        w = (text or "").lower().split()
+        present = {(x,) for x in w} | set(zip(w, w[1:])) | {(a, "skip", b) for a, b in zip(w, w[2:])}
+        assert (of == i).sum() == len(present)
