@@ -33,13 +33,15 @@ HELD_OUT = (5, 0)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the number of each feature present, every one once per text."""
+    """The text and the number of each feature present, every one once per text.
+
+    A skip-gram "a ... b" has the number of the word pair "b a".
+    """
     t = Texts(texts, lower=True)
     words, owner = t.hashes(), t.owner
     pairs, pair_keys = t.windows(words, 2)
     skips, _ = t.windows(words, 3)
-    # Mixed first, so that no skip-gram shares the number of a word pair.
-    skip_keys = mix(mix(words[skips]) + words[skips + 2] * np.uint64(WORD_BASE))
+    skip_keys = mix(words[skips] * np.uint64(WORD_BASE) + words[skips + 2])
     number = np.concatenate((mix(words), pair_keys, skip_keys)) >> np.uint64(64 - FEATURE_BITS)
     of = np.concatenate((owner, owner[pairs], owner[skips])).astype(np.uint64)
     both = np.unique((of << np.uint64(FEATURE_BITS)) | number)

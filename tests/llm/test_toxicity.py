@@ -95,11 +95,11 @@ def test_fit_equals_plain_version():
     assert all(weights[f] == pytest.approx(w, rel=1e-6) for f, w in plain.items())
 
 
-def test_features_are_distinct_words_pairs_and_skips():
+def test_features_are_words_pairs_and_skips():
     """Texts made up for the test: one with repeats, odd spaces and capitals, one word, and none."""
     texts = ["You  are\tyou are NOT you", "one", "", None, "a b a b a b"]
     of, _ = features(pa.array(texts, pa.string()))
     for i, text in enumerate(texts):
         w = (text or "").lower().split()
-        present = {(x,) for x in w} | set(zip(w, w[1:])) | {(a, "skip", b) for a, b in zip(w, w[2:])}
+        present = {(x,) for x in w} | set(zip(w, w[1:])) | {(b, a) for a, b in zip(w, w[2:])}
         assert (of == i).sum() == len(present)
