@@ -46,7 +46,7 @@ def _checked(api_requests: DataFrame, entity: str, tables: dict[str, DataFrame])
         .when(F.array_contains("reasons", "unknown_parent"), "parent"))
 
 
-def _values(fields: dict[str, str], value: str, given: str | None = None):
+def unique_values(fields: dict[str, str], value: str, given: str | None = None):
     """(field, value) of every unique field, those that are not ``given`` left out."""
     pairs = [F.struct(F.lit(f).alias("field"), F.col(value.format(f=f, c=c)).alias("value")) for f, c in fields.items()]
     if given:
@@ -75,22 +75,31 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(taken, pa.bool_())], ["request_id", "clash"])
 
 
-def clashes(requests: DataFrame, table: DataFrame, fields: dict[str, str], folder: str) -> DataFrame:
-    """``clash`` of every request that sets one of the unique ``fields``, in arrival order."""
-    asked = requests.select("request_id", "received_at", F.col("_target").alias("row"), _values(fields, "f_{f}", "s_{f}").alias("values")) \
-        .where(F.size("values") > 0)
-    named = table.select(F.col("id").alias("row"), _values(fields, "{c}").alias("values"))
+def rivals(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """``row`` of those ``rows`` that hold a value which ``asked`` wants."""
     wanted = asked.select(F.explode("values").alias("value")).distinct()
-    rivals = named.select("row", F.explode("values").alias("value")).join(wanted, "value", "left_semi").select("row")
-    stored = named.join(rivals.unionByName(asked.select("row")).distinct(), "row", "left_semi")
-    events = stored.select(F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"), "row", "values") \
-        .unionByName(asked)
+    return rows.select("row", F.explode("values").alias("value")).join(wanted, "value", "left_semi").select("row")
+
+
+def tied(events: DataFrame, folder: str) -> DataFrame:
+    """``events`` with the ``component`` of those that meet in a ``row`` or in one of their ``values``."""
     node = F.concat(F.lit("row "), F.col("row").cast("string"))
     ties = events.select(node.alias("a"), F.explode("values").alias("v")) \
         .select("a", F.concat(F.lit("value "), F.col("v.field"), F.lit(" "), F.col("v.value")).alias("b"))
     groups = connected(ties, folder)
     # The smallest node of a group is not listed with it.
-    placed = events.withColumn("node", node).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return events.withColumn("node", node).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
+
+
+def clashes(requests: DataFrame, table: DataFrame, fields: dict[str, str], folder: str) -> DataFrame:
+    """``clash`` of every request that sets one of the unique ``fields``, in arrival order."""
+    asked = requests.select("request_id", "received_at", F.col("_target").alias("row"), unique_values(fields, "f_{f}", "s_{f}").alias("values")) \
+        .where(F.size("values") > 0)
+    named = table.select(F.col("id").alias("row"), unique_values(fields, "{c}").alias("values"))
+    stored = named.join(rivals(named, asked).unionByName(asked.select("row")).distinct(), "row", "left_semi")
+    events = stored.select(F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("timestamp").alias("received_at"), "row", "values") \
+        .unionByName(asked)
+    placed = tied(events, folder)
     ordered = placed.repartition("component").sortWithinPartitions("component", F.col("received_at").asc_nulls_first(), "request_id")
     return ordered.select("component", "request_id", "row", "values").mapInArrow(_replay, "request_id long, clash boolean")
 

@@ -239,118 +239,17 @@ def export_companies(tables: dict[str, DataFrame], entries: DataFrame, out: str)
 
 
 def apply_api_requests(api_requests: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
-    """Replay a batch of API write requests into new snapshots of the six catalog tables.
-
-    Requests are applied by phase, each phase in arrival order: creates
-    (companies, then users and silos, then devices, alerts and summaries, so
-    that parents created in the batch are visible to later phases), then
-    updates, then deletes with their cascades. The six snapshots are written
-    under ``out``; the returned report has one row per request with its
-    status ('applied' or 'rejected') and the reasons.
+    """Replay a batch of API write requests, in arrival order, into new snapshots of the six catalog tables.
+
+    Snapshots, the report and the events for company rooms are written under ``out``.
+    Returns the report: one row per request with its status ('applied' or 'rejected')
+    and the reasons.
     """
-    from granary.operators import catalog as C
+    from granary.operators.replay import replay
 
-    report = []
-
-    def note(df: DataFrame, ok: str, entity_action: tuple[str, str]) -> None:
-        entity, action = entity_action
-        report.append(df.select("request_id", F.lit(entity).alias("entity"), F.lit(action).alias("action"),
-                                F.when(F.col(ok), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-                                F.col("reasons")))
-
-    t = dict(tables)
-    comp = reliable_checkpoint(C.create_companies(api_requests, t["companies"]))
-    note(comp, "accepted", ("companies", "create"))
-    t["companies"] = t["companies"].unionByName(comp.where("accepted").select(
-        "id", "name", "cnpj", "description", "address", "created_at", F.col("created_at").alias("updated_at")))
-
-    users = reliable_checkpoint(C.create_users(api_requests, t["users"], t["companies"]))
-    note(users, "accepted", ("users", "create"))
-    t["users"] = t["users"].unionByName(users.where("accepted").select(
-        "id", "company_id", "name", "email", F.col("password_hash").alias("password"), "role", "mfa",
-        "mfa_secret", "mfa_enabled_at", "created_at", F.col("created_at").alias("updated_at")))
-
-    silos = reliable_checkpoint(C.create_silos(api_requests, t["silos"], t["companies"]))
-    note(silos, "accepted", ("silos", "create"))
-    t["silos"] = t["silos"].unionByName(silos.where("accepted").select(
-        "id", "company_id", "name", "description", "grain", "in_use", "max_temperature", "min_temperature",
-        "max_humidity", "min_humidity", "max_air_quality", "min_air_quality", "created_at",
-        F.col("created_at").alias("updated_at")))
-
-    devs = reliable_checkpoint(C.create_devices(api_requests, t["devices"], t["silos"]))
-    note(devs, "accepted", ("devices", "create"))
-    final = devs.where("accepted").groupBy("device_id").agg(
-        F.max_by(F.struct("name", "silo_id", "received_at"), F.struct("received_at", "request_id")).alias("_l"),
-        F.min("received_at").alias("_first"))
-    d = t["devices"].join(final.withColumnRenamed("device_id", "id"), "id", "full")
-    t["devices"] = d.select(
-        "id", F.when(F.col("_l").isNotNull(), F.col("_l.silo_id")).otherwise(F.col("silo_id")).alias("silo_id"),
-        F.coalesce(F.col("_l.name"), F.col("name")).alias("name"),
-        F.coalesce("is_online", F.lit(False)).alias("is_online"), "last_seen_at",
-        F.coalesce("created_at", "_first").alias("created_at"),
-        F.coalesce(F.col("_l.received_at"), F.col("updated_at")).alias("updated_at"))
-
-    alerts = reliable_checkpoint(C.create_alerts(api_requests, t["alerts"], t["silos"]))
-    note(alerts, "accepted", ("alerts", "create"))
-    t["alerts"] = t["alerts"].unionByName(alerts.where("accepted").select(
-        "id", "silo_id", "type", "level", "current_value", "email_sent", "message", "created_at",
-        F.col("created_at").alias("updated_at")))
-
-    posted = post_summaries(api_requests, t["summaries"], t["silos"], t["alerts"], f"{out}/posted")
-    note(posted, "accepted", ("data-process", "create"))
-    t |= {name: api_requests.sparkSession.read.parquet(f"{out}/posted/{name}") for name in ("summaries", "alerts")}
-
-    silo_updates = C.patch_requests(api_requests, "silos", t["silos"], t["companies"])
-    note(silo_updates, "applied", ("silos", "update"))
-    t["silos"] = reliable_checkpoint(C.patch_rows(api_requests, "silos", t["silos"], t["companies"]))
-    updates = apply_updates(api_requests, t, f"{out}/updated")
-    report.append(updates.select("request_id", "entity", F.lit("update").alias("action"),
-                                 F.when(F.col("applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-                                 F.array_compact(F.array("reason")).alias("reasons")))
-    t |= {name: api_requests.sparkSession.read.parquet(f"{out}/updated/{name}") for name in ("companies", "users", "alerts", "summaries")}
-    device_updates = api_requests.where((F.col("entity") == "devices") & (F.col("action") == "update"))
-    report.append(device_updates.select("request_id", "entity", "action", F.lit("rejected").alias("status"),
-                                        F.array(F.lit("no_route")).alias("reasons")))
-
-    deleted = reliable_checkpoint(C.delete_rows(api_requests, t))
-    report.append(deleted.select("request_id", "entity", F.lit("delete").alias("action"),
-                                 F.when(F.col("deleted"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-                                 F.when(F.col("deleted"), F.array().cast("array<string>"))
-                                 .otherwise(F.array(F.lit("unknown_target"))).alias("reasons")))
-    for entity, name in (("alerts", "alerts"), ("data-process", "summaries"), ("users", "users")):
-        gone = deleted.where(F.col("deleted") & (F.col("entity") == entity)).select(F.col("row_id").alias("id"))
-        t[name] = t[name].join(gone, "id", "left_anti")
-    dev_del = api_requests.where((F.col("entity") == "devices") & (F.col("action") == "delete"))
-    hit = dev_del.join(t["devices"].select(F.col("id").alias("target_id"), F.lit(True).alias("_hit")),
-                       "target_id", "left")
-    first = hit.where(F.col("_hit").isNotNull()).groupBy("target_id").agg(
-        F.min(F.struct("received_at", "request_id")).alias("_first"))
-    hit = hit.join(first, "target_id", "left")
-    dev_ok = F.coalesce(F.struct("received_at", "request_id") == F.col("_first"), F.lit(False))
-    report.append(hit.select("request_id", "entity", "action",
-                             F.when(dev_ok, F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-                             F.when(dev_ok, F.array().cast("array<string>"))
-                             .otherwise(F.array(F.lit("unknown_target"))).alias("reasons")))
-    t["devices"] = t["devices"].join(dev_del.select(F.col("target_id").alias("id")), "id", "left_anti")
-
-    affected = reliable_checkpoint(C.cascade_delete(api_requests, t))
-    causes = affected.groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
-    casc = api_requests.where((F.col("action") == "delete") & F.col("entity").isin("companies", "silos")) \
-        .join(causes, "request_id", "left")
-    report.append(casc.select("request_id", "entity", "action",
-                              F.when(F.col("_n").isNotNull(), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-                              F.when(F.col("_n").isNotNull(), F.array().cast("array<string>"))
-                              .otherwise(F.array(F.lit("unknown_target"))).alias("reasons")))
-    for name, snap in C.apply_cascades(t, affected).items():
-        snap.write.mode("overwrite").parquet(f"{out}/{name}")
-
-    result = report[0]
-    for r in report[1:]:
-        result = result.unionByName(r)
-    known = api_requests.where(F.col("entity").isin(*C.ENTITY_TABLE) & F.col("action").isin("create", "update", "delete"))
-    unknown = api_requests.join(known.select("request_id"), "request_id", "left_anti").select(
-        "request_id", "entity", "action", F.lit("rejected").alias("status"),
-        F.array(F.lit("unknown_route")).alias("reasons"))
-    result = result.unionByName(unknown)
-    result.write.mode("overwrite").parquet(f"{out}/request_report")
-    return result.sparkSession.read.parquet(f"{out}/request_report")
+    snapshots, report, events = replay(api_requests, tables, f"{out}/steps")
+    events = events.withColumn("event_key", F.concat_ws("/", "request_id", "event", "alert_type"))
+    sinks.append_new_keys(events, f"{out}/rooms", ["room", "event_key"], partition_by=["room"])
+    for name, snapshot in snapshots.items():
+        sinks.write_snapshot(snapshot, f"{out}/{name}")
+    return sinks.write_snapshot(report, f"{out}/request_report")

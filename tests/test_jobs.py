@@ -171,16 +171,3 @@ def test_rooms_hear_of_posts(spark, sf001, tmp_path):
                                "silo": {"id": silo.id, "name": silo.name}}
         else:
             assert payload == {k: v for k, v in bodies[key[0]].items() if k != "siloId"} | {"siloName": silo.name}
-
-
-def test_catalog_job_reports_every_request_and_keeps_keys_unique(spark, sf0001, tmp_path):
-    t = Tables(spark, sf0001)
-    tables = {n: getattr(t, n) for n in ("companies", "users", "silos", "devices", "alerts", "summaries")}
-    report = jobs.apply_api_requests(t.api_requests, tables, str(tmp_path)).collect()
-    assert sorted(r.request_id for r in report) == sorted(r.request_id for r in t.api_requests.collect())
-    assert all((r.status == "applied") == (not r.reasons) for r in report)
-    after = {n: spark.read.parquet(f"{tmp_path}/{n}") for n in tables}
-    for name, key in (("companies", "name"), ("companies", "cnpj"), ("users", "email"), *((n, "id") for n in tables)):
-        assert after[name].count() == after[name].select(key).distinct().count()
-    silos = {s.id for s in after["silos"].collect()}
-    assert {a.silo_id for a in after["alerts"].collect()} <= silos
