@@ -1,7 +1,8 @@
 """Mixing sources to target shares of words by entropy balancing.
 
 Of all document rates that give every source its target number of words, entropy
-balancing takes those closest to the given base rates. Its convex dual has one
+balancing takes those closest to given base rates, by default those that prefer longer
+documents: one of 64 words starts at half the rate of a very long one. Its convex dual has one
 multiplier per source, and a document's rate is its base rate times the
 exponential of its source's multiplier, up to the most copies allowed. Newton
 steps find the multipliers from sums that Spark aggregates over all documents.
@@ -17,7 +18,7 @@ depends on partitions or their order, so reruns agree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,12 +34,19 @@ TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 THRESHOLD_STEPS = 4096
 REPAIRS = 3
+HALF_RATE_WORDS = 64
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def length_rate(size: Column) -> Column:
+    """Base rate of a document of ``size`` words, equal for all sizes between two powers of two."""
+    least = F.pow(F.lit(2.0), F.length(F.bin(size)) - 1)
+    return least / (least + HALF_RATE_WORDS)
+
+
 def share_out(sources: DataFrame, weights: Sequence[float], total_share: float, cap: float, folder: str) -> DataFrame:
     """Targets for rows of ``source`` and ``source_size``.
 
@@ -97,26 +105,29 @@ def multipliers(classes: DataFrame, targets: DataFrame, cap: float, folder: str,
 
 @dataclass
 class Mix:
-    """What decides over copies: per source a multiplier and a threshold, and single corrected documents."""
+    """What decides over copies: base rates by size, per source a multiplier and a threshold, and single corrected documents."""
 
     sources: DataFrame
     repairs: DataFrame
     cap: int
+    base: Callable[[Column], Column]
+
+    def copies(self, docs: DataFrame, size: Column | None = None) -> DataFrame:
+        """``docs`` (``doc_id``, ``source`` and others) with ``_copies``, and ``_target`` of their source.
 
-    def copies(self, docs: DataFrame, base: Column | None = None) -> DataFrame:
-        """``docs`` (``doc_id``, ``source`` and others) with ``_copies``, and ``_target`` of their source."""
+        ``size`` gives a document's words; without it, ``docs`` have a column of that name.
+        """
         own = self.sources.select(*[F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "tilt", "threshold")])
         fix = self.repairs.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("change").alias("_change"))
         rated = docs.join(sent(own), F.col("source").eqNullSafe(F.col("_source")), "left") \
-            .withColumn("_rate", _rate(base, self.cap))
+            .withColumn("_rate", _rate(self.base(F.col("size") if size is None else size), self.cap))
         chosen = F.floor("_rate") + F.when(_place(F.col("doc_id"), F.col("_rate")) < F.col("_threshold"), 1).otherwise(0)
         return rated.join(sent(fix), F.col("doc_id") == F.col("_doc"), "left").withColumn(
             "_copies", F.greatest(F.lit(0), F.least(F.lit(self.cap), chosen + F.coalesce("_change", F.lit(0)))).cast("int")) \
             .drop("_source", "_tilt", "_threshold", "_rate", "_doc", "_change")
 
 
-def _rate(base: Column | None, cap: int) -> Column:
-    base = F.lit(1.0) if base is None else base
+def _rate(base: Column, cap: int) -> Column:
     return F.coalesce(F.least(base * F.exp("_tilt"), F.lit(float(cap))), F.lit(0.0))
 
 
@@ -127,21 +138,22 @@ def _place(doc_id: Column, rate: Column) -> Column:
     return F.when(part > 1e-9, at / part)
 
 
-def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_COPIES, base: Column | None = None) -> Mix:
+def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_COPIES,
+            base: Callable[[Column], Column] = length_rate) -> Mix:
     """Rates and copies that give each source its target number of words.
 
-    ``sizes`` holds ``doc_id``, ``source`` and ``size``, and what ``base`` (default 1) reads.
+    ``sizes`` holds ``doc_id``, ``source`` and ``size``; ``base`` turns a size into a base rate, with few distinct values.
     """
     spark = sizes.sparkSession
-    classes = sizes.groupBy("source", (F.lit(1.0) if base is None else base).alias("base")).agg(F.sum("size").alias("size"))
+    classes = sizes.groupBy("source", base(F.col("size")).alias("base")).agg(F.sum("size").alias("size"))
     sources = multipliers(classes, targets, cap, f"{folder}/newton")
     none = spark.createDataFrame([], f"doc_id {sizes.schema['doc_id'].dataType.simpleString()}, change int")
-    start = Mix(saved(sources.withColumn("threshold", F.lit(0.0)), f"{folder}/rates"), none, cap)
+    start = Mix(saved(sources.withColumn("threshold", F.lit(0.0)), f"{folder}/rates"), none, cap, base)
 
     # Words by source and place: the threshold lies where the words of places before it reach what is missing.
     own = start.sources.withColumnRenamed("source", "_source")
     placed = sizes.join(sent(own.select("_source", F.col("tilt").alias("_tilt"))), F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("_rate", _rate(base, cap)) \
+        .withColumn("_rate", _rate(base(F.col("size")), cap)) \
         .withColumn("_step", F.floor(_place(F.col("doc_id"), F.col("_rate")) * (THRESHOLD_STEPS // 2)))
     steps = placed.groupBy("source", F.when(F.col("_step") < THRESHOLD_STEPS, F.col("_step")).alias("step")).agg(
         F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("_rate")).alias("sure"))
@@ -157,9 +169,9 @@ def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_CO
         best.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
         .select("source", "source_size", "target", "tilt", threshold.alias("threshold")), f"{folder}/thresholds")
 
-    mix = Mix(sources, none, cap)
+    mix = Mix(sources, none, cap, base)
     for k in range(REPAIRS):
-        now = mix.copies(sizes, base)
+        now = mix.copies(sizes)
         short = now.groupBy("source").agg((F.max("_target") - F.sum(F.col("size") * F.col("_copies"))).alias("short")) \
             .withColumnRenamed("source", "_source")
         left = F.abs(F.abs("short") - F.col("size"))
@@ -168,7 +180,7 @@ def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_CO
             .where(can & (left < F.abs("short")) & F.col("doc_id").isNotNull()) \
             .groupBy("source").agg(F.min_by(F.struct("doc_id", F.signum("short").cast("int").alias("change")),
                                             F.struct(left, "doc_id")).alias("best")).select("best.*")
-        mix = Mix(sources, mix.repairs.unionByName(saved(repair, f"{folder}/repair-{k}")), cap)
+        mix = Mix(sources, mix.repairs.unionByName(saved(repair, f"{folder}/repair-{k}")), cap, base)
     return mix
 
 
@@ -185,7 +197,7 @@ def mixed_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the mix takes it."""
     _, mix = mix_documents(docs)
     names = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source")}
-    taken = mix.copies(docs.withColumnsRenamed(names)).where("_copies > 0")
+    taken = mix.copies(docs.withColumnsRenamed(names), word_count(F.col(names["text"]))).where("_copies > 0")
     rows = taken.select("doc_id", "source", *names.values(), F.explode(F.sequence(F.lit(1), "_copies")))
     return rows.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 

@@ -50,6 +50,16 @@ def test_words_come_near_targets(docs):
     assert again == {r.doc_id: r._copies for r in rows}
 
 
+def test_rates_follow_their_length_and_one_multiplier(docs):
+    sizes, mix = mix_documents(docs)
+    tilt = {r.source: r.tilt for r in mix.sources.collect()}
+    rows = [r for r in mix.copies(sizes).collect() if r.source == "a" and r.size]
+    for low, high in ((32, 64), (128, 256), (256, 512)):
+        group = [r for r in rows if low <= r.size < high]
+        rate = min(2, low / (low + 64) * math.exp(tilt["a"]))
+        assert sum(r._copies for r in group) / len(group) == pytest.approx(rate, abs=0.12)
+
+
 def test_rows_are_repeated(docs, spark):
     out = mixed_rows(docs)
     assert out.columns == docs.columns
