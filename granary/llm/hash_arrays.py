@@ -7,7 +7,8 @@ can then look keys up without holding the arrays in its own memory: pages are re
 as needed and shared between the workers of a machine.
 
 The shared folder must be mounted on all machines. The number of ranges follows
-the size of the corpus, so each one stays small. A file is written under another
+the size of the corpus, so each one stays small. A range is one file, which is closed
+once it is mapped, so a worker can use thousands of them. A file is written under another
 name first, so a task that is repeated after a failure leaves the same arrays.
 """
 
@@ -30,6 +31,8 @@ GATHERED_KEYS = 2_000_000
 LEAST_BITS = 6
 #: Ranges that one task merges, one after the other, so that its input doesn't grow with the corpus.
 RANGES_PER_TASK = 4
+#: Ranges that a worker keeps mapped; Linux allows a process 65,530 mappings by default.
+MAPPED_RANGES = 1 << 14
 
 
 def mounted(folder: str) -> str:
@@ -157,10 +160,11 @@ def store(pieces: DataFrame, columns: dict[str, str], folder: str, bits: int,
         if kind in short:
             arrays |= {"keys": (arrays["keys"] >> np.uint64(16)).astype(np.uint32), "ends": arrays["keys"].astype(np.uint16)}
         os.makedirs(folder, exist_ok=True)
-        for name, array in arrays.items():
-            draft = f"{folder}/.{uuid.uuid4().hex}.npy"
-            np.save(draft, array)
-            os.replace(draft, f"{folder}/{kind}-{number}-{name}.npy")
+        stored = pa.RecordBatch.from_arrays([pa.array(a) for a in arrays.values()], list(arrays))
+        draft = f"{folder}/.{uuid.uuid4().hex}.arrow"
+        with pa.OSFile(draft, "wb") as file, pa.ipc.new_file(file, stored.schema) as out:
+            out.write(stored)
+        os.replace(draft, f"{folder}/{kind}-{number}.arrow")
         return pd.DataFrame({"kind": [kind], "range": [number], **{n: [float(found[n])] for n in names}})
 
     dealt = pieces.repartition(max(1, (1 << bits) // RANGES_PER_TASK), "kind", "range")
@@ -178,18 +182,19 @@ class HashArrays:
         self.folder, self.kind, self.bits, self.columns = folder, kind, bits, columns
         self.open: dict[int, dict[str, np.ndarray] | None] = {}
 
-    def _load(self, number: int, column: str) -> np.ndarray:
-        return np.load(f"{self.folder}/{self.kind}-{number}-{column}.npy", mmap_mode="r")
-
     def _range(self, number: int) -> dict[str, np.ndarray] | None:
         if number not in self.open:
-            keys = f"{self.folder}/{self.kind}-{number}-keys.npy"
+            if len(self.open) >= MAPPED_RANGES:
+                self.open.clear()
+            path = f"{self.folder}/{self.kind}-{number}.arrow"
             self.open[number] = None
-            if os.path.exists(keys) and os.path.getsize(keys) > 128:
-                arrays = {c: self._load(number, c) for c in ("keys", *self.columns)}
-                if arrays["keys"].dtype == np.uint32:
-                    arrays["ends"] = self._load(number, "ends")
-                self.open[number] = arrays
+            if os.path.exists(path):
+                # The arrays keep the mapping alive; the file itself needn't stay open.
+                with pa.memory_map(path) as file:
+                    stored = pa.ipc.open_file(file).get_batch(0)
+                if stored.num_rows:
+                    names = ["keys", *self.columns, *(["ends"] if "ends" in stored.schema.names else [])]
+                    self.open[number] = {c: stored.column(c).to_numpy() for c in names}
         return self.open[number]
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
