@@ -23,7 +23,8 @@ RECORD = ["topic", "partition", "offset"]
 
 def feed_messages(records: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     """Channel messages of landed envelope records, each record once."""
-    valid = ingest.classify_records(records.dropDuplicates(RECORD)).where(F.col("reason").isNull())
+    decoded = ingest.classify_records(records.dropDuplicates(RECORD), fields=["device_id"])
+    valid = decoded.where(F.col("reason").isNull())
     return H.device_feed(valid, devices)
 
 

@@ -87,3 +87,14 @@ def test_objects_are_edited_at_their_top_level(spark):
         pairs = json.loads(row.out, object_pairs_hook=list)
         assert [k for k, _ in pairs].count("co2_ppm") == 1
         assert json.loads(row.out) == json.loads(row.t) | {"co2_ppm": 1.5}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_feed_decodes_only_what_it_publishes(spark, sf0001):
+    from granary.streaming.feed import feed_messages
+
+    plan = _plan(feed_messages(read_table(spark, sf0001, "envelope_log")))
+    assert "$.device_id" in plan and "$.payload" not in plan and "$.timestamp" not in plan
