@@ -98,3 +98,11 @@ def test_feed_decodes_only_what_it_publishes(spark, sf0001):
 
     plan = _plan(feed_messages(read_table(spark, sf0001, "envelope_log")))
     assert "$.device_id" in plan and "$.payload" not in plan and "$.timestamp" not in plan
+
+
+def test_text_of_a_value_is_captured_once(spark):
+    plan = _plan(spark.createDataFrame([('{"a": NaN}',)], "t string").select(J.restore_non_finite(F.get_json_object("t", "$.a")).alias("x")))
+    assert plan.count("get_json_object(") == 1
+    marked = [(f'{J.NON_FINITE_MARK}-Infinity', "-Infinity"), (f'[1,"{J.NON_FINITE_MARK}NaN"]', '[1,NaN]'), ('"NaN"', '"NaN"')]
+    out = spark.createDataFrame(marked, "t string, want string").select(J.restore_non_finite(F.col("t")).alias("t"), "want").collect()
+    assert [r.t for r in out] == [r.want for r in out]
