@@ -106,3 +106,9 @@ def test_text_of_a_value_is_captured_once(spark):
     marked = [(f'{J.NON_FINITE_MARK}-Infinity', "-Infinity"), (f'[1,"{J.NON_FINITE_MARK}NaN"]', '[1,NaN]'), ('"NaN"', '"NaN"')]
     out = spark.createDataFrame(marked, "t string, want string").select(J.restore_non_finite(F.col("t")).alias("t"), "want").collect()
     assert [r.t for r in out] == [r.want for r in out]
+
+
+@pytest.mark.parametrize("name", ["payload"])
+def test_decode_takes_each_field_out_once(spark, sf0001, name):
+    plan = _plan(ingest.classify_records(read_table(spark, sf0001, "envelope_log")))
+    assert plan.count(f"$.{name}") == 1
