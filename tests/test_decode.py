@@ -108,7 +108,7 @@ def test_text_of_a_value_is_captured_once(spark):
     assert [r.t for r in out] == [r.want for r in out]
 
 
-@pytest.mark.parametrize("name", ["payload"])
+@pytest.mark.parametrize("name", ["payload", "timestamp"])
 def test_decode_takes_each_field_out_once(spark, sf0001, name):
     plan = _plan(ingest.classify_records(read_table(spark, sf0001, "envelope_log")))
     assert plan.count(f"$.{name}") == 1
