@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import string
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
@@ -43,46 +44,54 @@ LENGTH_STEP = 8
 #: The linear program's inverse is computed anew after so many changes.
 REFRESHED = 100
 
-_CORE = re.compile(r"(.*?)([!-/:-@\[-`{-~]*)", re.DOTALL)
+#: Places where words leave a mark, to tell the second time that a word comes from the first.
+MET_MARKS = 1 << 22
 
 
 class WordIds(dict):
-    """Token ids of each word met so far, as little-endian 32-bit integers.
+    """Token ids of words that came more than once, as little-endian 32-bit integers.
 
     The vocabulary drops white space and never joins words across it, so the ids
-    of a text are those of its words in turn.
+    of a text are those of its words in turn. Most distinct words of a corpus come
+    once; they are not kept, which more than halves a worker's memory.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = open_tokenizer(vocabulary)
         self.merge = self.tokenizer.model.tokenize
-        self.special = [s.encode() for s in added_tokens(vocabulary)]
+        self.special = re.compile("|".join(map(re.escape, added_tokens(vocabulary))) or "(?!)")
+        self.met = bytearray(MET_MARKS)
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _merged(self, text: str) -> bytes:
-        plain = unicodedata.normalize("NFC", text).lower()
+        plain = text if text.isascii() else unicodedata.normalize("NFC", text).lower()
         # A word of Latin letters is one pre-token; its letters are merged directly.
         if plain.isalpha() and max(plain) < "ɐ":
-            return np.array([t.id for t in self.merge(as_letters(plain))], "<u4").tobytes()
+            return np.array([t.id for t in self.merge(plain if plain.isascii() else as_letters(plain))], "<u4").tobytes()
         return self._library(text)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > CACHE_UNITS:
-            self.clear()
-        text = word.decode()
-        core, marks = _CORE.fullmatch(text).groups()
+    def _ids(self, text: str) -> bytes:
+        core = text.rstrip(string.punctuation)
         plain = core.lower() if core.isascii() and core.isalpha() else core
-        if any(s in word for s in self.special) or not core.lower()[-1:].isalpha():
-            ids = self._library(text)
-        elif plain != text:
+        if not core.lower()[-1:].isalpha() or self.special.search(text):
+            return self._library(text)
+        if plain != text:
             # Capitals and marks behind a word share the ids of the word itself.
-            ids = self[plain.encode()] + (self[marks.encode()] if marks else b"")
-        else:
-            ids = self._merged(text)
-        self[word] = ids
+            marks = text[len(core):]
+            return self[plain.encode()] + (self[marks.encode()] if marks else b"")
+        return self._merged(text)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._ids(word.decode())
+        mark = hash(word) % MET_MARKS
+        if self.met[mark]:
+            if len(self) > CACHE_UNITS:
+                self.clear()
+            self[word] = ids
+        self.met[mark] = 1
         return ids
 
     def encode(self, text: str | None) -> bytes:

@@ -27,6 +27,15 @@ def test_ids_equal_library(vocabulary):
         assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_words_that_come_once_are_not_kept(vocabulary):
+    words = WordIds(vocabulary)
+    once = " ".join(a + b + c for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz")  # 600 made-up words
+    ids = words.encode(once)
+    assert len(words) < 10
+    assert words.encode(once) == ids and len(words) >= 600
+    assert words.encode(once) == ids
+
+
 def test_patterns_reach_the_bound():
     # Two of 5 and one of 6 fill 16 exactly; 3 needs five to a sequence.
     answer = solve_patterns({5: 20, 6: 10, 3: 10}, 16)
