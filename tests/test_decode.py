@@ -100,6 +100,10 @@ def test_feed_decodes_only_what_it_publishes(spark, sf0001):
     assert "$.device_id" in plan and "$.payload" not in plan and "$.timestamp" not in plan
 
 
+def test_common_texts_are_decoded_without_a_search_for_tokens(spark, sf0001):
+    assert "NaN|Infinity" not in _plan(ingest.classify_records(read_table(spark, sf0001, "envelope_log")))
+
+
 def test_text_of_a_value_is_captured_once(spark):
     plan = _plan(spark.createDataFrame([('{"a": NaN}',)], "t string").select(J.restore_non_finite(F.get_json_object("t", "$.a")).alias("x")))
     assert plan.count("get_json_object(") == 1
