@@ -104,6 +104,12 @@ def test_common_texts_are_decoded_without_a_search_for_tokens(spark, sf0001):
     assert "NaN|Infinity" not in _plan(ingest.classify_records(read_table(spark, sf0001, "envelope_log")))
 
 
+def test_markers_are_restored_only_where_a_payload_has_one(spark, sf0001):
+    log = read_table(spark, sf0001, "envelope_log")
+    for name in ("payload", "payload_key"):
+        assert f", {J.NON_FINITE_MARK}) THEN regexp_replace(" in _plan(ingest.classify_records(log, fields=[name]))
+
+
 def test_text_of_a_value_is_captured_once(spark):
     plan = _plan(spark.createDataFrame([('{"a": NaN}',)], "t string").select(J.restore_non_finite(F.get_json_object("t", "$.a")).alias("x")))
     assert plan.count("get_json_object(") == 1
