@@ -100,6 +100,16 @@ def test_feed_decodes_only_what_it_publishes(spark, sf0001):
     assert "$.device_id" in plan and "$.payload" not in plan and "$.timestamp" not in plan
 
 
+def test_feed_reads_an_envelope_again_only_for_repeated_keys(spark):
+    """Made-up envelopes: the second one repeats a key, so its last device counts."""
+    values = ['{"device_id":"a","payload":{},"timestamp":1}', '{"device_id":"a","device_id":"b"}', ' \n{"device_id":5}']
+    log = spark.createDataFrame([("t", 0, i, dt.datetime(2026, 3, 2, 8), None, v.encode()) for i, v in enumerate(values)],
+                                "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    decoded = ingest.classify_records(log, fields=["device_id"])
+    assert "isnull(_v" in _plan(decoded)
+    assert {r.offset: r.device_id for r in decoded.collect()} == {0: "a", 1: "b", 2: "unknown"}
+
+
 def test_common_texts_are_decoded_without_a_search_for_tokens(spark, sf0001):
     assert "NaN|Infinity" not in _plan(ingest.classify_records(read_table(spark, sf0001, "envelope_log")))
 
