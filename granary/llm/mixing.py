@@ -70,37 +70,45 @@ def share_out(sources: DataFrame, weights: Sequence[float], total_share: float,
         capped, level = n, (total - taken) / rest
 
 
+def _moved(state: Column, classes: Column, target: Column, cap: float) -> Column:
+    """``state`` after a Newton step of its multiplier, unchanged once the words meet the ``target``."""
+
+    def add(sums: Column, c: Column) -> Column:
+        rate = F.least(c["base"] * F.exp(state["tilt"]), F.lit(float(cap)))
+        return F.struct((sums["words"] + c["size"] * rate).alias("words"),
+                        (sums["slope"] + F.when(rate < cap, c["size"] * rate).otherwise(0.0)).alias("slope"))
+
+    def step(sums: Column) -> Column:
+        tilt, short = state["tilt"], target - sums["words"]
+        low, high = F.when(short > 0, tilt).otherwise(state["low"]), F.when(short < 0, tilt).otherwise(state["high"])
+        # A step of the cap's making can overshoot; the multiplier then halves the interval that holds it.
+        newton = tilt + F.greatest(F.least(short / F.nullif(sums["slope"], F.lit(0.0)), F.lit(2.0)), F.lit(-2.0))
+        inside = (low.isNull() | (newton > low)) & (high.isNull() | (newton < high))
+        met = (F.abs(short) <= 1e-9 * target) | (sums["slope"] == 0)
+        return F.struct(F.when(met, tilt).when(inside, newton).otherwise((low + high) / 2).alias("tilt"), low.alias("low"), high.alias("high"))
+
+    none = F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope"))
+    return F.transform(F.array(F.aggregate(classes, none, add)), step)[0]
+
+
 def multipliers(classes: DataFrame, targets: DataFrame, cap: float, folder: str, steps: int = 40) -> DataFrame:
     """``targets`` with the multiplier of each source, as ``tilt``.
 
-    ``classes`` holds the words (``size``) of each source and base rate (``base``).
+    ``classes`` holds the words (``size``) of each source and base rate (``base``). A source has few
+    classes, so one row holds them and all its steps are taken there, in one job for all sources.
     """
-    known = targets.withColumnRenamed("source", "_source")
-    rows = saved(classes.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-                 .where((F.col("size") > 0) & (F.col("target") > 0) & (F.col("base") > 0)), f"{folder}/classes")
+    words = classes.where("size > 0 AND base > 0").select("source", F.struct("base", "size").alias("class"))
+    # Both tables are grouped together: that needs no join, and null is a source like others.
+    rows = words.unionByName(targets, allowMissingColumns=True).groupBy("source").agg(
+        F.max("source_size").alias("source_size"), F.max("target").alias("target"),
+        F.array_sort(F.collect_list("class")).alias("classes")).where("target IS NOT NULL")
+    total = F.aggregate("classes", F.lit(0.0), lambda t, c: t + c["size"] * c["base"])
     unknown = F.lit(None).cast("double")
-    now = saved(rows.groupBy("source").agg(F.ln(F.max("target") / F.sum(F.col("size") * F.col("base"))).alias("tilt"))
-                .withColumns({"low": unknown, "high": unknown}), f"{folder}/0")
-    for step in range(1, steps):
-        rate = F.least(F.col("base") * F.exp("tilt"), F.lit(float(cap)))
-        moved = rows.join(now.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
-            .groupBy("source").agg(
-                *[F.max(c).alias(c) for c in ("tilt", "low", "high", "target")],
-                (F.max("target") - F.sum(F.col("size") * rate)).alias("short"),
-                F.sum(F.when(rate < cap, F.col("size") * rate)).alias("slope")) \
-            .withColumn("open", (F.abs("short") > 1e-9 * F.col("target")) & F.col("slope").isNotNull()) \
-            .withColumn("low", F.when(F.col("short") > 0, F.col("tilt")).otherwise(F.col("low"))) \
-            .withColumn("high", F.when(F.col("short") < 0, F.col("tilt")).otherwise(F.col("high")))
-        # A step of the cap's making can overshoot; the multiplier then halves the interval that holds it.
-        newton = F.col("tilt") + F.greatest(F.least(F.col("short") / F.col("slope"), F.lit(2.0)), F.lit(-2.0))
-        inside = (F.col("low").isNull() | (newton > F.col("low"))) & (F.col("high").isNull() | (newton < F.col("high")))
-        tilt = F.when(~F.col("open"), F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
-        now = saved(moved.select("source", tilt.alias("tilt"), "low", "high", "open"), f"{folder}/{step}")
-        if now.where("open").isEmpty():
-            break
+    start = F.struct(F.ln(F.col("target") / F.nullif(total, F.lit(0.0))).alias("tilt"), unknown.alias("low"), unknown.alias("high"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(steps - 1)), start, lambda s, _: _moved(s, F.col("classes"), F.col("target"), cap))
     # Rounded, so that the order of a sum never decides over a copy.
-    return targets.join(now.select(F.col("source").alias("_source"), F.round("tilt", 9).alias("tilt")),
-                        F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    tilt = F.when((F.col("target") > 0) & (F.size("classes") > 0), F.round(end["tilt"], 9))
+    return saved(rows.select("source", "source_size", "target", tilt.alias("tilt")), folder)
 
 
 @dataclass
@@ -118,13 +126,17 @@ class Mix:
         ``size`` gives a document's words; without it, ``docs`` have a column of that name.
         """
         own = self.sources.select(*[F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "tilt", "threshold")])
-        fix = self.repairs.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("change").alias("_change"))
         rated = docs.join(sent(own), F.col("source").eqNullSafe(F.col("_source")), "left") \
             .withColumn("_rate", _rate(self.base(F.col("size") if size is None else size), self.cap))
         chosen = F.floor("_rate") + F.when(_place(F.col("doc_id"), F.col("_rate")) < F.col("_threshold"), 1).otherwise(0)
-        return rated.join(sent(fix), F.col("doc_id") == F.col("_doc"), "left").withColumn(
-            "_copies", F.greatest(F.lit(0), F.least(F.lit(self.cap), chosen + F.coalesce("_change", F.lit(0)))).cast("int")) \
-            .drop("_source", "_tilt", "_threshold", "_rate", "_doc", "_change")
+        return _repaired(rated.withColumn("_copies", chosen), self.repairs, self.cap).drop("_source", "_tilt", "_threshold", "_rate")
+
+
+def _repaired(chosen: DataFrame, repairs: DataFrame, cap: int) -> DataFrame:
+    """``chosen`` rows with the ``_copies`` of single documents corrected."""
+    fix = repairs.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("change").alias("_change"))
+    copies = F.greatest(F.lit(0), F.least(F.lit(cap), F.col("_copies") + F.coalesce("_change", F.lit(0))))
+    return chosen.join(sent(fix), F.col("doc_id") == F.col("_doc"), "left").withColumn("_copies", copies.cast("int")).drop("_doc", "_change")
 
 
 def _rate(base: Column, cap: int) -> Column:
@@ -148,30 +160,28 @@ def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_CO
     classes = sizes.groupBy("source", base(F.col("size")).alias("base")).agg(F.sum("size").alias("size"))
     sources = multipliers(classes, targets, cap, f"{folder}/newton")
     none = spark.createDataFrame([], f"doc_id {sizes.schema['doc_id'].dataType.simpleString()}, change int")
-    start = Mix(saved(sources.withColumn("threshold", F.lit(0.0)), f"{folder}/rates"), none, cap, base)
 
     # Words by source and place: the threshold lies where the words of places before it reach what is missing.
-    own = start.sources.withColumnRenamed("source", "_source")
-    placed = sizes.join(sent(own.select("_source", F.col("tilt").alias("_tilt"))), F.col("source").eqNullSafe(F.col("_source"))) \
+    own = sources.select(*[F.col(c).alias(f"_{c}") for c in sources.columns])
+    steps = sizes.join(sent(own), F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("_rate", _rate(base(F.col("size")), cap)) \
-        .withColumn("_step", F.floor(_place(F.col("doc_id"), F.col("_rate")) * (THRESHOLD_STEPS // 2)))
-    steps = placed.groupBy("source", F.when(F.col("_step") < THRESHOLD_STEPS, F.col("_step")).alias("step")).agg(
-        F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("_rate")).alias("sure"))
+        .withColumn("_step", F.floor(_place(F.col("doc_id"), F.col("_rate")) * (THRESHOLD_STEPS // 2))) \
+        .groupBy("source", F.when(F.col("_step") < THRESHOLD_STEPS, F.col("_step")).alias("step")).agg(
+            F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("_rate")).alias("sure"),
+            *[F.max(f"_{c}").alias(c) for c in ("source_size", "target", "tilt")])
     by_source = Window.partitionBy("source")
-    reached = steps.withColumn("sure", F.sum("sure").over(by_source)).where(F.col("step").isNotNull()) \
-        .withColumn("upto", F.sum("words").over(by_source.orderBy("step")))
-    missing = F.col("target") - F.col("sure")
-    off = F.abs(F.col("upto") - missing)
-    best = reached.join(own, F.col("source").eqNullSafe(F.col("_source"))).where(off < F.abs(missing)) \
-        .groupBy("source").agg(F.min_by("step", F.struct(off, "step")).alias("step"))
-    threshold = F.coalesce((F.col("step") + 1) / (THRESHOLD_STEPS // 2), F.lit(0.0))
-    sources = saved(start.sources.drop("threshold").join(
-        best.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-        .select("source", "source_size", "target", "tilt", threshold.alias("threshold")), f"{folder}/thresholds")
-
-    mix = Mix(sources, none, cap, base)
+    placed = F.col("step").isNotNull()
+    missing = F.col("target") - F.sum("sure").over(by_source)
+    off = F.abs(F.sum(F.when(placed, F.col("words"))).over(by_source.orderBy("step")) - missing)
+    best = F.min_by("step", F.when(placed & (F.col("off") < F.abs("missing")), F.struct("off", "step")))
+    threshold = F.coalesce((best + 1) / (THRESHOLD_STEPS // 2), F.lit(0.0))
+    sources = saved(steps.withColumns({"missing": missing, "off": off}).groupBy("source").agg(
+        *[F.max(c).alias(c) for c in ("source_size", "target", "tilt")], threshold.alias("threshold")), f"{folder}/thresholds")
+
+    chosen = saved(Mix(sources, none, cap, base).copies(sizes).select("doc_id", "source", "size", "_target", "_copies"), f"{folder}/chosen")
+    repairs = none
     for k in range(REPAIRS):
-        now = mix.copies(sizes)
+        now = _repaired(chosen, repairs, cap) if k else chosen
         short = now.groupBy("source").agg((F.max("_target") - F.sum(F.col("size") * F.col("_copies"))).alias("short")) \
             .withColumnRenamed("source", "_source")
         left = F.abs(F.abs("short") - F.col("size"))
@@ -180,8 +190,8 @@ def balance(sizes: DataFrame, targets: DataFrame, folder: str, cap: int = MAX_CO
             .where(can & (left < F.abs("short")) & F.col("doc_id").isNotNull()) \
             .groupBy("source").agg(F.min_by(F.struct("doc_id", F.signum("short").cast("int").alias("change")),
                                             F.struct(left, "doc_id")).alias("best")).select("best.*")
-        mix = Mix(sources, mix.repairs.unionByName(saved(repair, f"{folder}/repair-{k}")), cap, base)
-    return mix
+        repairs = repairs.unionByName(saved(repair, f"{folder}/repair-{k}"))
+    return Mix(sources, repairs, cap, base)
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Text bytes worked on at once. Arrays of eight bytes for each of them stay with a worker, so this decides over its memory.
+SLICE_BYTES = 1 << 18
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -39,7 +40,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of ``base`` and of its inverse, modulo 2**64."""
     if base not in _powers or len(_powers[base][0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = 1 << n.bit_length()
         table = []
         for b in (base, pow(base, -1, 1 << 64)):
             steps = np.full(size, b, dtype=np.uint64)

@@ -80,6 +80,20 @@ def test_multipliers_meet_capped_targets(spark, tmp_path):
         assert words == pytest.approx(target, rel=1e-6)
 
 
+def test_all_newton_steps_take_one_job(spark, tmp_path):
+    """Small jobs for every step would cost the workers more memory than the sums themselves."""
+    classes = spark.range(50).selectExpr("'a' AS source", "id + 1 AS size", "1 / (id + 1D) AS base").localCheckpoint()
+    targets = spark.createDataFrame([("a", 1275, 1800.0)], "source string, source_size long, target double").localCheckpoint()
+    spark.sparkContext.setJobGroup("newton", "")
+    try:
+        out = multipliers(classes, targets, 2, str(tmp_path / "m"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # An exchange may run as a job of its own before the one that writes.
+    assert 1 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("newton")) <= 2
+    assert sum(min(2 * n, math.exp(out.first().tilt)) for n in range(1, 51)) == pytest.approx(1800, rel=1e-6)
+
+
 def test_table(spark, sf0001):
     rows = source_mix(spark, sf0001).toPandas()
     assert (rows.taken <= 2 * rows["size"]).all()

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from granary.llm.near_dedup import drop_near_duplicates, find_near_duplicates, least_matches, near_duplicates
+from granary.llm.near_dedup import drop_near_duplicates, find_near_duplicates, least_matches, near_duplicates, shingles
+from granary.llm.words import slices
 from granary.operators.components import connected
 
 
@@ -93,3 +96,16 @@ def test_components_of_a_long_path(spark, tmp_path):
 def test_least_matches():
     assert 30 <= least_matches() <= 36
     assert least_matches(64, 100) == pytest.approx(64)
+
+
+def test_shingling_needs_little_memory(monkeypatch):
+    monkeypatch.setattr("granary.llm.words._powers", {})
+    texts = pa.array([" ".join(f"w{i}-{j}" for j in range(300)) for i in range(2000)])
+    tracemalloc.start()
+    try:
+        n = sum(len(shingles(texts.slice(a, b - a), 4)[0]) for a, b in slices(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 2000 * 297
+    assert peak < 32 << 20
